@@ -130,9 +130,11 @@ def degraded_episodes(history: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("records")))
     ends = (runs.where(~F.col("_deg") & F.col("_pdeg"))
             .select("service_id", "_run", F.col("date_created").alias("ended_at")))
-    return (lengths.join(ends, ["service_id", "_run"], "left")
-            .select("service_id", F.col("_run.date_created").alias("started_at"), "ended_at",
-                    "records"))
+    same = (lengths["service_id"].eqNullSafe(ends["service_id"])
+            & (lengths["_run"] == ends["_run"]))
+    return (lengths.join(ends, same, "left")
+            .select(lengths["service_id"], lengths["_run.date_created"].alias("started_at"),
+                    "ended_at", "records"))
 
 
 def service_availability(history: DataFrame) -> DataFrame:
@@ -165,14 +167,19 @@ def history_gaps(history: DataFrame, hours: float = 6.0) -> DataFrame:
 
 
 def daily_distinct_services(history: DataFrame) -> DataFrame:
-    """Per UTC day, distinct services recorded and those degraded under any key."""
+    """Per UTC day, distinct services recorded and those degraded under any key.
+
+    A record without a service id marks its day but counts as no service.
+    """
     recs = records(history).withColumn("day", F.to_date("date_created")).withColumn(
         "_degraded", F.exists(F.map_values("health"), lambda v: v == "degraded"))
     per_service = (recs.groupBy("day", "service_id")
                    .agg(F.max(F.col("_degraded").cast("int")).alias("_d")))
+    known = F.col("service_id").isNotNull()
     return (per_service.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("services"),
-                 F.sum("_d").cast("long").alias("degraded_services")))
+            .agg(F.count("service_id").alias("services"),
+                 F.coalesce(F.sum(F.when(known, F.col("_d"))), F.lit(0)).cast("long")
+                 .alias("degraded_services")))
 
 
 def daily_status_snapshot(history: DataFrame) -> DataFrame:
@@ -191,7 +198,8 @@ def daily_status_snapshot(history: DataFrame) -> DataFrame:
     spans = (daily.groupBy("service_id").agg(F.min("day").alias("_first_day"))
              .crossJoin(F.broadcast(last_day))
              .select("service_id", F.explode(F.sequence("_first_day", "_last_day")).alias("day")))
-    filled = spans.join(daily, ["service_id", "day"], "left")
+    same = (spans["service_id"].eqNullSafe(daily["service_id"])) & (spans["day"] == daily["day"])
+    filled = spans.join(daily, same, "left").select(spans["service_id"], spans["day"], "_n")
     upto = Window.partitionBy("service_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, 0)
     filled = filled.withColumn("_n", F.last("_n", ignorenulls=True).over(upto))

@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", float(v)) if False else ("i", v)
+        return ("i", v)
     if hasattr(v, "is_integer") and not isinstance(v, float):
         return ("f", round(float(v), 9))
     if v is None:
@@ -55,7 +55,8 @@ def assert_same(spark_df, root: str, sql: str):
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = canon(s_rows), canon(d_rows)
     if a != b:
-        only_s = [r for r in a if r not in set(b)][:5]
-        only_d = [r for r in b if r not in set(a)][:5]
+        set_a, set_b = set(a), set(b)
+        only_s = [r for r in a if r not in set_b][:5]
+        only_d = [r for r in b if r not in set_a][:5]
         raise AssertionError(
             f"rows differ: spark {len(a)} duckdb {len(b)}\nonly spark: {only_s}\nonly duckdb: {only_d}")
