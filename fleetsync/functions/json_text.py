@@ -95,17 +95,21 @@ def object_entries(text) -> Column:
     return F.map_entries(F.from_json(_col(text), "map<string,string>"))
 
 
-def last_occurrences(entries) -> Column:
-    """Of an array of key/value entries, those not followed by another entry with the same key.
+def last_values(entries) -> Column:
+    """A map of each key of an array of key/value entries to the value written last under it.
 
-    Each key keeps the value written last, as a JSON reader that fills a dictionary would.
+    ``map_from_entries`` under the session's ``LAST_WIN`` key policy keeps a repeated key at
+    its first position with its last value, as a JSON reader that fills a dictionary would;
+    it is a single compiled pass over the entries.
     """
-    e = _col(entries)
-    return F.filter(
-        e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.greatest(F.size(e) - i - 1, F.lit(0))),
-                                  lambda y: y["key"] == x["key"]))
+    return F.map_from_entries(_col(entries))
+
+
+def last_occurrences(entries) -> Column:
+    """The entries with one per key, each holding the value written last under it."""
+    return F.map_entries(last_values(entries))
 
 
 def object_last_values(text) -> Column:
     """A map of key to the value written last under it; NULL unless ``text`` is a JSON object."""
-    return F.when(strict_json_object(text), F.map_from_entries(last_occurrences(object_entries(text))))
+    return F.when(strict_json_object(text), last_values(object_entries(text)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.json_text import (
-    last_occurrences, object_entries, object_last_values, strict_json_object,
+    object_entries, object_last_values, strict_json_object,
 )
 from fleetsync.operators.distribute import carry_forward, previous_in_sequence
 
@@ -32,9 +32,9 @@ def records(history: DataFrame) -> DataFrame:
     ``health`` maps each environment key to the value written last under it.
     """
     return (history_dedup(history)
-            .where(F.col("status").isNotNull() & F.col("date_created").isNotNull()
-                   & strict_json_object("status"))
-            .withColumn("health", object_last_values("status")))
+            .where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+            .withColumn("health", object_last_values("status"))
+            .where(F.col("health").isNotNull()))
 
 
 def prod_records(history: DataFrame, environment: str = PROD) -> DataFrame:
@@ -59,9 +59,7 @@ def health_entries(history: DataFrame) -> DataFrame:
     """One row per record and distinct key, with the value written last under it."""
     return (records(history)
             .select("id", "service_id", "date_created",
-                    F.explode(last_occurrences(object_entries("status"))).alias("e"))
-            .select("id", "service_id", "date_created", F.col("e.key").alias("environment"),
-                    F.col("e.value").alias("health")))
+                    F.explode("health").alias("environment", "health")))
 
 
 def newest_status(history: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators.distribute import bounded_broadcast
 from fleetsync.operators.history import _prod_sequence
+from fleetsync.session import shared_dir
 
 DEFAULT_TRAIN_END = dt.datetime(2026, 12, 17, tzinfo=dt.timezone.utc)
 # Pseudo-count that pulls the degraded rate of a rarely seen service toward the fleet's.
@@ -36,6 +37,17 @@ def risk_features(history: DataFrame) -> DataFrame:
             .select("id", "service_id", "date_created", "prod", "prev_prod", "label"))
 
 
+def labelled_features(history: DataFrame) -> DataFrame:
+    """The labelled records of :func:`risk_features`, materialised once.
+
+    Fitting reads its input many times (indexing, target encoding, every optimiser pass)
+    and scoring reads it again, so the sequence is computed once and checkpointed into the
+    shared folder, which also cuts its lineage.
+    """
+    shared_dir(history.sparkSession)
+    return risk_features(history).where(F.col("label").isNotNull()).checkpoint(eager=True)
+
+
 def _service_rates(train: DataFrame) -> DataFrame:
     """Smoothed share of degraded next records per service and current value, from training rows."""
     fleet = train.groupBy("prod").agg(F.avg("label").alias("_fleet"))
@@ -54,16 +66,16 @@ def _with_rates(rows: DataFrame, rates: DataFrame, fleet: DataFrame) -> DataFram
             .drop("_fleet"))
 
 
-def fit_risk_model(history: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END,
+def fit_risk_model(feats: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END,
                    model_path: str | None = None):
-    """Fit the degradation-risk model on labelled records before ``train_end``.
+    """Fit the degradation-risk model on the labelled records (of
+    :func:`labelled_features`) before ``train_end``.
 
     Features: the current and previous production value (one-hot) and the service's
     smoothed rate of degraded successors for its current value, a target encoding learned
     from training rows only. Returns the fitted pipeline and the per-service rates; both
     are saved under ``model_path`` when given.
     """
-    feats = risk_features(history).where(F.col("label").isNotNull())
     cutoff = F.lit(train_end).cast("timestamp")
     train = feats.where(F.col("date_created") < cutoff)
     rates = _service_rates(train)
@@ -84,12 +96,11 @@ def fit_risk_model(history: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_EN
     return model, rates, fleet
 
 
-def score_risk(history: DataFrame, model: PipelineModel, rates: DataFrame, fleet: DataFrame,
+def score_risk(feats: DataFrame, model: PipelineModel, rates: DataFrame, fleet: DataFrame,
                since: dt.datetime = DEFAULT_TRAIN_END) -> DataFrame:
-    """``p_degraded`` for every labelled record from ``since`` on."""
-    feats = risk_features(history).where(
-        F.col("label").isNotNull() & (F.col("date_created") >= F.lit(since).cast("timestamp")))
-    scored = model.transform(_with_rates(feats, rates, fleet))
+    """``p_degraded`` for every labelled record (of :func:`labelled_features`) from ``since`` on."""
+    recent = feats.where(F.col("date_created") >= F.lit(since).cast("timestamp"))
+    scored = model.transform(_with_rates(recent, rates, fleet))
     return scored.select("id", vector_to_array("probability")[1].alias("p_degraded"))
 
 
@@ -100,7 +111,9 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     indexed languages, and Spark ML's k-means groups them. Output: service_id, cluster,
     and the cluster's most used language.
     """
-    rows = exploded.where(F.col("share").isNotNull() & (F.col("share") > 0))
+    shared_dir(exploded.sparkSession)
+    rows = (exploded.where(F.col("share").isNotNull() & (F.col("share") > 0))
+            .select("service_id", "language", "share").checkpoint(eager=True))
     langs = (rows.groupBy("language").agg(F.count(F.lit(1)).alias("_u"))
              .withColumn("_idx", F.row_number().over(
                  Window.orderBy(F.col("_u").desc(), "language")) - 1))
@@ -115,6 +128,7 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     dense = per.select("service_id", array_to_vector(F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)) / F.col("_t"))).alias("features"))
+    dense = dense.checkpoint(eager=True)
     n = dense.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(dense)

@@ -457,10 +457,10 @@ def approx_degraded_heavy_hitters(spark, root):
 
 def degradation_risk_model(spark, root):
     """Fit on records before the cut-off, keep the model, and score the records after it."""
-    history = load(spark, root).status_history
+    feats = MO.labelled_features(load(spark, root).status_history)
     path = fresh_dir(spark, "degradation_risk_model")
-    model, rates, fleet = MO.fit_risk_model(history, model_path=path)
-    return MO.score_risk(history, model, rates, fleet)
+    model, rates, fleet = MO.fit_risk_model(feats, model_path=path)
+    return MO.score_risk(feats, model, rates, fleet)
 
 
 def language_clusters(spark, root):

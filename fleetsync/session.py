@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 REQUIRED_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
