@@ -135,6 +135,22 @@ def degraded_episodes(history: DataFrame) -> DataFrame:
                     "ended_at", "records"))
 
 
+def recovery_times(history: DataFrame) -> DataFrame:
+    """Per service with a degraded production episode: how often and how fast it recovered.
+
+    ``episodes`` counts the episodes, ``recovered`` those that ended; the mean and longest
+    time to recover are over ended episodes, in hours; ``open_since`` is the start of an
+    episode still running at the end of the history. One aggregate per service, combined
+    partially before its shuffle.
+    """
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 3.6e9
+    return (degraded_episodes(history).groupBy("service_id")
+            .agg(F.count(F.lit(1)).alias("episodes"), F.count("ended_at").alias("recovered"),
+                 F.avg(hours).alias("mean_hours_to_recover"), F.max(hours).alias("longest_hours"),
+                 F.max(F.when(F.col("ended_at").isNull(), F.col("started_at")))
+                 .alias("open_since")))
+
+
 def service_availability(history: DataFrame) -> DataFrame:
     """Per service, the share of records with a production value in which it was healthy."""
     recs = prod_records(history)

@@ -262,6 +262,10 @@ def degraded_episodes(spark, root):
     return HI.degraded_episodes(load(spark, root).status_history)
 
 
+def recovery_times(spark, root):
+    return HI.recovery_times(load(spark, root).status_history)
+
+
 def service_availability(spark, root):
     return HI.service_availability(load(spark, root).status_history)
 
@@ -325,6 +329,15 @@ def language_sync(spark, root):
     return spark.read.parquet(result.services_path)
 
 
+def language_changes_this_run(spark, root):
+    """Services whose stored breakdown a language run changes, with the old and new text."""
+    t = load(spark, root)
+    new = synced_services(t).select("id", F.col("languages").alias("new_languages"))
+    old = t.services.select("id", F.col("languages").alias("old_languages"))
+    return (old.join(new, "id").where(~F.col("old_languages").eqNullSafe(F.col("new_languages")))
+            .select(F.col("id").alias("service_id"), "old_languages", "new_languages"))
+
+
 def stale_values_report(spark, root):
     t = load(spark, root)
     return LA.stale_values_report(_catalog(t), t.services, t.language_responses)

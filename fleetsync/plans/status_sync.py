@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.functions.keys import iso_timestamp
-from fleetsync.operators.catalog import service_catalog
+from fleetsync.operators.catalog import environment_fanout, service_catalog
 from fleetsync.operators.merge import keyed_update, last_write_wins
 from fleetsync.operators.responses import failure_report, latest_responses
 from fleetsync.operators.status import status_records
@@ -63,8 +63,10 @@ def run_status_sync(tables: Tables, out_root: str, run_id: str, run_time: dt.dat
     snapshot = stage_records(records, out_root, run_time)
 
     failures_path = f"{out_root}/failures/run_label={run_label_of(run_time)}"
-    (failure_report(latest_responses(tables.health_responses)).write
-     .mode("overwrite").parquet(failures_path))
+    probed = environment_fanout(catalog, tables.environments).select("request_key")
+    used = latest_responses(tables.health_responses).join(probed.distinct(), "request_key",
+                                                          "left_semi")
+    write_snapshot(failure_report(used), failures_path)
 
     services_path = write_version(apply_status(tables.services, snapshot),
                                   f"{out_root}/services")
