@@ -26,24 +26,49 @@ def history_dedup(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["id"]).select(*HISTORY_COLUMNS)
 
 
-def records(history: DataFrame) -> DataFrame:
+def _timed(history: DataFrame, dedup: bool) -> DataFrame:
+    rows = history_dedup(history) if dedup else history.select(*HISTORY_COLUMNS)
+    return rows.where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+
+
+def records(history: DataFrame, dedup: bool = True) -> DataFrame:
     """De-duplicated rows with a status that is a JSON object and a time, with a ``health`` map.
 
-    ``health`` maps each environment key to the value written last under it.
+    ``health`` maps each environment key to the value written last under it. With
+    ``dedup=False`` replayed copies stay, for callers that drop them after a sort anyway.
     """
-    return (history_dedup(history)
-            .where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+    return (_timed(history, dedup)
             .withColumn("health", object_last_values("status"))
             .where(F.col("health").isNotNull()))
 
 
-def prod_records(history: DataFrame, environment: str = PROD) -> DataFrame:
-    """Records that carry a value for ``environment``, with it as ``prod``."""
-    return (records(history).withColumn("prod", F.col("health")[environment])
+def prod_records(history: DataFrame, environment: str = PROD, dedup: bool = True) -> DataFrame:
+    """Records that carry a value for ``environment``, with it as ``prod``.
+
+    The value is read from the same parse that checks the document, keeping the last
+    occurrence of a repeated key, without building the whole map.
+    """
+    value = F.try_variant_get(F.try_parse_json("status"), f"$['{environment}']", "string")
+    return (_timed(history, dedup)
+            .withColumn("prod", F.when(strict_json_object("status"), value))
             .where(F.col("prod").isNotNull())
             .select("id", "service_id", "date_created", "prod"))
 
 
+def _sequence_without_copies(recs: DataFrame, values: list[str]) -> DataFrame:
+    """``previous_in_sequence`` over records that may hold replayed copies, then without them.
+
+    Copies share service, time and id, so they sort next to each other inside one range
+    partition: a row whose predecessor has its id is a copy and is dropped, and the row
+    after a pair sees the copy's values, which are the original's. This spares the history
+    a separate shuffle by id.
+    """
+    wanted = values if "id" in values else [*values, "id"]
+    seq = previous_in_sequence(recs, "service_id", ["date_created", "id"], wanted)
+    seq = seq.where(~F.col("prev_id").eqNullSafe(F.col("id")))
+    return seq if "id" in values else seq.drop("prev_id")
+
+
 def status_history_explode(history: DataFrame) -> DataFrame:
     """One row per record and key, in key order; a repeated key gives one row per occurrence."""
     dedup = history_dedup(history)
@@ -76,8 +101,8 @@ def newest_status(history: DataFrame) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Every record whose status text differs from the service's previous record."""
-    recs = records(history).select("id", "service_id", "date_created", "status")
-    seq = previous_in_sequence(recs, "service_id", ["date_created", "id"], ["status"])
+    recs = records(history, dedup=False).select("id", "service_id", "date_created", "status")
+    seq = _sequence_without_copies(recs, ["status"])
     return (seq.where(F.col("prev_status").isNotNull()
                       & (F.col("prev_status") != F.col("status")))
             .select("service_id", "id", "date_created",
@@ -85,9 +110,8 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 
 def _prod_sequence(history: DataFrame) -> DataFrame:
-    recs = prod_records(history)
-    return previous_in_sequence(recs, "service_id", ["date_created", "id"],
-                                ["prod", "id", "date_created"])
+    recs = prod_records(history, dedup=False)
+    return _sequence_without_copies(recs, ["prod", "id", "date_created"])
 
 
 def health_markov_transitions(history: DataFrame) -> DataFrame:
@@ -170,8 +194,8 @@ def hourly_health_counts(history: DataFrame) -> DataFrame:
 
 def history_gaps(history: DataFrame, hours: float = 6.0) -> DataFrame:
     """Consecutive records of a service more than ``hours`` apart."""
-    recs = records(history).select("id", "service_id", "date_created")
-    seq = previous_in_sequence(recs, "service_id", ["date_created", "id"], ["date_created"])
+    recs = records(history, dedup=False).select("id", "service_id", "date_created")
+    seq = _sequence_without_copies(recs, ["date_created"])
     diff = (F.unix_micros("date_created") - F.unix_micros("prev_date_created")) / 3.6e9
     return (seq.where(F.col("prev_date_created").isNotNull())
             .withColumn("hours", diff)

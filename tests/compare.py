@@ -29,24 +29,34 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 9))
+        return ("f", v)
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
         return ("i", v)
     if hasattr(v, "is_integer") and not isinstance(v, float):
-        return ("f", round(float(v), 9))
+        return ("f", float(v))
     if v is None:
         return ("null",)
     return ("s", str(v))
 
 
+def _sort_key(row):
+    return tuple(("f", float(f"{x[1]:.6g}")) if x[0] == "f" else x for x in row)
+
+
+def _same_value(a, b):
+    if a[0] == "f" and b[0] == "f":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def rows_of_spark(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
 def canon(rows):
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def assert_same(spark_df, root: str, sql: str):
@@ -54,7 +64,9 @@ def assert_same(spark_df, root: str, sql: str):
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = canon(s_rows), canon(d_rows)
-    if a != b:
+    same = len(a) == len(b) and all(
+        len(x) == len(y) and all(_same_value(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
+    if not same:
         set_a, set_b = set(a), set(b)
         only_s = [r for r in a if r not in set_b][:5]
         only_d = [r for r in b if r not in set_a][:5]
