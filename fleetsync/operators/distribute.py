@@ -38,6 +38,18 @@ def require_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated once per row even when a later filter uses it.
+
+    Catalyst pushes a filter on a computed column below the projection that computes it by
+    inlining the expression, so an expensive one (a JSON parse, a Python UDF) would run in
+    both places. Emitting the values through a one-element ``inline`` makes them the output
+    of a generator, which filters are not pushed into.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def _order_columns(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from fleetsync.functions.json_text import (
     object_entries, object_last_values, strict_json_object,
 )
-from fleetsync.operators.distribute import carry_forward, previous_in_sequence
+from fleetsync.operators.distribute import (
+    carry_forward, previous_in_sequence, with_columns_once,
+)
 
 HISTORY_COLUMNS = ["id", "service_id", "status", "date_created"]
 PROD = "prod"
@@ -37,8 +39,7 @@ def records(history: DataFrame, dedup: bool = True) -> DataFrame:
     ``health`` maps each environment key to the value written last under it. With
     ``dedup=False`` replayed copies stay, for callers that drop them after a sort anyway.
     """
-    return (_timed(history, dedup)
-            .withColumn("health", object_last_values("status"))
+    return (with_columns_once(_timed(history, dedup), {"health": object_last_values("status")})
             .where(F.col("health").isNotNull()))
 
 
@@ -49,8 +50,8 @@ def prod_records(history: DataFrame, environment: str = PROD, dedup: bool = True
     occurrence of a repeated key, without building the whole map.
     """
     value = F.try_variant_get(F.try_parse_json("status"), f"$['{environment}']", "string")
-    return (_timed(history, dedup)
-            .withColumn("prod", F.when(strict_json_object("status"), value))
+    return (with_columns_once(_timed(history, dedup),
+                              {"prod": F.when(strict_json_object("status"), value)})
             .where(F.col("prod").isNotNull())
             .select("id", "service_id", "date_created", "prod"))
 

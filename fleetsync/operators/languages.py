@@ -9,6 +9,7 @@ from fleetsync.functions.json_text import (
     compact_json_lower, last_occurrences, object_entries, strict_json_object, strict_json_valid,
 )
 from fleetsync.operators.catalog import CATALOG_COLUMNS, with_language_key
+from fleetsync.operators.distribute import with_columns_once
 from fleetsync.operators.responses import latest_responses
 
 EMPTY_OBJECT = "{}"
@@ -20,8 +21,8 @@ def normalised(responses: DataFrame) -> DataFrame:
     The Python step runs only on rows with code 200 and a strictly valid body.
     """
     ok = responses.where(F.col("status_code") == 200)
-    return ok.withColumn(
-        "languages", F.when(strict_json_valid("body"), compact_json_lower(F.col("body"))))
+    text = F.when(strict_json_valid("body"), compact_json_lower(F.col("body")))
+    return with_columns_once(ok, {"languages": text})
 
 
 def qualifies(languages_col="languages"):
@@ -68,8 +69,10 @@ def stale_values_report(catalog: DataFrame, services: DataFrame,
               .when(~body_ok, F.lit("invalid"))
               .when(empty, F.lit("empty")))
     stored = services.select(F.col("id").alias("service_id"), F.col("languages").alias("stored"))
-    return (chosen.select("service_id", "request_key", reason.alias("reason"))
+    return (with_columns_once(chosen.select("service_id", "request_key", "status_code", "body"),
+                              {"reason": reason})
             .where(F.col("reason").isNotNull())
+            .select("service_id", "request_key", "reason")
             .join(stored, "service_id", "left"))
 
 
