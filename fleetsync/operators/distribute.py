@@ -8,12 +8,12 @@ service that holds a tenth of the history to a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsync.session import shared_dir
+from fleetsync.session import fresh_dir
 
 # Dimension tables below this many rows are broadcast; larger ones are shuffled and left to
 # adaptive execution, which still broadcasts them if their measured size turns out small.
@@ -54,11 +54,28 @@ def _order_columns(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _ranged(df: DataFrame, order: Sequence, pid: str) -> DataFrame:
-    """Range-partition on ``order`` and pin each row's partition by a reliable checkpoint."""
-    shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*_order_columns(order)).withColumn(pid, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder of the shared folder; read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input once (a
+    checkpoint computes it again for its write) and stores it columnar and compressed.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _ranged(df: DataFrame, order: Sequence, pid: str,
+            prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Range-partition on ``order``, apply ``prepare``, and pin each row's partition on disk.
+
+    Sampling the range bounds reads only the order columns; ``prepare`` (a row-wise step such
+    as parsing and filtering documents) runs after the shuffle, in every partition, once.
+    """
+    ranged = df.repartitionByRange(*_order_columns(order))
+    if prepare is not None:
+        ranged = prepare(ranged)
+    return materialize(ranged.withColumn(pid, F.spark_partition_id()), "ranged")
 
 
 def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank") -> DataFrame:
@@ -80,18 +97,20 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank") ->
 
 
 def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str],
-                         values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                         values: Sequence[str], prefix: str = "prev_",
+                         prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``prev_<v>`` for each value: the value of the row before, within the same ``key``.
 
     Equivalent to ``lag(v).over(Window.partitionBy(key).orderBy(*order))`` for a total
     order, but a hot key is split across many tasks: rows are range-partitioned on
     ``(key, *order)``, ``lag`` runs per (partition, key), and the first row of each partition
     takes its predecessor from the last row of the nearest earlier non-empty partition,
-    found in a table of one row per partition.
+    found in a table of one row per partition. ``prepare`` is a row-wise step (filtering,
+    deriving the values) applied after the range shuffle, see :func:`_ranged`.
     """
     pid = "_seq_pid"
     sort_cols = [key, *order]
-    ranged = _ranged(df, sort_cols, pid)
+    ranged = _ranged(df, sort_cols, pid, prepare)
     window = Window.partitionBy(pid, key).orderBy(*sort_cols)
     lagged = ranged.withColumn("_first", F.row_number().over(window) == 1)
     for v in values:

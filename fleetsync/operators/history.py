@@ -39,33 +39,44 @@ def records(history: DataFrame, dedup: bool = True) -> DataFrame:
     ``health`` maps each environment key to the value written last under it. With
     ``dedup=False`` replayed copies stay, for callers that drop them after a sort anyway.
     """
-    return (with_columns_once(_timed(history, dedup), {"health": object_last_values("status")})
-            .where(F.col("health").isNotNull()))
+    return _with_health(_timed(history, dedup))
 
 
-def prod_records(history: DataFrame, environment: str = PROD, dedup: bool = True) -> DataFrame:
-    """Records that carry a value for ``environment``, with it as ``prod``.
+def with_prod(rows: DataFrame, environment: str = PROD) -> DataFrame:
+    """Rows whose status is a JSON object holding a value for ``environment``, as ``prod``.
 
     The value is read from the same parse that checks the document, keeping the last
     occurrence of a repeated key, without building the whole map.
     """
     value = F.try_variant_get(F.try_parse_json("status"), f"$['{environment}']", "string")
-    return (with_columns_once(_timed(history, dedup),
-                              {"prod": F.when(strict_json_object("status"), value)})
+    return (with_columns_once(rows, {"prod": F.when(strict_json_object("status"), value)})
             .where(F.col("prod").isNotNull())
             .select("id", "service_id", "date_created", "prod"))
 
 
-def _sequence_without_copies(recs: DataFrame, values: list[str]) -> DataFrame:
+def prod_records(history: DataFrame, environment: str = PROD, dedup: bool = True) -> DataFrame:
+    """Records that carry a value for ``environment``, with it as ``prod``."""
+    return with_prod(_timed(history, dedup), environment)
+
+
+def _with_health(rows: DataFrame) -> DataFrame:
+    return (with_columns_once(rows, {"health": object_last_values("status")})
+            .where(F.col("health").isNotNull()))
+
+
+def _sequence_without_copies(rows: DataFrame, values: list[str],
+                             prepare=None) -> DataFrame:
     """``previous_in_sequence`` over records that may hold replayed copies, then without them.
 
     Copies share service, time and id, so they sort next to each other inside one range
     partition: a row whose predecessor has its id is a copy and is dropped, and the row
     after a pair sees the copy's values, which are the original's. This spares the history
-    a separate shuffle by id.
+    a separate shuffle by id. ``prepare`` turns raw rows into records after the range
+    shuffle, so documents are parsed once, in parallel.
     """
     wanted = values if "id" in values else [*values, "id"]
-    seq = previous_in_sequence(recs, "service_id", ["date_created", "id"], wanted)
+    seq = previous_in_sequence(rows, "service_id", ["date_created", "id"], wanted,
+                               prepare=prepare)
     seq = seq.where(~F.col("prev_id").eqNullSafe(F.col("id")))
     return seq if "id" in values else seq.drop("prev_id")
 
@@ -102,8 +113,10 @@ def newest_status(history: DataFrame) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Every record whose status text differs from the service's previous record."""
-    recs = records(history, dedup=False).select("id", "service_id", "date_created", "status")
-    seq = _sequence_without_copies(recs, ["status"])
+    rows = _timed(history, dedup=False)
+    seq = _sequence_without_copies(
+        rows, ["status"],
+        lambda d: _with_health(d).select("id", "service_id", "date_created", "status"))
     return (seq.where(F.col("prev_status").isNotNull()
                       & (F.col("prev_status") != F.col("status")))
             .select("service_id", "id", "date_created",
@@ -111,8 +124,8 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 
 def _prod_sequence(history: DataFrame) -> DataFrame:
-    recs = prod_records(history, dedup=False)
-    return _sequence_without_copies(recs, ["prod", "id", "date_created"])
+    return _sequence_without_copies(_timed(history, dedup=False), ["prod", "id", "date_created"],
+                                    with_prod)
 
 
 def health_markov_transitions(history: DataFrame) -> DataFrame:
@@ -195,8 +208,9 @@ def hourly_health_counts(history: DataFrame) -> DataFrame:
 
 def history_gaps(history: DataFrame, hours: float = 6.0) -> DataFrame:
     """Consecutive records of a service more than ``hours`` apart."""
-    recs = records(history, dedup=False).select("id", "service_id", "date_created")
-    seq = _sequence_without_copies(recs, ["date_created"])
+    seq = _sequence_without_copies(
+        _timed(history, dedup=False), ["date_created"],
+        lambda d: _with_health(d).select("id", "service_id", "date_created"))
     diff = (F.unix_micros("date_created") - F.unix_micros("prev_date_created")) / 3.6e9
     return (seq.where(F.col("prev_date_created").isNotNull())
             .withColumn("hours", diff)

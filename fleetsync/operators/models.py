@@ -12,9 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsync.operators.distribute import bounded_broadcast
+from fleetsync.operators.distribute import bounded_broadcast, materialize
 from fleetsync.operators.history import _prod_sequence
-from fleetsync.session import shared_dir
 
 DEFAULT_TRAIN_END = dt.datetime(2026, 12, 17, tzinfo=dt.timezone.utc)
 # Pseudo-count that pulls the degraded rate of a rarely seen service toward the fleet's.
@@ -41,11 +40,10 @@ def labelled_features(history: DataFrame) -> DataFrame:
     """The labelled records of :func:`risk_features`, materialised once.
 
     Fitting reads its input many times (indexing, target encoding, every optimiser pass)
-    and scoring reads it again, so the sequence is computed once and checkpointed into the
-    shared folder, which also cuts its lineage.
+    and scoring reads it again, so the sequence is computed once and written to the shared
+    folder, which also cuts its lineage.
     """
-    shared_dir(history.sparkSession)
-    return risk_features(history).where(F.col("label").isNotNull()).checkpoint(eager=True)
+    return materialize(risk_features(history).where(F.col("label").isNotNull()), "risk_features")
 
 
 def _service_rates(train: DataFrame) -> DataFrame:
@@ -111,9 +109,8 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     indexed languages, and Spark ML's k-means groups them. Output: service_id, cluster,
     and the cluster's most used language.
     """
-    shared_dir(exploded.sparkSession)
-    rows = (exploded.where(F.col("share").isNotNull() & (F.col("share") > 0))
-            .select("service_id", "language", "share").checkpoint(eager=True))
+    rows = materialize(exploded.where(F.col("share").isNotNull() & (F.col("share") > 0))
+                       .select("service_id", "language", "share"), "language_rows")
     langs = (rows.groupBy("language").agg(F.count(F.lit(1)).alias("_u"))
              .withColumn("_idx", F.row_number().over(
                  Window.orderBy(F.col("_u").desc(), "language")) - 1))
@@ -128,7 +125,7 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     dense = per.select("service_id", array_to_vector(F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)) / F.col("_t"))).alias("features"))
-    dense = dense.checkpoint(eager=True)
+    dense = materialize(dense, "language_vectors")
     n = dense.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(dense)
