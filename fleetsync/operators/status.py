@@ -80,12 +80,14 @@ def check_environments(environments: DataFrame) -> None:
         raise ValueError("no environment with a name: a status run needs at least one environment")
 
 
-def status_documents(catalog: DataFrame, environments: DataFrame,
-                     health_responses: DataFrame) -> DataFrame:
-    """One status document per catalog service, with the time of its last environment's response.
+def _fold(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
+          carry: list[str]) -> DataFrame:
+    """Per catalog service: its status document, ``observed_at``, and the ``carry`` columns.
 
     Each service's group holds one row per environment, a bounded number, so collecting
-    it is safe; the order inside the document comes from sorting on the position.
+    it is safe; the order inside the document comes from sorting on the position. The
+    carried catalog columns depend on the service id alone, so grouping on them too keeps
+    the groups and spares a join back to the catalog.
     """
     check_environments(environments)
     keys = require_bounded(_environment_keys(environments), 10_000, "environments")
@@ -93,28 +95,39 @@ def status_documents(catalog: DataFrame, environments: DataFrame,
     probes = probe_health(catalog, environments, health_responses)
     parts = (probes.join(keys, "environment")
              .join(F.broadcast(top_pos), F.lit(True))
-             .select("service_id", "env_pos", "doc_pos", "last_pos",
+             .select("service_id", *carry, "env_pos", "doc_pos", "last_pos",
                      F.concat(F.col("key_text"), F.lit(':"'), F.col("health"), F.lit('"'))
                      .alias("fragment"),
                      F.when(F.col("env_pos") == F.col("top_pos"),
                             F.col("response_fetched_at")).alias("top_fetched_at")))
-    folded = parts.groupBy("service_id").agg(
+    folded = parts.groupBy("service_id", *carry).agg(
         F.max("top_fetched_at").alias("observed_at"),
         F.array_sort(F.collect_list(
             F.when(F.col("env_pos") == F.col("last_pos"),
                    F.struct("doc_pos", "fragment")))).alias("_parts"))
     return folded.select(
-        "service_id",
+        "service_id", *carry,
         F.concat(F.lit("{"), F.array_join(F.transform("_parts", lambda p: p["fragment"]), ","),
                  F.lit("}")).alias("status"),
         "observed_at")
 
 
+def status_documents(catalog: DataFrame, environments: DataFrame,
+                     health_responses: DataFrame) -> DataFrame:
+    """One status document per catalog service, with the time of its last environment's response.
+
+    Environments with exactly equal names appear once, at the first position, with the
+    health of the last.
+    """
+    return _fold(catalog, environments, health_responses, [])
+
+
 def status_records(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
                    run_id: str, run_time: dt.datetime) -> DataFrame:
     """One status record per catalog service for the run ``run_id`` at ``run_time``."""
-    docs = status_documents(catalog, environments, health_responses)
-    return (catalog.join(docs, "service_id")
+    carry = ["application_id", "service_name", "service_type", "service_type_id"]
+    docs = _fold(catalog, environments, health_responses, carry)
+    return (docs
             .select(record_id(run_id, "service_id").alias("id"), "application_id", "service_id",
                     "service_name", "service_type", "service_type_id", "status",
                     F.coalesce("observed_at", F.lit(run_time).cast("timestamp"))
