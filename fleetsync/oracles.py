@@ -20,6 +20,10 @@ HELPERS = {
     "newest": [],
     "records": [],
     "prod_seq": ["records"],
+    "current_entries": ["newest"],
+    "record_entries": ["records"],
+    "status_docs": ["catalog", "health_class"],
+    "synced_status": ["status_docs", "catalog"],
 }
 
 
