@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetsync.functions.json_text import last_occurrences, object_entries, strict_json_object
-from fleetsync.operators.history import HISTORY_COLUMNS, healthy_to_degraded_alerts, newest_status
+from fleetsync.operators.history import (
+    HISTORY_COLUMNS, healthy_to_degraded_alerts, newest_status, with_prod,
+)
 from fleetsync.operators.languages import normalised, qualifies
 from fleetsync.operators.catalog import with_language_key
 from fleetsync.operators.responses import RESPONSE_COLUMNS, latest_responses, response_validation
@@ -149,13 +151,35 @@ def streaming_failure_counts(spark: SparkSession, source: StreamSource, work: st
 
 # --- alerts --------------------------------------------------------------------------------
 
+def _affected_records(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """The stored records whose alert status a batch of new records can change.
+
+    Per service the batch touched, that is every record from its earliest new record on,
+    plus the last record with a production value before it, which is the predecessor of
+    the first of them. Older records cannot change, so the sequence work of a batch is
+    bounded by the span the batch reaches back to, not by the service's whole history.
+    """
+    order = F.struct("date_created", "id")
+    starts = written.groupBy("service_id").agg(F.min(order).alias("_start"))
+    mine = stored.join(starts, stored["service_id"].eqNullSafe(starts["service_id"])).select(
+        stored["id"], stored["service_id"], stored["status"], stored["date_created"], "_start")
+    after = mine.where(order >= F.col("_start")).select(*HISTORY_COLUMNS)
+    before = with_prod(mine.where(order < F.col("_start"))
+                       .where(F.col("status").isNotNull() & F.col("date_created").isNotNull()))
+    last_ids = (before.groupBy("service_id").agg(F.max(order).alias("_last"))
+                .select(F.col("_last.id").alias("id")))
+    predecessors = mine.join(last_ids, "id", "left_semi").select(*HISTORY_COLUMNS)
+    return after.unionByName(predecessors)
+
+
 def streaming_status_alerts(spark: SparkSession, source: StreamSource, work: str) -> DataFrame:
     """Healthy-to-degraded turns of production health, from the history stream.
 
     Each batch stores its new records (replayed ids dropped against what is stored) and
-    appends to an alert log the alerts of the services it touched that were not logged
-    before, so each alert is emitted once. Late rows are placed by time; the returned set
-    is the alerts of the whole stored sequence, equal to the batch result.
+    appends to an alert log the alerts, not logged before, among the records it can have
+    changed (see :func:`_affected_records`), so each alert is emitted once. Late rows are
+    placed by time; the returned set is the alerts of the whole stored sequence, equal to
+    the batch result.
     """
     store = f"{work}/records"
     log = f"{work}/alerts"
@@ -165,13 +189,13 @@ def streaming_status_alerts(spark: SparkSession, source: StreamSource, work: str
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = _read_batches(spark, store, STATUS_HISTORY).where(F.col("batch") < batch_id)
         fresh = batch.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
-        fresh.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
-            f"{store}/batch={batch_id}")
-        touched = fresh.select("service_id").distinct()
+        path = f"{store}/batch={batch_id}"
+        fresh.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
+        written = spark.read.schema(STATUS_HISTORY).parquet(path)
         everything = (_read_batches(spark, store, STATUS_HISTORY)
-                      .where(F.col("batch") <= batch_id).join(touched, "service_id"))
+                      .where(F.col("batch") <= batch_id).select(*HISTORY_COLUMNS))
         logged = _read_batches(spark, log, alert_schema).where(F.col("batch") < batch_id)
-        new_alerts = (healthy_to_degraded_alerts(everything.select(*HISTORY_COLUMNS))
+        new_alerts = (healthy_to_degraded_alerts(_affected_records(everything, written))
                       .join(logged.select("id"), "id", "left_anti"))
         new_alerts.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 

@@ -103,3 +103,18 @@ def test_incremental_language_sync_equals_batch(spark, tables):
                      lambda s, w: SS.incremental_language_sync(spark, s, catalog, w))
     want = language_records(catalog, tables.language_responses).select("service_id", "languages")
     _same(got.select("service_id", "languages"), want)
+
+
+def test_alert_log_emits_each_batch_alert_once(spark, tables):
+    """The log holds every alert of the final sequence that no late row undid, once each."""
+    work = {}
+
+    def run(source, w):
+        work["dir"] = w
+        return SS.streaming_status_alerts(spark, source, w)
+
+    final = _run_twice(tables.root, "status_history", run, shuffled=False)
+    log = spark.read.parquet(f"{work['dir']}/alerts")
+    assert log.count() == log.select("id").distinct().count()
+    assert log.join(final, "id", "left_anti").count() <= 0.01 * max(1, final.count())
+    assert final.join(log, "id", "left_anti").count() == 0
