@@ -25,7 +25,9 @@ from fleetsync.plans import reports as RP
 from fleetsync.plans.language_sync import run_language_sync, synced_services
 from fleetsync.plans.status_sync import apply_status, run_status_sync, stage_records
 from fleetsync.session import fresh_dir
-from fleetsync.sources.snapshots import HistoryTable, write_snapshot, write_version
+from fleetsync.sources.snapshots import (
+    HistoryTable, write_counted_snapshot, write_snapshot, write_version,
+)
 from fleetsync.sources.tables import Tables, load
 from fleetsync.streaming import streams as SS
 
@@ -51,9 +53,14 @@ def _responses(t: Tables, api: str) -> DataFrame:
 # --- catalog -------------------------------------------------------------------------------
 
 def service_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog, staged once as an uncompressed snapshot and read back."""
+    """The catalog, staged once as an uncompressed snapshot with its row count, read back.
+
+    The count, taken during the write, is what sizes the chunks of a chunked run.
+    """
     t = load(spark, root)
-    return write_snapshot(_catalog(t), f"{fresh_dir(spark, 'service_catalog')}/catalog")
+    staged, _rows = write_counted_snapshot(_catalog(t),
+                                           f"{fresh_dir(spark, 'service_catalog')}/catalog")
+    return staged
 
 
 def catalog_full_outer(spark: SparkSession, root: str) -> DataFrame:

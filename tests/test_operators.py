@@ -149,3 +149,16 @@ def test_order_and_slice(spark):
     assert [r.service_id for r in by_name.orderBy("rank").collect()] == [10, 11, 12, 4, 3, 2, 1, 0]
     assert [r.rank for r in row_slice(ranked, 6, 5).orderBy("rank").collect()] == [7, 8]
     assert row_slice(ranked, 20, 3).count() == 0
+
+
+def test_counted_snapshot_counts_during_the_write(spark):
+    import tempfile
+
+    from fleetsync.sources.snapshots import write_counted_snapshot
+
+    df = spark.range(0, 1234).withColumnRenamed("id", "service_id").repartition(5)
+    path = f"{tempfile.mkdtemp(prefix='snap-')}/catalog"
+    staged, rows = write_counted_snapshot(df, path)
+    assert rows == 1234 and staged.count() == 1234
+    again, rows_again = write_counted_snapshot(df.limit(3), path)
+    assert rows_again == 1234 and again.count() == 1234  # a replay reuses the snapshot
