@@ -24,6 +24,7 @@ HELPERS = {
     "record_entries": ["records"],
     "status_docs": ["catalog", "health_class"],
     "synced_status": ["status_docs", "catalog"],
+    "status_records": ["status_docs", "catalog"],
 }
 
 

@@ -49,24 +49,19 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def write_counted_snapshot(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` once as an uncompressed snapshot and count its rows during that write.
+    """Write ``df`` once as an uncompressed snapshot and return it with its row count.
 
-    The count comes from an ``Observation`` on the write itself, so the data is not read a
-    second time; it is also stored beside the snapshot as a one-row table ``<path>_rows``.
-    A replayed run finds both and reuses them.
+    The count is taken from the written files, whose footers hold their row counts, so the
+    data is not read a second time; it is stored beside the snapshot as a one-row table
+    ``<path>_rows``. A replayed run finds both and reuses them.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
     counts = f"{path}_rows"
-    if not path_exists(spark, path):
-        seen = Observation("snapshot_rows")
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        observed.write.option("compression", "uncompressed").mode("errorifexists").parquet(path)
-        spark.createDataFrame([(int(seen.get["rows"]),)], "rows long").write.mode(
+    staged = write_snapshot(df, path)
+    if not path_exists(spark, counts):
+        spark.createDataFrame([(staged.count(),)], "rows long").write.mode(
             "errorifexists").parquet(counts)
-    rows = spark.read.parquet(counts).first()["rows"]
-    return spark.read.schema(df.schema).parquet(path), rows
+    return staged, spark.read.parquet(counts).first()["rows"]
 
 
 def write_version(df: DataFrame, table_root: str) -> str:

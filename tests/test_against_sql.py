@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the stored tables."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB on the stored tables."""
 
 import os
 
