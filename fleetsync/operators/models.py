@@ -18,6 +18,9 @@ from fleetsync.operators.history import _prod_sequence
 DEFAULT_TRAIN_END = dt.datetime(2026, 12, 17, tzinfo=dt.timezone.utc)
 # Pseudo-count that pulls the degraded rate of a rarely seen service toward the fleet's.
 SMOOTHING = 20.0
+# The transition matrix is iterated on the driver; it has one entry per pair of distinct
+# production values, so this bound is only reached if those values are not health classes.
+MAX_TRANSITION_ENTRIES = 10_000
 
 
 def risk_features(history: DataFrame) -> DataFrame:
@@ -145,8 +148,11 @@ def stationary_distribution(transitions: DataFrame, tolerance: float = 1e-12,
     bounded by the number of distinct values squared, so the iteration runs on the driver.
     """
     spark = transitions.sparkSession
-    entries = [(r["from_health"], r["to_health"], float(r["share"]))
-               for r in transitions.select("from_health", "to_health", "share").collect()]
+    matrix = transitions.select("from_health", "to_health", "share")
+    if matrix.limit(MAX_TRANSITION_ENTRIES + 1).count() > MAX_TRANSITION_ENTRIES:
+        raise ValueError(f"more than {MAX_TRANSITION_ENTRIES} transition entries: the production "
+                         "values are not a small set of health classes")
+    entries = [(r["from_health"], r["to_health"], float(r["share"])) for r in matrix.collect()]
     states = sorted({f for f, _, _ in entries})
     p = {s: 1.0 / len(states) for s in states} if states else {}
     for _ in range(max_iterations):
