@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.json_text import (
-    compact_json_lower, last_occurrences, object_entries, strict_json_object, strict_json_valid,
+    compact_json_lower, last_occurrences, strict_json_object, strict_json_valid,
 )
 from fleetsync.operators.catalog import CATALOG_COLUMNS, with_language_key
 from fleetsync.operators.distribute import with_columns_once
@@ -76,14 +76,24 @@ def stale_values_report(catalog: DataFrame, services: DataFrame,
             .join(stored, "service_id", "left"))
 
 
+# Variant types of JSON numbers: integers, decimals and doubles.
+NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+
+
 def languages_exploded(services: DataFrame) -> DataFrame:
     """One row per service and language of a stored breakdown; a repeated key keeps its last value.
 
-    The de-duplication happens inside each row's array, so no shuffle is needed.
+    Values are read as variants, so ``share`` is set only where the value is a JSON number
+    (a string holding digits is not a share). The de-duplication happens inside each row's
+    array, so no shuffle is needed.
     """
-    entries = F.when(strict_json_object("languages"), object_entries("languages"))
+    typed = F.from_json(F.col("languages"), "map<string,variant>")
+    entries = F.when(strict_json_object("languages"), last_occurrences(F.map_entries(typed)))
+    kind = F.schema_of_variant(F.col("e.value"))
+    number = kind.isin(NUMBER_TYPES) | kind.startswith("DECIMAL")
     return (services.select("id", "application", "service_type",
-                            F.explode(last_occurrences(entries)).alias("e"))
+                            F.explode(entries).alias("e"))
             .select(F.col("id").alias("service_id"), "application", "service_type",
                     F.col("e.key").alias("language"),
-                    F.col("e.value").try_cast("double").alias("share")))
+                    F.when(number, F.try_variant_get(F.col("e.value"), "$", "double"))
+                    .alias("share")))

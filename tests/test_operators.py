@@ -162,3 +162,16 @@ def test_counted_snapshot_counts_during_the_write(spark):
     assert rows == 1234 and staged.count() == 1234
     again, rows_again = write_counted_snapshot(df.limit(3), path)
     assert rows_again == 1234 and again.count() == 1234  # a replay reuses the snapshot
+
+
+def test_exploded_shares_only_for_numbers(spark):
+    from fleetsync.operators.languages import languages_exploded
+
+    services = spark.createDataFrame([
+        (1, 10, 2, '{"go": 100, "c": "12.5", "b": true, "n": null, "c": 3, "\\u00fc": 1.5}'),
+        (2, 10, 2, '[{"go": 1}]'), (3, None, None, '{}'), (4, 11, 3, '{"go": 1} junk'),
+        (5, 11, 3, None)],
+        "id long, application long, service_type long, languages string")
+    got = {(r.service_id, r.language): r.share for r in languages_exploded(services).collect()}
+    assert got == {(1, "go"): 100.0, (1, "c"): 3.0, (1, "b"): None, (1, "n"): None,
+                   (1, "ü"): 1.5}
