@@ -137,3 +137,32 @@ def test_catalog_read_over_jdbc_matches_the_catalog(spark, root_sf001):
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, expected.collect()))
     envs = read_environments(spark, url, props)
     assert envs.count() == t.environments.where(F.col("environment").isNotNull()).count()
+
+
+def test_live_fetch_requests_one_call_per_distinct_key(spark, root_sf001):
+    """Both live lookups call once per distinct request key of the catalog."""
+    from fleetsync.operators.catalog import environment_fanout, language_requests, service_catalog
+    from fleetsync.plans.live_fetch import live_health_fetch, live_language_fetch
+    from fleetsync.sources.tables import load
+
+    t = load(spark, root_sf001)
+    catalog = service_catalog(t.services, t.applications, t.service_types)
+
+    def factory():
+        # Made-up answers for the test: every deployment is healthy, every project is Go.
+        def get(url):
+            if "/languages" in url:
+                return 200, '{"Go": 100}'
+            return 200, '{"status":{"health":{"status":"Healthy"}}}'
+        return get
+
+    out = tempfile.mkdtemp(prefix="live-")
+    langs = live_language_fetch(t, "https://git.example/api", f"{out}/lang", factory,
+                                concurrency=3)
+    health = live_health_fetch(t, "https://deploy.example/api", f"{out}/health", factory,
+                               concurrency=3)
+    assert langs.count() == language_requests(catalog).count()
+    assert langs.select("request_key").distinct().count() == langs.count()
+    keys = environment_fanout(catalog, t.environments).select("request_key").distinct()
+    assert health.count() == keys.count()
+    assert health.join(keys, "request_key", "left_anti").count() == 0
