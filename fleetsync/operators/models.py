@@ -74,7 +74,7 @@ def fit_risk_model(feats: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END,
 
     Features: the current and previous production value (one-hot) and the service's
     smoothed rate of degraded successors for its current value, a target encoding learned
-    from training rows only. Returns the fitted pipeline and the per-service rates; both
+    from training rows only. Returns the fitted model and the per-service rates; both
     are saved under ``model_path`` when given, which must not exist yet.
     """
     cutoff = F.lit(train_end).cast("timestamp")
@@ -91,7 +91,7 @@ def fit_risk_model(feats: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END,
     ])
     model = pipeline.fit(_with_rates(train, rates, fleet))
     if model_path:
-        model.write().save(f"{model_path}/pipeline")
+        model.write().save(f"{model_path}/model")
         rates.write.mode("errorifexists").parquet(f"{model_path}/service_rates")
         fleet.write.mode("errorifexists").parquet(f"{model_path}/fleet_rates")
     return model, rates, fleet
