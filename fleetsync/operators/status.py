@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.health import UNKNOWN, health_class, health_raw
-from fleetsync.functions.json_text import json_string_literal_lower, strict_json_valid
+from fleetsync.functions.json_text import (
+    json_string_literal_lower, last_occurrences, object_entries, strict_json_valid,
+)
 from fleetsync.functions.keys import record_id
 from fleetsync.operators.catalog import environment_fanout, environment_list
 from fleetsync.operators.distribute import require_bounded
@@ -132,3 +134,16 @@ def status_records(catalog: DataFrame, environments: DataFrame, health_responses
                     "service_name", "service_type", "service_type_id", "status",
                     F.coalesce("observed_at", F.lit(run_time).cast("timestamp"))
                     .alias("date_created")))
+
+
+def run_health_summary(records: DataFrame) -> DataFrame:
+    """Per environment key and health class, the services one run's records put there.
+
+    A check before a run is applied: a run in which most services turn ``unknown`` points at
+    the remote API, not at the fleet. Documents are the run's own, so every key is valid JSON;
+    a key repeated through case folding counts once, with its last value.
+    """
+    entries = last_occurrences(object_entries("status"))
+    return (records.select("service_id", F.explode(entries).alias("e"))
+            .groupBy(F.col("e.key").alias("environment"), F.col("e.value").alias("health"))
+            .agg(F.count(F.lit(1)).alias("services")))

@@ -224,6 +224,13 @@ def status_records_snapshot(spark: SparkSession, root: str) -> DataFrame:
                        "run_label")
 
 
+def run_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many catalog services one status run puts in each environment and health class."""
+    t = load(spark, root)
+    recs = ST.status_records(_catalog(t), t.environments, t.health_responses, RUN_ID, RUN_TIME)
+    return ST.run_health_summary(recs)
+
+
 def status_changes_this_run(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     recs = ST.status_records(_catalog(t), t.environments, t.health_responses, RUN_ID, RUN_TIME)
