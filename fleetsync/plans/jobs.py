@@ -165,6 +165,13 @@ def response_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     return RP.response_failure_rates(t.language_responses, t.health_responses)
 
 
+def response_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age at the run time of the response that counts, for every catalog request key."""
+    t = load(spark, root)
+    return RP.response_freshness(_catalog(t), t.environments, t.language_responses,
+                                 t.health_responses, RUN_TIME)
+
+
 def orphan_responses(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return RP.orphan_responses(_catalog(t), t.environments, t.language_responses,

@@ -12,7 +12,7 @@ from fleetsync.operators.catalog import environment_fanout, language_requests
 from fleetsync.operators.distribute import bounded_broadcast, global_rank, previous_in_sequence
 from fleetsync.operators.history import newest_status
 from fleetsync.operators.languages import compact_languages
-from fleetsync.operators.responses import distinct_rows
+from fleetsync.operators.responses import distinct_rows, latest_responses
 
 
 def current_status(history: DataFrame, services: DataFrame) -> DataFrame:
@@ -151,3 +151,25 @@ def orphan_responses(catalog: DataFrame, environments: DataFrame,
     return (orphans(language_responses, lang_keys, "language")
             .unionByName(orphans(health_responses, health_keys, "health")))
 
+
+
+def response_freshness(catalog: DataFrame, environments: DataFrame,
+                       language_responses: DataFrame, health_responses: DataFrame,
+                       as_of) -> DataFrame:
+    """Per API and catalog request key, the response that counts and its age in hours at ``as_of``.
+
+    Keys without any response keep NULL code, time and age, so a project or deployment that
+    was never fetched stands out next to those fetched long ago.
+    """
+    lang_keys = language_requests(catalog).select("request_key")
+    health_keys = environment_fanout(catalog, environments).select("request_key").distinct()
+    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("fetched_at")) / 3.6e9
+
+    def fresh(keys, responses, api):
+        chosen = latest_responses(responses).select("request_key", "status_code", "fetched_at")
+        return keys.join(chosen, "request_key", "left").select(
+            F.lit(api).alias("api"), "request_key", "status_code", "fetched_at",
+            age.alias("age_hours"))
+
+    return (fresh(lang_keys, language_responses, "language")
+            .unionByName(fresh(health_keys, health_responses, "health")))
