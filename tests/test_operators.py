@@ -175,3 +175,20 @@ def test_exploded_shares_only_for_numbers(spark):
     got = {(r.service_id, r.language): r.share for r in languages_exploded(services).collect()}
     assert got == {(1, "go"): 100.0, (1, "c"): 3.0, (1, "b"): None, (1, "n"): None,
                    (1, "ü"): 1.5}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalog_and_rejects_partition_the_services(spark, scale):
+    import os
+
+    from fleetsync.operators.catalog import catalog_rejects, service_catalog
+    from fleetsync.sources.tables import load
+
+    t = load(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    kept = {r.service_id for r in service_catalog(
+        t.services, t.applications, t.service_types).select("service_id").collect()}
+    dropped = [r.service_id for r in catalog_rejects(
+        t.services, t.applications, t.service_types).select("service_id").collect()]
+    ids = {r.id for r in t.services.select("id").collect()}
+    assert len(dropped) == len(set(dropped)) and not kept & set(dropped)
+    assert kept | set(dropped) == ids
