@@ -192,3 +192,21 @@ def test_catalog_and_rejects_partition_the_services(spark, scale):
     ids = {r.id for r in t.services.select("id").collect()}
     assert len(dropped) == len(set(dropped)) and not kept & set(dropped)
     assert kept | set(dropped) == ids
+
+
+@pytest.mark.parametrize("k", [1, 7])
+def test_chunked_runs_equal_unchunked_for_any_k(spark, k):
+    import os
+
+    from fleetsync.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    langs = {(r.service_id, r.languages) for r in jobs.chunked_language_records(spark, root, k)
+             .collect()}
+    assert langs == {(r.service_id, r.languages) for r in jobs.language_records(spark, root)
+                     .collect()}
+    chunked = jobs.chunked_status_sync(spark, root, k)
+    assert {r.chunk for r in chunked.collect()} <= set(range(k))
+    assert ({(r.service_id, r.status, r.date_created) for r in chunked.collect()}
+            == {(r.service_id, r.status, r.date_created)
+                for r in jobs.status_sync(spark, root).collect()})
