@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, inf, log, log10
+from math import exp, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ LONGEST_PIECE = 16
 SMOOTHING = 0.1
 # The most frequent words, sent to every task: bounds what a task and the driver hold. All other
 # words are looked up by a join.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 120_000
 
 Pieces = dict[str, tuple[int, float]]  # text of a piece: its id and log probability
+Reach = dict[str, int]  # last two characters: length of the longest piece that ends with them
 
 
 def vocabulary(path: str) -> tuple[list[str], np.ndarray]:
@@ -46,6 +47,13 @@ def as_pieces(names: list[str], share: np.ndarray) -> Pieces:
             if len(name) <= LONGEST_PIECE or name.startswith("<0x")}
 
 
+def reach_of(pieces: Pieces) -> Reach:
+    reach: Reach = {}
+    for name in pieces:
+        reach[name[-2:]] = max(len(name), reach.get(name[-2:], 1))
+    return reach
+
+
 def log_sum(values: list[float]) -> float:
     if len(values) == 1:
         return values[0]
@@ -53,39 +61,48 @@ def log_sum(values: list[float]) -> float:
     return top + log(sum([exp(v - top) for v in values]))
 
 
-def forward(word: str, pieces: Pieces) -> tuple[list[float], list[list[tuple[int, list[int], float]]]]:
-    """Log probability of each prefix, and the lattice: per end, (start, piece ids, log share).
+def spelled(character: str, pieces: Pieces) -> list[tuple[int, float]]:
+    """The byte pieces of a character that has no piece of its own."""
+    return [pieces[f"<0x{b:02X}>"] for b in character.encode()]
 
-    A character without a piece of its own is spelled by its byte pieces.
-    """
-    alpha, lattice = [0.0], [[]]
+
+def log_likelihood(word: str, pieces: Pieces, reach: Reach) -> float:
+    """Log of the summed probability of all ways to split a word: one forward pass."""
+    alpha = [0.0]
     for end in range(1, len(word) + 1):
-        edges = []
-        for start in range(max(0, end - LONGEST_PIECE), end):
+        terms = []
+        for start in range(max(0, end - reach.get(word[max(end - 2, 0):end], 1)), end):
             found = pieces.get(word[start:end])
             if found is not None:
-                edges.append((start, [found[0]], found[1]))
+                terms.append(alpha[start] + found[1])
         if word[end - 1] not in pieces:
-            spelled = [pieces[f"<0x{b:02X}>"] for b in word[end - 1].encode()]
-            edges.append((end - 1, [i for i, _ in spelled], sum([p for _, p in spelled])))
-        alpha.append(log_sum([alpha[start] + share for start, _, share in edges]))
-        lattice.append(edges)
-    return alpha, lattice
+            terms.append(alpha[-1] + sum([p for _, p in spelled(word[end - 1], pieces)]))
+        alpha.append(log_sum(terms))
+    return alpha[-1]
 
 
-def add_expected(word: str, count: int, pieces: Pieces, totals: np.ndarray) -> None:
+def add_expected(word: str, count: int, pieces: Pieces, reach: Reach, totals: np.ndarray) -> None:
     """Add to ``totals`` how often each piece is expected in ``count`` copies of a word."""
-    alpha, lattice = forward(word, pieces)
-    beta = [-inf] * len(word) + [0.0]
+    alpha, lattice = [0.0], []
+    for end in range(1, len(word) + 1):
+        edges = []
+        for start in range(max(0, end - reach.get(word[max(end - 2, 0):end], 1)), end):
+            found = pieces.get(word[start:end])
+            if found is not None:
+                edges.append((start, found[0], found[1]))
+        if word[end - 1] not in pieces:
+            bytes_ = spelled(word[end - 1], pieces)
+            edges.append((end - 1, [i for i, _ in bytes_], sum([p for _, p in bytes_])))
+        alpha.append(log_sum([alpha[start] + share for start, _, share in edges]))
+        lattice.append(edges)
+    # What reaches the end of the word, passed back along the edges as shares of one.
+    weight = [0.0] * len(word) + [float(count)]
     for end in range(len(word), 0, -1):
-        if beta[end] == -inf:
-            continue
-        for start, ids, share in lattice[end]:
-            weight = count * exp(alpha[start] + share + beta[end] - alpha[-1])
-            for i in ids:
-                totals[i] += weight
-            after = share + beta[end]
-            beta[start] = after if beta[start] == -inf else log_sum([beta[start], after])
+        if weight[end]:
+            for start, ids, share in lattice[end - 1]:
+                part = weight[end] * exp(alpha[start] + share - alpha[end])
+                totals[ids] += part
+                weight[start] += part
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -111,9 +128,10 @@ def fit_pieces(words: DataFrame, names: list[str], share: np.ndarray, ends: int)
     """Probabilities of all pieces and, last, of a text's end, from training word counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, totals = as_pieces(names, share), np.zeros(len(names))
+        reach = reach_of(pieces)
         for batch in batches:
             for word, count in zip(batch.column("word"), batch.column("n_train").to_pylist()):
-                add_expected(WORD_START + word.as_py().decode(), count, pieces, totals)
+                add_expected(WORD_START + word.as_py().decode(), count, pieces, reach, totals)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])],
                                          names=["piece", "total"])
@@ -131,8 +149,9 @@ def word_scores(words: DataFrame, names: list[str], share: np.ndarray) -> DataFr
     """``words`` with ``log10_p``, the log10 probability of each word over all segmentations."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = as_pieces(names, share)
+        reach = reach_of(pieces)
         for batch in batches:
-            scores = [forward(WORD_START + w.as_py().decode(), pieces)[0][-1] / log(10)
+            scores = [log_likelihood(WORD_START + w.as_py().decode(), pieces, reach) / log(10)
                       for w in batch.column("word")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "log10_p"])
