@@ -29,7 +29,7 @@ from fleetsync.llm.components import connected_components, local_labels
 
 SHINGLE, SIMILARITY = 5, 0.8
 # A sentence of so many words ends a paragraph; shorter paragraphs are too common to compare.
-SENTENCE_WORDS, PARAGRAPH_WORDS = 8, 10
+MIN_WORDS = 8
 BAND_ROWS, RECALL = 2, 0.995
 BITMAP_BITS = 1 << 26
 BUCKET_ROWS = 500
@@ -54,8 +54,8 @@ def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
         own = low[at:end].split()
         words += own
         at = end
-        if forced or len(own) >= SENTENCE_WORDS:
-            if len(words) >= PARAGRAPH_WORDS:
+        if forced or len(own) >= MIN_WORDS:
+            if len(words) >= MIN_WORDS:
                 yield begin, end, words
             begin, words = end, []
 
