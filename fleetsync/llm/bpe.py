@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetsync.llm.common import kept_by_worker, ship, table
 
 # Distinct pieces of text and token pairs kept per worker; beyond them the tables start anew.
-KNOWN_PIECES, KNOWN_PAIRS = 800_000, 1_000_000
+KNOWN_PIECES, KNOWN_PAIRS = 600_000, 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -125,38 +125,53 @@ class TextEncoder:
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.trie = TrieEncoder([tuple(m) for m in model["merges"]], self.ids,
                                 model["end_of_word_suffix"])
-        # By piece, each after a space: so that joined strings need no separator.
+        # Ids and tokens, each after a space, so that joined strings need no separator.
+        self.known_words: dict[str, tuple[str, str]] = {}
         self.known_ids: dict[str, str] = {}
         self.known_tokens: dict[str, str] = {}
 
+    def as_letters(self, word: str) -> str:
+        if word.isascii() and word.isprintable():
+            return word
+        return "".join(map(self.letters.__getitem__, word.encode()))
+
+    def parts(self, piece: str) -> list[str]:
+        """Special tokens and words of a piece that may hold special tokens."""
+        return [word for part in self.between.split(piece) for word in (
+            [part] if part in self.special else self.words.findall(self.normalize(part)))]
+
     def learn(self, new: list[str]) -> None:
         """Encode pieces of text that are not known yet."""
-        parts: list[list[str]] = []
-        words: set[str] = set()
-        for piece in new:
-            found = []
-            for part in self.between.split(piece) if "<|" in piece else [piece]:
-                if part in self.special:
-                    found.append(part)
-                elif part:
-                    own = ["".join(map(self.letters.__getitem__, w.encode()))
-                           for w in self.words.findall(self.normalize(part))]
-                    words.update(own)
-                    found.append(own)
-            parts.append(found)
-        encoded = self.trie.encode(words)
-        for piece, found in zip(new, parts):
-            tokens = [t for part in found
-                      for t in ([part] if isinstance(part, str)
-                                else [t for w in part for t in encoded[w]])]
-            ids = [str(self.special[t] if t in self.special else self.ids[t]) for t in tokens]
-            self.known_ids[piece] = "".join([" " + i for i in ids])
-            self.known_tokens[piece] = "".join([" " + t for t in tokens])
+        # One call normalises all pieces, unless some hold white space themselves.
+        whole = self.normalize(" ".join(new)).split(" ")
+        if len(whole) != len(new):
+            whole = [self.normalize(piece) for piece in new]
+        split = [self.parts(piece) if "<|" in piece else self.words.findall(own)
+                 for piece, own in zip(new, whole)]
+        unseen = {w: self.as_letters(w) for words in split for w in words
+                  if w not in self.known_words}
+        encoded = self.trie.encode(unseen.values())
+        for word, letters in unseen.items():
+            tokens = encoded[letters]
+            self.known_words[word] = ("".join([f" {self.ids[t]}" for t in tokens]),
+                                      "".join([f" {t}" for t in tokens]))
+        for piece, words in zip(new, split):
+            if len(words) == 1:
+                ids, tokens = self.known_words[words[0]]
+            else:
+                found = [self.known_words[w] for w in words]
+                ids, tokens = "".join([i for i, _ in found]), "".join([t for _, t in found])
+            self.known_ids[piece] = ids
+            self.known_tokens[piece] = tokens
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         if len(self.known_ids) > KNOWN_PIECES:
             self.known_ids.clear()
             self.known_tokens.clear()
+        if len(self.known_words) > KNOWN_PIECES:
+            self.known_words.clear()
+        for token, i in self.special.items():
+            self.known_words[token] = (f" {i}", f" {token}")
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = {p for pieces in split for p in pieces if p not in self.known_ids}
         self.learn(list(new))
