@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -38,9 +39,9 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class Encoder:
     """Token ids of whole texts, encoding each distinct piece between single spaces once.
 
-    The byte-level split pattern never joins characters across a space that stands between two
-    other characters: that space begins the next token. Texts with other white space beside a
-    space are encoded in one go.
+    The byte-level split pattern never joins characters across a space or line feed that stands
+    between two other characters: a space begins the next token, a line feed is one by itself. Texts
+    with more white space in one place are encoded in one go.
     """
 
     def __init__(self, path: str):
@@ -58,17 +59,18 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        alone = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
+        alone = [p for p in pieces if p and not p[-1].isspace()
+                 and not p[p[0] == "\n"].isspace()]
         self.known.update(dict.fromkeys(pieces))
-        self.known.update(zip(alone, self._encode([" " + p for p in alone])))
+        self.known.update(zip(alone, self._encode([p if p[0] == "\n" else " " + p for p in alone])))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
         heads = self._encode([pieces[0] for pieces in split])
         out: list[bytes | None] = [None] * len(texts)
         for last_try in (False, True):
