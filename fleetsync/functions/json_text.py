@@ -38,8 +38,7 @@ def strict_json_valid(text) -> Column:
     """True when ``text`` is exactly one JSON value (surrounding whitespace allowed)."""
     t = _col(text)
     return F.coalesce(
-        F.try_parse_json(t).isNotNull()
-        & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
         & F.try_parse_json(F.concat(F.lit('{"k":'), t, F.lit("}"))).isNotNull(),
         F.lit(False),
     )
@@ -48,7 +47,7 @@ def strict_json_valid(text) -> Column:
 def strict_json_object(text) -> Column:
     """True when ``text`` is exactly one valid JSON object."""
     t = _col(text)
-    return strict_json_valid(t) & F.ltrim(t).startswith("{")
+    return strict_json_valid(t) & F.ltrim(t, F.lit(" \t\r\n")).startswith("{")
 
 
 def _reject_constant(name):

@@ -3,7 +3,7 @@
 The catalog is ``services`` joined to ``applications`` and ``service_types`` by id, keeping
 rows whose three names are non-NULL. Written as outer joins plus a NOT NULL filter, that is
 exactly an inner join, so it is expressed as one: NULL ids are filtered before the join and
-the dimensions are broadcast when their size is checked to be small.
+adaptive execution broadcasts the dimensions if they turn out small.
 """
 
 from __future__ import annotations
@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from fleetsync.functions.keys import (
     DEFAULT_CLUSTER, health_prefix, health_request_key, language_request_key,
 )
-from fleetsync.operators.distribute import bounded_broadcast, global_rank, require_bounded
+from fleetsync.operators.distribute import global_rank
 
 CATALOG_COLUMNS = ["application", "application_id", "service_id", "service_name",
                    "service_type", "service_type_id"]
 NATURAL_KEY = ["application", "service_name", "service_type"]
 
-# Upper bound on environments: every service is probed once per environment, so the list
-# is a broadcast side input.
-MAX_ENVIRONMENTS = 10_000
-
 
 def _dimensions(applications: DataFrame, service_types: DataFrame):
     apps = applications.select(F.col("id").alias("application_id"), "application")
@@ -40,8 +36,8 @@ def service_catalog(services: DataFrame, applications: DataFrame,
                   & F.col("service_name").isNotNull())
            .select(F.col("id").alias("service_id"), F.col("application").alias("application_id"),
                    F.col("service_type").alias("service_type_id"), "service_name"))
-    apps = bounded_broadcast(apps.where(F.col("application").isNotNull()))
-    types = bounded_broadcast(types.where(F.col("service_type").isNotNull()))
+    apps = apps.where(F.col("application").isNotNull())
+    types = types.where(F.col("service_type").isNotNull())
     return svc.join(apps, "application_id").join(types, "service_type_id").select(*CATALOG_COLUMNS)
 
 
@@ -61,8 +57,8 @@ def catalog_rejects(services: DataFrame, applications: DataFrame,
                     service_types: DataFrame) -> DataFrame:
     """Services the catalog drops, with the first reason that applies."""
     apps, types = _dimensions(applications, service_types)
-    apps = bounded_broadcast(apps.withColumn("_app_found", F.lit(True)))
-    types = bounded_broadcast(types.withColumn("_type_found", F.lit(True)))
+    apps = apps.withColumn("_app_found", F.lit(True))
+    types = types.withColumn("_type_found", F.lit(True))
     s = services.select(F.col("id").alias("service_id"), F.col("application").alias("application_id"),
                         F.col("service_type").alias("service_type_id"), "service_name")
     joined = s.join(apps, "application_id", "left").join(types, "service_type_id", "left")
@@ -98,8 +94,7 @@ def environment_list(environments: DataFrame) -> DataFrame:
 def environment_fanout(catalog: DataFrame, environments: DataFrame,
                        cluster: str = DEFAULT_CLUSTER) -> DataFrame:
     """Every catalog service paired with every environment, with its deployment request key."""
-    envs = require_bounded(environment_list(environments), MAX_ENVIRONMENTS, "environments")
-    return (catalog.crossJoin(envs)
+    return (catalog.crossJoin(environment_list(environments))
             .withColumn("cluster", F.lit(cluster))
             .withColumn("request_key", health_request_key("service_type", "service_name",
                                                           "environment", "cluster")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -53,21 +53,19 @@ def row_counts(named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def partition_map(df: DataFrame, fn: Callable[..., pd.DataFrame], schema: StructType,
+def partition_map(df: DataFrame, fn: Callable[..., Iterator[pd.DataFrame]], schema: StructType,
                   chunks: int = 3, **shared) -> DataFrame:
-    """Run ``fn(chunk_frame, **shared)`` over ``chunks`` parallel parts of ``df``.
+    """Run ``fn(frames, **shared)`` once for each of ``chunks`` parallel parts of ``df``.
 
-    The frame is hash-repartitioned into ``chunks`` parts, which bounds the concurrency of
-    whatever ``fn`` calls (a remote API, a database). ``shared`` arguments travel with the
-    task closure.
+    ``frames`` iterates over the rows of the chunk, a bounded number at a time, so a chunk of any
+    size fits in memory and ``fn`` can still count or rank over all of it. The number of chunks
+    bounds the concurrency of whatever ``fn`` calls (a remote API, a database). ``shared``
+    arguments travel with the task closure.
     """
     if chunks < 1:
         raise ValueError(f"chunks must be at least 1, got {chunks}")
 
-    def run(batches):
-        for batch in batches:
-            out = fn(batch, **shared)
-            if out is not None and len(out):
-                yield out
+    def run(frames):
+        yield from fn(frames, **shared)
 
     return df.repartition(chunks).mapInPandas(run, schema)

@@ -1,7 +1,6 @@
-"""Distribution helpers: checked broadcasts, a global rank and a skew-proof ``lag``.
+"""Distribution helpers: a global rank and a skew-proof ``lag``.
 
-These exist because the obvious forms do not survive scale. A ``broadcast`` hint on a
-table that grows with the data eventually exhausts executors; an unpartitioned
+These exist because the obvious forms do not survive scale. An unpartitioned
 ``row_number`` runs in one task; and ``lag`` over ``Window.partitionBy(service)`` sends a
 service that holds a tenth of the history to a single task.
 """
@@ -15,28 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetsync.session import fresh_dir
 
-# Dimension tables below this many rows are broadcast; larger ones are shuffled and left to
-# adaptive execution, which still broadcasts them if their measured size turns out small.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of the (projected, filtered) input.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def require_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``broadcast(df)``, failing with a clear error when it exceeds ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it must stay a small side input")
-    return F.broadcast(df)
-
 
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``df`` plus ``columns``, each evaluated once per row even when a later filter uses it.

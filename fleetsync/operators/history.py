@@ -140,9 +140,9 @@ def health_markov_transitions(history: DataFrame) -> DataFrame:
 
 def flapping_services(history: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` services whose production value changed most often (ties: smaller id)."""
-    seq = _prod_sequence(history).where(F.col("prev_id").isNotNull())
-    changes = (seq.where(F.col("prod") != F.col("prev_prod"))
-               .groupBy("service_id").agg(F.count(F.lit(1)).alias("changes")))
+    changed = F.coalesce(F.col("prod") != F.col("prev_prod"), F.lit(False))
+    changes = (_prod_sequence(history).groupBy("service_id")
+               .agg(F.count_if(changed).alias("changes")))
     ranked = changes.orderBy(F.col("changes").desc(), F.col("service_id")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("changes").desc(), F.col("service_id")))
     return ranked.withColumn("rank", rank.cast("int"))

@@ -9,18 +9,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsync.operators.distribute import bounded_broadcast, materialize
+from fleetsync.operators.distribute import materialize
 from fleetsync.operators.history import _prod_sequence
 
 DEFAULT_TRAIN_END = dt.datetime(2026, 12, 17, tzinfo=dt.timezone.utc)
 # Pseudo-count that pulls the degraded rate of a rarely seen service toward the fleet's.
 SMOOTHING = 20.0
-# The transition matrix is iterated on the driver; it has one entry per pair of distinct
-# production values, so this bound is only reached if those values are not health classes.
-MAX_TRANSITION_ENTRIES = 10_000
 
 
 def risk_features(history: DataFrame) -> DataFrame:
@@ -61,7 +58,7 @@ def _service_rates(train: DataFrame) -> DataFrame:
 
 
 def _with_rates(rows: DataFrame, rates: DataFrame, fleet: DataFrame) -> DataFrame:
-    return (rows.join(bounded_broadcast(rates), ["service_id", "prod"], "left")
+    return (rows.join(rates, ["service_id", "prod"], "left")
             .join(F.broadcast(fleet), "prod", "left")
             .withColumn("service_rate", F.coalesce("service_rate", "_fleet", F.lit(0.0)))
             .drop("_fleet"))
@@ -97,6 +94,13 @@ def fit_risk_model(feats: DataFrame, train_end: dt.datetime = DEFAULT_TRAIN_END,
     return model, rates, fleet
 
 
+def load_risk_model(spark: SparkSession, model_path: str):
+    """The model and rates that :func:`fit_risk_model` saved, as :func:`score_risk` takes them."""
+    return (PipelineModel.load(f"{model_path}/model"),
+            spark.read.parquet(f"{model_path}/service_rates"),
+            spark.read.parquet(f"{model_path}/fleet_rates"))
+
+
 def score_risk(feats: DataFrame, model: PipelineModel, rates: DataFrame, fleet: DataFrame,
                since: dt.datetime = DEFAULT_TRAIN_END) -> DataFrame:
     """``p_degraded`` for every labelled record (of :func:`labelled_features`) from ``since`` on."""
@@ -121,7 +125,7 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     if width == 0:
         return rows.select("service_id", F.lit(0).alias("cluster"),
                            F.lit(None).cast("string").alias("main_language")).limit(0)
-    indexed = rows.join(bounded_broadcast(langs.select("language", "_idx")), "language")
+    indexed = rows.join(langs.select("language", "_idx"), "language")
     per = (indexed.groupBy("service_id")
            .agg(F.map_from_entries(F.collect_list(F.struct("_idx", "share"))).alias("_m"),
                 F.sum("share").alias("_t")))
@@ -141,29 +145,35 @@ def language_clusters(exploded: DataFrame, k: int = 8, seed: int = 7) -> DataFra
 
 
 def stationary_distribution(transitions: DataFrame, tolerance: float = 1e-12,
-                            max_iterations: int = 1_000_000) -> DataFrame:
-    """The fixed point of ``p = p · M`` for the transition shares, iterated from uniform.
+                            max_doublings: int = 40) -> DataFrame:
+    """The fixed point of ``p = p · M`` for the transition shares, reached from uniform.
 
-    The matrix has one row per pair of production values seen, a handful of entries
-    bounded by the number of distinct values squared, so the iteration runs on the driver.
+    Averaging M with staying put keeps the fixed point and makes periodic chains converge. The
+    matrix is squared until the distribution rests, so 2^n steps take n joins.
     """
-    spark = transitions.sparkSession
-    matrix = transitions.select("from_health", "to_health", "share")
-    if matrix.limit(MAX_TRANSITION_ENTRIES + 1).count() > MAX_TRANSITION_ENTRIES:
-        raise ValueError(f"more than {MAX_TRANSITION_ENTRIES} transition entries: the production "
-                         "values are not a small set of health classes")
-    entries = [(r["from_health"], r["to_health"], float(r["share"])) for r in matrix.collect()]
-    states = sorted({f for f, _, _ in entries})
-    p = {s: 1.0 / len(states) for s in states} if states else {}
-    for _ in range(max_iterations):
-        nxt = {s: 0.0 for s in states}
-        for f, t, share in entries:
-            if t in nxt:
-                nxt[t] += p[f] * share
-        total = sum(nxt.values()) or 1.0
-        nxt = {s: v / total for s, v in nxt.items()}
-        moved = max((abs(nxt[s] - p[s]) for s in states), default=0.0)
-        p = nxt
-        if moved <= tolerance:
-            break
-    return spark.createDataFrame([(s, p[s]) for s in states], "health string, share double")
+    moves = transitions.select(F.col("from_health").alias("f"), F.col("to_health").alias("t"),
+                               (F.col("share") / 2).alias("w"))
+    states = moves.select(F.col("f").alias("t")).distinct()
+    stay = states.select(F.col("t").alias("f"), "t", F.lit(0.5).alias("w"))
+    power = materialize(moves.join(states, "t", "left_semi").unionByName(stay)
+                        .groupBy("f", "t").agg(F.sum("w").alias("w")), "transition_power")
+
+    def distribution(matrix: DataFrame) -> DataFrame:
+        total = matrix.agg(F.sum("w").alias("total"))
+        return (matrix.groupBy("t").agg(F.sum("w").alias("w")).crossJoin(total)
+                .select("t", (F.col("w") / F.col("total")).alias("p")))
+
+    for _ in range(max_doublings):
+        left, right = power.withColumnRenamed("t", "k"), power.select(
+            F.col("f").alias("k"), "t", F.col("w").alias("w2"))
+        squared = left.join(right, "k").groupBy("f", "t").agg(F.sum(F.col("w") * F.col("w2")).alias("w"))
+        # Probability that leaves the states seen shrinks all weights alike; only ratios matter.
+        top = squared.agg(F.max("w").alias("top"))
+        new = materialize(squared.crossJoin(top).select("f", "t", (F.col("w") / F.col("top")).alias("w")),
+                          "transition_power")
+        moved = (distribution(power).withColumnRenamed("p", "before").join(distribution(new), "t")
+                 .agg(F.max(F.abs(F.col("p") - F.col("before")))).first()[0])
+        power = new
+        if moved is None or moved <= tolerance:
+            return distribution(power).select(F.col("t").alias("health"), F.col("p").alias("share"))
+    raise ValueError(f"the distribution still moves by {moved} after 2^{max_doublings} steps")

@@ -13,7 +13,6 @@ from fleetsync.functions.json_text import (
 )
 from fleetsync.functions.keys import record_id
 from fleetsync.operators.catalog import environment_fanout, environment_list
-from fleetsync.operators.distribute import require_bounded
 from fleetsync.operators.responses import latest_responses
 
 
@@ -92,7 +91,7 @@ def _fold(catalog: DataFrame, environments: DataFrame, health_responses: DataFra
     the groups and spares a join back to the catalog.
     """
     check_environments(environments)
-    keys = require_bounded(_environment_keys(environments), 10_000, "environments")
+    keys = _environment_keys(environments)
     top_pos = environment_list(environments).agg(F.max("env_pos").alias("top_pos"))
     probes = probe_health(catalog, environments, health_responses)
     parts = (probes.join(keys, "environment")

@@ -22,7 +22,7 @@ from fleetsync.operators import models as MO
 from fleetsync.operators import responses as RE
 from fleetsync.operators import status as ST
 from fleetsync.plans import reports as RP
-from fleetsync.plans.language_sync import run_language_sync, synced_services
+from fleetsync.plans.language_sync import language_run, run_language_sync, synced_services
 from fleetsync.plans.status_sync import apply_status, run_status_sync, stage_records
 from fleetsync.session import fresh_dir
 from fleetsync.sources.snapshots import (
@@ -130,7 +130,7 @@ def partition_map(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataF
     from fleetsync.plans.table_functions import STORED_TEXT_CHECK_SCHEMA, stored_text_check
     services = load(spark, root).services.select("id", "languages", "status")
     return CH.partition_map(services, stored_text_check, STORED_TEXT_CHECK_SCHEMA, chunks,
-                            max_length=1_000_000)
+                            columns=["languages", "status"])
 
 
 # --- responses -------------------------------------------------------------------------------
@@ -226,7 +226,7 @@ def status_history_append(spark: SparkSession, root: str) -> DataFrame:
 def status_records_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     recs = ST.status_records(_catalog(t), t.environments, t.health_responses, RUN_ID, RUN_TIME)
-    snap = stage_records(recs, fresh_dir(spark, "status_records_snapshot"), RUN_TIME)
+    snap = stage_records(recs, fresh_dir(spark, "status_records_snapshot"), RUN_ID, RUN_TIME)
     return snap.select("id", "service_id", "status", "date_created", "date_created_text",
                        "run_label")
 
@@ -339,8 +339,8 @@ def health_by_application(spark, root):
 # --- languages ------------------------------------------------------------------------------------
 
 def language_records(spark, root):
-    t = load(spark, root)
-    return LA.language_records(_catalog(t), t.language_responses)
+    """One run's new breakdowns; failed lookups and invalid bodies are written to reports."""
+    return language_run(load(spark, root), fresh_dir(spark, "language_records")).records
 
 
 def language_sync(spark, root):
@@ -431,14 +431,22 @@ def chunked_language_records(spark, root, k: int = CHUNKS):
 # --- streaming ----------------------------------------------------------------------------------------
 
 def _source(root: str, table: str) -> SS.StreamSource:
-    return SS.StreamSource(root, glob=f"{table}.parquet")
+    """The table as a stream, stored as one file or as a folder of files.
+
+    A stream reads a folder by its plain path and a single file only by a pattern; the bracket
+    makes the path a pattern that both match.
+    """
+    return SS.StreamSource(f"{root.rstrip('/')}/{table}.parque[t]")
 
 
-def incremental_status(spark, root):
+# Each stream keeps its checkpoint and results under ``work``: a later call with the same folder
+# reads only what is new. Without one it starts afresh.
+
+def incremental_status(spark, root, work: str | None = None):
     t = load(spark, root)
-    work = fresh_dir(spark, "incremental_status")
+    work = work or fresh_dir(spark, "incremental_status")
     current = SS.incremental_status(spark, _source(root, "status_history"), t.services, work)
-    staged = write_snapshot(current, f"{work}/current")
+    staged = spark.read.parquet(write_version(current, f"{work}/current"))
     write_version(apply_current_status(t.services, staged), f"{work}/services")
     return staged
 
@@ -448,31 +456,31 @@ def apply_current_status(services: DataFrame, current: DataFrame) -> DataFrame:
     return apply_keyed(services, current, ["id"], ["service_id"], "status")
 
 
-def incremental_language_sync(spark, root):
+def incremental_language_sync(spark, root, work: str | None = None):
     t = load(spark, root)
-    work = fresh_dir(spark, "incremental_language_sync")
+    work = work or fresh_dir(spark, "incremental_language_sync")
     return SS.incremental_language_sync(spark, _source(root, "language_responses"),
                                         _catalog(t), work)
 
 
-def streaming_hourly_health(spark, root):
+def streaming_hourly_health(spark, root, work: str | None = None):
     return SS.streaming_hourly_health(spark, _source(root, "status_history"),
-                                      fresh_dir(spark, "streaming_hourly_health"))
+                                      work or fresh_dir(spark, "streaming_hourly_health"))
 
 
-def streaming_status_alerts(spark, root):
+def streaming_status_alerts(spark, root, work: str | None = None):
     return SS.streaming_status_alerts(spark, _source(root, "status_history"),
-                                      fresh_dir(spark, "streaming_status_alerts"))
+                                      work or fresh_dir(spark, "streaming_status_alerts"))
 
 
-def streaming_history_dedup(spark, root):
+def streaming_history_dedup(spark, root, work: str | None = None):
     return SS.streaming_history_dedup(spark, _source(root, "status_history"),
-                                      fresh_dir(spark, "streaming_history_dedup"))
+                                      work or fresh_dir(spark, "streaming_history_dedup"))
 
 
-def streaming_failure_counts(spark, root):
+def streaming_failure_counts(spark, root, work: str | None = None):
     return SS.streaming_failure_counts(spark, _source(root, "health_responses"),
-                                       fresh_dir(spark, "streaming_failure_counts"))
+                                       work or fresh_dir(spark, "streaming_failure_counts"))
 
 
 # --- approximate and learned ----------------------------------------------------------------------------
@@ -489,10 +497,13 @@ def approx_degraded_heavy_hitters(spark, root):
     return AP.degraded_heavy_hitters(load(spark, root).status_history)
 
 
-def degradation_risk_model(spark, root):
-    """Fit on records before the cut-off, keep the model, and score the records after it."""
+def degradation_risk_model(spark, root, model_path: str | None = None):
+    """Fit on records before the cut-off, keep the model, and score the records after it.
+
+    The model is saved under ``model_path``; ``models.load_risk_model`` reads it for later scoring.
+    """
     feats = MO.labelled_features(load(spark, root).status_history)
-    path = fresh_dir(spark, "degradation_risk_model")
+    path = model_path or fresh_dir(spark, "degradation_risk_model")
     model, rates, fleet = MO.fit_risk_model(feats, model_path=path)
     return MO.score_risk(feats, model, rates, fleet)
 

@@ -18,18 +18,24 @@ from fleetsync.operators.catalog import service_catalog, with_language_key
 from fleetsync.operators.languages import language_records
 from fleetsync.operators.merge import keyed_update
 from fleetsync.operators.responses import failure_report, latest_responses
-from fleetsync.sources.snapshots import write_version
+from fleetsync.sources.snapshots import write_snapshot, write_version
 from fleetsync.sources.tables import Tables
 
 NATURAL_KEY = ["application", "service_name", "service_type"]
 RECORD_KEY = ["application_id", "service_name", "service_type_id"]
 
 
+@dataclass
+class LanguageRun:
+    records: DataFrame
+    failures: DataFrame
+    quarantine: DataFrame
+
+
 @dataclass
 class LanguageSyncResult:
     services_path: str
-    failures_path: str
-    quarantine_path: str
+    run: LanguageRun
 
 
 def apply_languages(services: DataFrame, records: DataFrame) -> DataFrame:
@@ -44,20 +50,30 @@ def synced_services(tables: Tables) -> DataFrame:
     return apply_languages(tables.services, language_records(catalog, tables.language_responses))
 
 
-def run_language_sync(tables: Tables, out_root: str) -> LanguageSyncResult:
-    """Run one language sync into ``out_root`` and return what it wrote."""
-    catalog = service_catalog(tables.services, tables.applications, tables.service_types)
-    keys = with_language_key(catalog).select("request_key").distinct()
-    chosen = latest_responses(tables.language_responses).join(keys, "request_key")
-
-    failures_path = f"{out_root}/failures"
-    failure_report(chosen).write.mode("errorifexists").parquet(failures_path)
-    quarantine_path = f"{out_root}/quarantine"
-    (chosen.where((F.col("status_code") == 200) & ~strict_json_valid("body"))
-     .select("request_key", "fetched_at", "body")
-     .write.mode("errorifexists").parquet(quarantine_path))
+def language_run(tables: Tables, out_root: str, catalog: DataFrame | None = None,
+                 responses: DataFrame | None = None) -> LanguageRun:
+    """New breakdowns of one run, with its reports written under ``out_root``.
 
-    records = language_records(catalog, tables.language_responses)
-    services_path = write_version(apply_languages(tables.services, records),
+    ``catalog`` and ``responses`` replace the stored catalog and language responses. The responses
+    that count are chosen and written once; records and both reports start from them.
+    """
+    if catalog is None:
+        catalog = service_catalog(tables.services, tables.applications, tables.service_types)
+    keys = with_language_key(catalog).select("request_key").distinct()
+    log = tables.language_responses if responses is None else responses
+    chosen = write_snapshot(latest_responses(log).join(keys, "request_key", "left_semi"),
+                            f"{out_root}/responses")
+    failures = write_snapshot(failure_report(chosen), f"{out_root}/failures")
+    invalid = chosen.where((F.col("status_code") == 200) & ~strict_json_valid("body"))
+    quarantine = write_snapshot(invalid.select("request_key", "fetched_at", "body"),
+                                f"{out_root}/quarantine")
+    return LanguageRun(language_records(catalog, chosen), failures, quarantine)
+
+
+def run_language_sync(tables: Tables, out_root: str, catalog: DataFrame | None = None,
+                      responses: DataFrame | None = None) -> LanguageSyncResult:
+    """Run one language sync into ``out_root`` and return what it wrote."""
+    run = language_run(tables, out_root, catalog, responses)
+    services_path = write_version(apply_languages(tables.services, run.records),
                                   f"{out_root}/services")
-    return LanguageSyncResult(services_path, failures_path, quarantine_path)
+    return LanguageSyncResult(services_path, run)

@@ -9,7 +9,7 @@ from fleetsync.functions.json_text import (
     last_occurrences, object_entries, strict_json_object,
 )
 from fleetsync.operators.catalog import environment_fanout, language_requests
-from fleetsync.operators.distribute import bounded_broadcast, global_rank, previous_in_sequence
+from fleetsync.operators.distribute import previous_in_sequence
 from fleetsync.operators.history import newest_status
 from fleetsync.operators.languages import compact_languages
 from fleetsync.operators.responses import distinct_rows, latest_responses
@@ -81,7 +81,7 @@ def language_mix_by_type(exploded: DataFrame) -> DataFrame:
     sums = rows.groupBy("service_type", "language").agg(F.sum("share").alias("_s"))
     total = Window.partitionBy("service_type")
     return sums.select("service_type", "language",
-                       (F.col("_s") / F.sum("_s").over(total)).alias("weight"))
+                       F.try_divide("_s", F.sum("_s").over(total)).alias("weight"))
 
 
 def polyglot_services(exploded: DataFrame, minimum: int = 5) -> DataFrame:
@@ -97,19 +97,16 @@ def polyglot_services(exploded: DataFrame, minimum: int = 5) -> DataFrame:
 def language_share_quantiles(exploded: DataFrame) -> DataFrame:
     """Exact median and 90th percentile: the value at position ceil(q·n) of the sorted shares.
 
-    A language used by most services is a hot group, so positions come from a global rank
-    over (language, share), computed range-partitioned, minus the rank where the language
-    starts; the per-language table is one row per language and is broadcast.
+    Equal shares are counted first, so a language that most services use is one row per distinct
+    share; running sums of the counts give the positions.
     """
-    rows = exploded.where(F.col("share").isNotNull()).select("language", "share")
-    ranked = global_rank(rows, ["language", "share"], "_rank")
-    starts = ranked.groupBy("language").agg(F.min("_rank").alias("_first"),
-                                            F.count(F.lit(1)).alias("n"))
-    pos = F.col("_rank") - F.col("_first") + 1
-    picked = (ranked.join(bounded_broadcast(starts), "language")
-              .where((pos == F.ceil(F.col("n") * 0.5)) | (pos == F.ceil(F.col("n") * 0.9))))
-    at = lambda q: F.max(F.when(pos == F.ceil(F.col("n") * q), F.col("share")))
-    return (picked.groupBy("language")
+    counts = (exploded.where(F.col("share").isNotNull())
+              .groupBy("language", "share").agg(F.count("*").alias("_n")))
+    language = Window.partitionBy("language")
+    placed = (counts.withColumn("_to", F.sum("_n").over(language.orderBy("share")))
+              .withColumn("n", F.sum("_n").over(language)))
+    at = lambda q: F.min(F.when(F.col("_to") >= F.ceil(F.col("n") * q), F.col("share")))
+    return (placed.groupBy("language")
             .agg(F.first("n").cast("long").alias("n"), at(0.5).alias("median"),
                  at(0.9).alias("p90")))
 

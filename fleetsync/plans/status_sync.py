@@ -20,7 +20,9 @@ from fleetsync.operators.catalog import environment_fanout, service_catalog
 from fleetsync.operators.merge import keyed_update, last_write_wins
 from fleetsync.operators.responses import failure_report, latest_responses
 from fleetsync.operators.status import status_records
-from fleetsync.sources.snapshots import HistoryTable, write_snapshot, write_version
+from fleetsync.sources.snapshots import (
+    HistoryTable, run_label, write_snapshot, write_version,
+)
 from fleetsync.sources.tables import Tables
 
 NATURAL_KEY = ["application", "service_name", "service_type"]
@@ -36,15 +38,16 @@ class StatusSyncResult:
     records: DataFrame
     services_path: str
     history: HistoryTable
-    failures_path: str
+    failures: DataFrame
 
 
-def stage_records(records: DataFrame, out_root: str, run_time: dt.datetime) -> DataFrame:
+def stage_records(records: DataFrame, out_root: str, run_id: str,
+                  run_time: dt.datetime) -> DataFrame:
     """Write one run's records once, labelled by the run time, and read them back."""
     label = run_label_of(run_time)
     staged = (records.withColumn("date_created_text", iso_timestamp("date_created"))
               .withColumn("run_label", F.lit(label)))
-    return write_snapshot(staged, f"{out_root}/records/run_label={label}")
+    return write_snapshot(staged, f"{out_root}/records/{label}-{run_label(run_id)}")
 
 
 def apply_status(services: DataFrame, records: DataFrame) -> DataFrame:
@@ -54,23 +57,29 @@ def apply_status(services: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def run_status_sync(tables: Tables, out_root: str, run_id: str, run_time: dt.datetime,
-                    history: HistoryTable | None = None) -> StatusSyncResult:
-    """Run one status sync into ``out_root`` and return what it wrote."""
+                    history: HistoryTable | None = None, catalog: DataFrame | None = None,
+                    responses: DataFrame | None = None) -> StatusSyncResult:
+    """Run one status sync into ``out_root`` and return what it wrote.
+
+    ``catalog`` and ``responses`` replace the stored catalog and health responses, for instance by
+    those read from a database and fetched live. The responses that count are chosen and written
+    once; documents and the failure report both start from them.
+    """
     spark: SparkSession = tables.spark
-    catalog = service_catalog(tables.services, tables.applications, tables.service_types)
-    records = status_records(catalog, tables.environments, tables.health_responses,
-                             run_id, run_time)
-    snapshot = stage_records(records, out_root, run_time)
-
-    failures_path = f"{out_root}/failures/run_label={run_label_of(run_time)}"
-    probed = environment_fanout(catalog, tables.environments).select("request_key")
-    used = latest_responses(tables.health_responses).join(probed.distinct(), "request_key",
-                                                          "left_semi")
-    write_snapshot(failure_report(used), failures_path)
+    if catalog is None:
+        catalog = service_catalog(tables.services, tables.applications, tables.service_types)
+    run = f"{run_label_of(run_time)}-{run_label(run_id)}"
+    probed = environment_fanout(catalog, tables.environments).select("request_key").distinct()
+    log = tables.health_responses if responses is None else responses
+    used = write_snapshot(latest_responses(log).join(probed, "request_key", "left_semi"),
+                          f"{out_root}/responses/{run}")
+    records = status_records(catalog, tables.environments, used, run_id, run_time)
+    snapshot = stage_records(records, out_root, run_id, run_time)
+    failures = write_snapshot(failure_report(used), f"{out_root}/failures/{run}")
 
     services_path = write_version(apply_status(tables.services, snapshot),
                                   f"{out_root}/services")
     if history is None:
         history = HistoryTable(spark, f"{out_root}/history", tables.status_history)
     history.append(snapshot, run_id)
-    return StatusSyncResult(snapshot, services_path, history, failures_path)
+    return StatusSyncResult(snapshot, services_path, history, failures)

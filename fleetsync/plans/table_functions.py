@@ -1,9 +1,10 @@
-"""Table functions for ``partition_map``: plain pandas in, pandas out, one chunk at a time."""
+"""Table functions for ``partition_map``: frames of a chunk in, frames out."""
 
 from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,8 +19,8 @@ STORED_TEXT_CHECK_SCHEMA = StructType([
 ])
 
 
-def _valid(text, max_length: int) -> bool:
-    if text is None or len(text) > max_length:
+def _valid(text) -> bool:
+    if text is None:
         return False
     try:
         json.loads(text)
@@ -28,10 +29,8 @@ def _valid(text, max_length: int) -> bool:
     return True
 
 
-def stored_text_check(chunk: pd.DataFrame, max_length: int) -> pd.DataFrame:
-    """Whether each service's stored languages and status texts parse as JSON."""
-    return pd.DataFrame({
-        "id": chunk["id"],
-        "languages_valid": chunk["languages"].map(lambda t: _valid(t, max_length)),
-        "status_valid": chunk["status"].map(lambda t: _valid(t, max_length)),
-    })
+def stored_text_check(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Whether the texts in ``columns`` parse as JSON, as ``<column>_valid`` per ``id``."""
+    for frame in frames:
+        yield pd.DataFrame({"id": frame["id"],
+                            **{f"{c}_valid": frame[c].map(_valid).astype(bool) for c in columns}})

@@ -33,35 +33,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder under ``path`` that a write completed, if there is one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/attempt-*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    done = sorted(f.getPath().getParent().toString() for f in files or [])
+    return done[0] if done else None
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` once as uncompressed Parquet and return the frame read back from it.
+    """Write ``df`` once as uncompressed Parquet under ``path`` and return the frame read back.
 
-    When the snapshot already exists (a replayed run), it is reused untouched, so both
-    sinks and every replay see the same ids and times.
+    Every attempt writes a folder of its own. A replayed run reuses the one that was completed, so
+    both sinks and every replay see the same ids and times; what an interrupted write left behind
+    is never read.
     """
     spark = df.sparkSession
-    if not path_exists(spark, path):
+    done = committed_attempt(spark, path)
+    if done is None:
+        done = f"{path}/attempt-{uuid.uuid4().hex}"
         writer = df.write.option("compression", "uncompressed").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+        writer.parquet(done)
+    return spark.read.schema(df.schema).parquet(done)
 
 
 def write_counted_snapshot(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write ``df`` once as an uncompressed snapshot and return it with its row count.
 
-    The count is taken from the written files, whose footers hold their row counts, so the
-    data is not read a second time; it is stored beside the snapshot as a one-row table
+    The count is taken from the written files and stored beside the snapshot as a one-row table
     ``<path>_rows``. A replayed run finds both and reuses them.
     """
-    spark = df.sparkSession
-    counts = f"{path}_rows"
     staged = write_snapshot(df, path)
-    if not path_exists(spark, counts):
-        spark.createDataFrame([(staged.count(),)], "rows long").write.mode(
-            "errorifexists").parquet(counts)
-    return staged, spark.read.parquet(counts).first()["rows"]
+    rows = write_snapshot(staged.agg(F.count("*").alias("rows")), f"{path}_rows")
+    return staged, rows.first()["rows"]
 
 
 def write_version(df: DataFrame, table_root: str) -> str:

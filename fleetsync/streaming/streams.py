@@ -18,21 +18,19 @@ from fleetsync.operators.responses import RESPONSE_COLUMNS, latest_responses, re
 from fleetsync.schemas import RESPONSES, STATUS_HISTORY
 from fleetsync.sources.snapshots import read_parquet_or_empty
 
-LATE_TOLERANCE = "72 hours"
+# Rows up to and including 72 hours late count; a watermark drops those exactly at its delay.
+LATE_TOLERANCE = "72 hours 1 second"
 
 
 @dataclass
 class StreamSource:
-    """A folder of Parquet files, optionally narrowed by a file-name glob."""
+    """A folder of Parquet files, or a pattern of paths."""
 
     folder: str
-    glob: str | None = None
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(self.folder)
