@@ -62,14 +62,14 @@ class Encoder:
         return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
         alone = [p for p in pieces if p and not p[-1].isspace()
                  and not p[p[0] == "\n"].isspace()]
         self.known.update(dict.fromkeys(pieces))
         self.known.update(zip(alone, self._encode([p if p[0] == "\n" else " " + p for p in alone])))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
         split = [text.replace("\n", " \n").split(" ") for text in texts]
         heads = self._encode([pieces[0] for pieces in split])
         out: list[bytes | None] = [None] * len(texts)

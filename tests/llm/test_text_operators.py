@@ -71,6 +71,20 @@ def test_packing_is_gapless_and_holds_every_token_once(spark, texts):
     assert ends.max() <= 256
 
 
+def test_full_tables_of_known_pieces_start_anew(texts, monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    for module in (packing, bpe):
+        monkeypatch.setattr(module, "KNOWN_PIECES", 20)
+    whole, file = [t or "" for _, t in texts], tokenizer("word_bpe_49k.json")
+    pack, encode = packing.Encoder(f"{folder}/byte_bpe_50k.json"), bpe.TextEncoder(f"{folder}/word_bpe_49k.json")
+    for start in [*range(0, len(whole), 7), *range(0, len(whole), 5)]:
+        part = whole[start:start + 10]
+        for text, ids, (words, _) in zip(part, pack(part), encode(part)):
+            assert ids.tolist() == pack.tokenizer.encode(text, add_special_tokens=False).ids
+            assert words == " ".join(map(str, file.encode(
+                text, add_special_tokens=False).ids))
+
+
 def test_window_plan_is_optimal():
     rng = np.random.default_rng(5)
     for _ in range(30):
