@@ -31,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ConnectionFactory = Callable[[], object]
 
 # The catalog as each sync job extracts it: services joined to their application and type,
-# keeping rows whose three names are present. The status job keeps the service id and
-# orders by application then id; the language job orders by application then name.
+# keeping rows whose three names are present. Rows come in no particular order; a job that
+# needs one sorts the frame.
 CATALOG_QUERY_STATUS = """
 SELECT a.application AS application, a.id AS application_id, s.id AS service_id,
        s.service_name AS service_name, t.service_type AS service_type,
