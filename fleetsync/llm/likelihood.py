@@ -1,7 +1,8 @@
 """Score texts by the likelihood of all their segmentations into subword pieces.
 
-The pieces come from an existing vocabulary. Its scores rank them; expected counts over all training
-words turn the ranks into probabilities. The probability of a word is the sum over every way to
+The pieces come from an existing vocabulary. Its scores rank them; expected counts over all distinct
+training words turn the ranks into probabilities. A word of the training texts is a piece as well, so
+what the model knows grows with the corpus. The probability of a word is the sum over every way to
 split it into pieces, found by one forward pass in log space, and that of a text is the product over
 its words and its end. Segmentations never cross words, so each distinct word is computed once.
 """
@@ -81,8 +82,8 @@ def log_likelihood(word: str, pieces: Pieces, reach: Reach) -> float:
     return alpha[-1]
 
 
-def add_expected(word: str, count: int, pieces: Pieces, reach: Reach, totals: np.ndarray) -> None:
-    """Add to ``totals`` how often each piece is expected in ``count`` copies of a word."""
+def add_expected(word: str, pieces: Pieces, reach: Reach, totals: np.ndarray) -> None:
+    """Add to ``totals`` how often each piece is expected in a word."""
     alpha, lattice = [0.0], []
     for end in range(1, len(word) + 1):
         edges = []
@@ -96,7 +97,7 @@ def add_expected(word: str, count: int, pieces: Pieces, reach: Reach, totals: np
         alpha.append(log_sum([alpha[start] + share for start, _, share in edges]))
         lattice.append(edges)
     # What reaches the end of the word, passed back along the edges as shares of one.
-    weight = [0.0] * len(word) + [float(count)]
+    weight = [0.0] * len(word) + [1.0]
     for end in range(len(word), 0, -1):
         if weight[end]:
             for start, ids, share in lattice[end - 1]:
@@ -124,24 +125,28 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
 
 
-def fit_pieces(words: DataFrame, names: list[str], share: np.ndarray, ends: int) -> np.ndarray:
-    """Probabilities of all pieces and, last, of a text's end, from training word counts."""
+def fit_pieces(words: DataFrame, names: list[str], share: np.ndarray) -> np.ndarray:
+    """Probabilities of all pieces and, last, of a text's end, from the training words.
+
+    Each distinct word counts once: pieces have to spell words that training lacks, and frequent
+    words say little about those.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, totals = as_pieces(names, share), np.zeros(len(names))
         reach = reach_of(pieces)
         for batch in batches:
-            for word, count in zip(batch.column("word"), batch.column("n_train").to_pylist()):
-                add_expected(WORD_START + word.as_py().decode(), count, pieces, reach, totals)
+            for word in batch.column("word"):
+                add_expected(WORD_START + word.as_py().decode(), pieces, reach, totals)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])],
                                          names=["piece", "total"])
 
-    rows = (words.where("n_train > 0").select("word", "n_train")
+    rows = (words.where("n_train > 0").select("word")
             .mapInArrow(run, "piece long, total double")
             .groupBy("piece").agg(F.sum("total").alias("total")).toPandas())  # one row per piece
     totals = np.full(len(names) + 1, SMOOTHING)
     totals[rows["piece"].to_numpy(int)] += rows["total"].to_numpy(float)
-    totals[-1] += ends
+    totals[-1] += 1
     return totals / totals.sum()
 
 
@@ -164,7 +169,7 @@ def score_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     Learned from the rows where ``learn`` holds. Words are separated by ASCII white space, with A-Z
     in lower case, and every text ends with one more token; null and empty texts have that alone.
-    ``base_score`` is that of smoothed word counts, ``score`` that of the subword lattice.
+    ``base_score`` is that of smoothed word counts, ``score`` that of the lattice.
     """
     names, share = vocabulary(vocabulary_path)
     keyed = docs.select("doc_id", "text", "learn", F.monotonically_increasing_id().alias("row_key"))
@@ -172,19 +177,28 @@ def score_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     ends = docs.where("learn").count()
     n_words, distinct = counted.where("n_train > 0").agg(F.sum("n_train"), F.count("*")).first()
     total, kinds = (n_words or 0) + ends, distinct + (ends > 0)
-    share = fit_pieces(counted, names, share, ends)
+    share = fit_pieces(counted, names, share)
     scored = stage(word_scores(counted, names, share[:-1]), "word_scores")
 
     def base(count):
         return F.log10((count + SMOOTHING) / F.lit(SMOOTHING * (kinds + 1) + total))
 
+    # Words are spelled as often as training met new ones, which it did for each kind once.
+    spelling = max(kinds, 1) / max(total + kinds, 1)
+
+    def model(count, log10_p):
+        spelled_ = log10_p + log10(spelling)
+        return F.when(count > 0, F.log10(count / F.lit(max(total + kinds, 1)) + F.pow(F.lit(10.0), spelled_))
+                      ).otherwise(spelled_)
+
     frequent = scored.orderBy(F.desc("n_all"), "word").limit(FREQUENT_WORDS).select(
-        "word", (F.col("n_train") > 0).cast("double"), base(F.col("n_train")), "log10_p").toPandas()
+        "word", (F.col("n_train") > 0).cast("double"), base(F.col("n_train")),
+        model(F.col("n_train"), F.col("log10_p"))).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent["word"].map(bytes).tolist(), frequent.iloc[:, 1:].to_numpy(float)))
     key = ("frequent words", os.urandom(8))
     end = [float(ends > 0), log10((ends + SMOOTHING) / (total + SMOOTHING * (kinds + 1))),
-           log10(share[-1])]
+           log10(ends / max(total + kinds, 1) + spelling * share[-1])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = kept_by_worker(key, lambda: (
@@ -213,7 +227,7 @@ def score_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     rest = (partial.select("row_key", F.inline("rare")).join(scored, "word").groupBy("row_key").agg(
         F.sum(F.when(F.col("n_train") > 0, F.col("n"))).alias("rare_known"),
         F.sum(F.col("n") * base(F.col("n_train"))).alias("rare_base"),
-        F.sum(F.col("n") * F.col("log10_p")).alias("rare_model")))
+        F.sum(F.col("n") * model(F.col("n_train"), F.col("log10_p"))).alias("rare_model")))
     both = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return partial.join(rest, "row_key", "left").select(
         "doc_id", "learn", "n_tokens", both("known", "rare_known").cast("long").alias("n_known"),
