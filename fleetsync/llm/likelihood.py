@@ -5,6 +5,7 @@ training words turn the ranks into probabilities. A word of the training texts i
 what the model knows grows with the corpus. The probability of a word is the sum over every way to
 split it into pieces, found by one forward pass in log space, and that of a text is the product over
 its words and its end. Segmentations never cross words, so each distinct word is computed once.
+Training texts are counted by language, and a text's probability is summed over all languages.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from math import exp, log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetsync.llm.common import held_out, kept_by_worker, ship, stage, table, text_bytes
 
@@ -27,6 +29,8 @@ SMOOTHING = 0.1
 # The most frequent words, sent to every task: bounds what a task and the driver hold. All other
 # words are looked up by a join.
 FREQUENT_WORDS = 120_000
+# Languages with word counts of their own; all others share one more set.
+OWN_LANGUAGES = 7
 
 Pieces = dict[str, tuple[int, float]]  # text of a piece: its id and log probability
 Reach = dict[str, int]  # last two characters: length of the longest piece that ends with them
@@ -106,23 +110,26 @@ def add_expected(word: str, pieces: Pieces, reach: Reach, totals: np.ndarray) ->
                 weight[start] += part
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n_train, n_all``: occurrences in training rows (``learn``) and in all rows."""
+def count_words(docs: DataFrame, n_groups: int) -> DataFrame:
+    """``word, n_all, n_train, n_0, ...``: occurrences in all rows, in training rows, and in those of
+    each group. ``place`` numbers a row's group; rows without one are not trained on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = {True: Counter(), False: Counter()}
-            for text, learn in zip(batch.column("bytes"), batch.column("learn").to_pylist()):
-                counts[learn].update(text.as_py().lower().split())
-            every = list(counts[True].keys() | counts[False].keys())
-            train = np.array([counts[True][w] for w in every], dtype=np.int64)
-            other = np.array([counts[False][w] for w in every], dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(every, pa.binary()), pa.array(train), pa.array(train + other)],
-                names=["word", "n_train", "n_all"])
+            counts: dict[int | None, Counter] = {}
+            for text, place in zip(batch.column("bytes"), batch.column("place").to_pylist()):
+                counts.setdefault(place, Counter()).update(text.as_py().lower().split())
+            for place, own in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(own), pa.binary()), pa.array([place] * len(own), pa.int32()),
+                     pa.array(list(own.values()), pa.int64())], names=["word", "place", "n"])
+
+    def occurring(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    return (docs.select("learn", text_bytes().alias("bytes"))
-            .mapInArrow(run, "word binary, n_train long, n_all long")
-            .groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
+    return (docs.select("place", text_bytes().alias("bytes"))
+            .mapInArrow(run, "word binary, place int, n long").groupBy("word")
+            .agg(F.sum("n").alias("n_all"), occurring(F.col("place").isNotNull()).alias("n_train"),
+                 *[occurring(F.col("place") == k).alias(f"n_{k}") for k in range(n_groups)]))
 
 
 def fit_pieces(words: DataFrame, names: list[str], share: np.ndarray) -> np.ndarray:
@@ -161,83 +168,120 @@ def word_scores(words: DataFrame, names: list[str], share: np.ndarray) -> DataFr
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "log10_p"])
 
-    return words.mapInArrow(run, "word binary, n_train long, n_all long, log10_p double")
+    return words.mapInArrow(run, StructType([*words.schema, StructField("log10_p", DoubleType())]))
+
+
+def grouped(docs: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``docs`` with ``place``, the number of a training row's language, and the rows of each.
+
+    The most frequent languages have a group each and all others share one.
+    """
+    learned = docs.where("learn")
+    top = (learned.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+           .limit(OWN_LANGUAGES).collect())
+    sizes = [row["count"] for row in top]
+    place = F.lit(len(top))
+    for k, row in enumerate(top):
+        place = F.when(F.col("lang").eqNullSafe(F.lit(row["lang"])), k).otherwise(place)
+    rest = learned.count() - sum(sizes)
+    return (docs.withColumn("place", F.when(F.col("learn"), place).cast("int")),
+            sizes + [rest] if rest or not sizes else sizes)
 
 
 def score_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """One row per document of ``docs(doc_id, text, learn)``, with counts and both scores.
+    """One row per document of ``docs(doc_id, text, lang, learn)``, with counts and both scores.
 
     Learned from the rows where ``learn`` holds. Words are separated by ASCII white space, with A-Z
     in lower case, and every text ends with one more token; null and empty texts have that alone.
-    ``base_score`` is that of smoothed word counts, ``score`` that of the lattice.
+    ``base_score`` is that of smoothed word counts. ``score`` is that of the lattice, summed over the
+    languages a text may be in; only training rows tell theirs.
     """
     names, share = vocabulary(vocabulary_path)
-    keyed = docs.select("doc_id", "text", "learn", F.monotonically_increasing_id().alias("row_key"))
-    counted = stage(count_words(keyed), "words")
-    ends = docs.where("learn").count()
-    n_words, distinct = counted.where("n_train > 0").agg(F.sum("n_train"), F.count("*")).first()
-    total, kinds = (n_words or 0) + ends, distinct + (ends > 0)
+    keyed, sizes = grouped(docs.select(
+        "doc_id", "text", "lang", "learn", F.monotonically_increasing_id().alias("row_key")))
+    groups = range(len(sizes))
+    counted = stage(count_words(keyed, len(sizes)), "words")
+    ends = sum(sizes)
+    columns = ["n_train", *[f"n_{k}" for k in groups]]
+    found = counted.agg(*[F.sum(c) for c in columns], *[F.count_if(F.col(c) > 0) for c in columns]).first()
+    # Tokens and kinds of tokens, text ends included: first of all training rows, then by group.
+    tokens = [(n or 0) + own for n, own in zip(found, [ends, *sizes])]
+    kinds = [n + (own > 0) for n, own in zip(found[len(columns):], [ends, *sizes])]
+    total = tokens[0]
     share = fit_pieces(counted, names, share)
     scored = stage(word_scores(counted, names, share[:-1]), "word_scores")
 
-    def base(count):
-        return F.log10((count + SMOOTHING) / F.lit(SMOOTHING * (kinds + 1) + total))
+    def base(count: Column) -> Column:
+        return F.log10((count + SMOOTHING) / F.lit(SMOOTHING * (kinds[0] + 1) + total))
+
+    def mixed(count: Column, rest: Column, level: int) -> Column:
+        """Log10 of a word's own share and of ``rest``, weighted by how often new words came."""
+        both = max(tokens[level] + kinds[level], 1)
+        rest = rest + log10(max(kinds[level], 1) / both)
+        return F.when(count > 0, F.log10(count / F.lit(both) + F.pow(F.lit(10.0), rest))).otherwise(rest)
 
-    # Words are spelled as often as training met new ones, which it did for each kind once.
-    spelling = max(kinds, 1) / max(total + kinds, 1)
+    def values(n_train: Column, own: list[Column], log10_p: Column) -> list[Column]:
+        """Of a word: whether it is known, its base score, and its score in each group."""
+        overall = mixed(n_train, log10_p, 0)
+        return [(n_train > 0).cast("double").alias("known"), base(n_train).alias("base"),
+                *[mixed(own[k], overall, k + 1).alias(f"model_{k}") for k in groups]]
 
-    def model(count, log10_p):
-        spelled_ = log10_p + log10(spelling)
-        return F.when(count > 0, F.log10(count / F.lit(max(total + kinds, 1)) + F.pow(F.lit(10.0), spelled_))
-                      ).otherwise(spelled_)
+    def of_word() -> list[Column]:
+        return values(F.col("n_train"), [F.col(f"n_{k}") for k in groups], F.col("log10_p"))
 
+    sums_of = ["known", "base", *[f"model_{k}" for k in groups]]
     frequent = scored.orderBy(F.desc("n_all"), "word").limit(FREQUENT_WORDS).select(
-        "word", (F.col("n_train") > 0).cast("double"), base(F.col("n_train")),
-        model(F.col("n_train"), F.col("log10_p"))).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(
+        "word", *of_word()).toPandas()
+    spark = docs.sparkSession
+    end = np.array(spark.range(1).select(*values(
+        F.lit(ends), [F.lit(n) for n in sizes], F.lit(log10(share[-1])))).first(), dtype=float)
+    shared = spark.sparkContext.broadcast(
         (frequent["word"].map(bytes).tolist(), frequent.iloc[:, 1:].to_numpy(float)))
     key = ("frequent words", os.urandom(8))
-    end = [float(ends > 0), log10((ends + SMOOTHING) / (total + SMOOTHING * (kinds + 1))),
-           log10(ends / max(total + kinds, 1) + spelling * share[-1])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = kept_by_worker(key, lambda: (
+        known, table_ = kept_by_worker(key, lambda: (
             {w: i for i, w in enumerate(shared.value[0])}, shared.value[1]))
         for batch in batches:
-            sums, sizes, rare = [], [], []
+            sums, lengths, rare = [], [], []
             for text in batch.column("bytes"):
                 words = text.as_py().lower().split()
                 places = list(map(known.get, words))
                 other = Counter([w for w, i in zip(words, places) if i is None])
-                found = np.array([i for i in places if i is not None], dtype=np.int64)
-                sums.append(values[found].sum(axis=0) + end)
-                sizes.append(len(words) + 1)
+                inside = np.array([i for i in places if i is not None], dtype=np.int64)
+                sums.append(table_[inside].sum(axis=0) + end)
+                lengths.append(len(words) + 1)
                 rare.append([{"word": w, "n": n} for w, n in other.items()])
-            sums = np.array(sums).reshape(-1, 3)
+            sums = np.array(sums).reshape(-1, len(end))
             kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key"), batch.column("doc_id"), batch.column("learn"),
-                 pa.array(sizes, pa.int64()), *map(pa.array, sums.T), pa.array(rare, kind)],
-                names=["row_key", "doc_id", "learn", "n_tokens", "known", "base", "model", "rare"])
+                 pa.array(lengths, pa.int64()), pa.array(rare, kind), *map(pa.array, sums.T)],
+                names=["row_key", "doc_id", "learn", "n_tokens", "rare", *sums_of])
 
     partial = stage(keyed.select(
         "row_key", F.col("doc_id").cast("long"), "learn", text_bytes().alias("bytes")).mapInArrow(
-        run, "row_key long, doc_id long, learn boolean, n_tokens long, known double, base double, "
-             "model double, rare array<struct<word:binary,n:long>>"), "text_scores")
-    rest = (partial.select("row_key", F.inline("rare")).join(scored, "word").groupBy("row_key").agg(
-        F.sum(F.when(F.col("n_train") > 0, F.col("n"))).alias("rare_known"),
-        F.sum(F.col("n") * base(F.col("n_train"))).alias("rare_base"),
-        F.sum(F.col("n") * model(F.col("n_train"), F.col("log10_p"))).alias("rare_model")))
-    both = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return partial.join(rest, "row_key", "left").select(
-        "doc_id", "learn", "n_tokens", both("known", "rare_known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), both("base", "rare_base").alias("base_score"),
-        both("model", "rare_model").alias("score"))
+        run, "row_key long, doc_id long, learn boolean, n_tokens long, "
+             "rare array<struct<word:binary,n:long>>, " + ", ".join(f"{c} double" for c in sums_of)),
+        "text_scores")
+    rest = (partial.select("row_key", F.inline("rare"))
+            .join(scored.select("word", *of_word()), "word").groupBy("row_key")
+            .agg(*[F.sum(F.col("n") * F.col(c)).alias(f"rare_{c}") for c in sums_of]))
+    both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums_of}
+    by_group = F.array(*[both[f"model_{k}"] + F.lit(log10(max(sizes[k], 1) / max(ends, 1)))
+                         for k in groups])
+    return (partial.join(rest, "row_key", "left")
+            .withColumns({"by_group": by_group, "top": F.array_max(by_group)}).select(
+                "doc_id", "learn", "n_tokens", both["known"].cast("long").alias("n_known"),
+                F.lit(total).cast("long").alias("train_tokens"), both["base"].alias("base_score"),
+                (F.col("top") + F.log10(F.aggregate("by_group", F.lit(0.0), lambda found, x:
+                 found + F.pow(F.lit(10.0), x - F.col("top"))))).alias("score")))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document, learned outside the held-out tenth."""
-    docs = table(spark, root, "documents").select("doc_id", "text", (~held_out(10)).alias("learn"))
+    docs = table(spark, root, "documents").select(
+        "doc_id", "text", "lang", (~held_out(10)).alias("learn"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return score_texts(docs, path).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",

@@ -241,9 +241,10 @@ def test_likelihood(spark, texts):
     for word in ["▁the", "▁lantern", "▁", "▁été"]:
         assert np.isclose(np.exp(likelihood.log_likelihood(word, pieces, reach)), all_splits(word, pieces))
         totals = np.zeros(len(names))
-        likelihood.add_expected(word, 3, pieces, reach, totals)
-        assert np.isclose(sum(t * len(names[i]) for i, t in enumerate(totals)), 3 * len(word))
-    docs = rows_of(spark, texts).withColumn("learn", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True)))
+        likelihood.add_expected(word, pieces, reach, totals)
+        assert np.isclose(sum(t * len(names[i]) for i, t in enumerate(totals)), len(word))
+    docs = rows_of(spark, texts).withColumns({
+        "learn": F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True)), "lang": F.lit(None).cast("string")})
     got = likelihood.score_texts(docs, path).toPandas()
     words = [(d, d is None or d % 3 != 0, re.findall(r"[^\x20\x09-\x0D]+", re.sub(
         "[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"]) for d, t in texts]
@@ -259,7 +260,8 @@ def test_likelihood(spark, texts):
 
 def test_likelihood_of_rare_words_is_that_of_frequent_ones(spark, texts, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = rows_of(spark, texts, False).withColumn("learn", F.lit(True))
+    docs = rows_of(spark, texts, False).withColumns(
+        {"learn": F.lit(True), "lang": F.when(F.col("doc_id") % 2 == 0, "xx")})
     columns = ["doc_id", "n_known", "base_score", "score"]
     whole = likelihood.score_texts(docs, path).toPandas()[columns]
     monkeypatch.setattr(likelihood, "FREQUENT_WORDS", 5)
@@ -269,6 +271,17 @@ def test_likelihood_of_rare_words_is_that_of_frequent_ones(spark, texts, monkeyp
                                     for f in (whole, split)))
 
 
+def test_likelihood_beats_word_counts_where_texts_keep_to_a_language(spark, monkeypatch):
+    """Six invented languages without a common word; the last two share their counts."""
+    monkeypatch.setattr(likelihood, "OWN_LANGUAGES", 4)
+    rng = random.Random(5)
+    words = [[f"{a}{b}{k}" for a in "kalo miru teso".split() for b in "dor lin mas".split()] for k in "abcdef"]
+    rows = [(i, " ".join(rng.choices(words[i % 6], k=40)), f"l{i % 6}", i % 5 != 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, learn boolean")
+    got = likelihood.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert not got.where("not learn and score < base_score + 10").count()
+
+
 def test_empty_tables(spark):
     docs = rows_of(spark, [])
     tokens = os.environ["TOKENIZER_DIR"]
@@ -278,5 +291,5 @@ def test_empty_tables(spark):
     assert not simhash.keep_one_per_group(docs).count()
     labels = spark.createDataFrame([], "doc_id long, label double")
     assert not quality.keep_good(docs, labels).count()
-    assert not likelihood.score_texts(docs.withColumn("learn", F.lit(True)),
+    assert not likelihood.score_texts(docs.withColumns({"learn": F.lit(True), "lang": F.lit("xx")}),
                                       f"{tokens}/piece_bpe_32k.model").count()
