@@ -1,10 +1,11 @@
 """Passages that repeat across documents: paragraph MinHash banding, exact check, components.
 
 A paragraph ends at a line feed or at the end of a sentence of some length. That depends on nothing
-but the words just before, so a passage pasted into the middle of a text is cut like its source.
+but the words around it, so a passage pasted into the middle of a text is cut like its source. Long
+paragraphs are also compared in parts, cut after words whose hash is the largest nearby.
 Each paragraph's word shingles give MinHash values, grouped into bands; paragraphs that agree in a
 band are compared by exact Jaccard similarity, and similar ones form components of which the
-paragraph stored first stays.
+paragraph stored first stays. A repeated sentence that stands alone is no passage and is left.
 
 Only paragraphs that meet another one in some band can repeat. A bitmap of fixed size remembers
 them, so a second reading of the texts keeps just those and everything after it is small.
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsync.llm.common import (
@@ -30,12 +31,17 @@ from fleetsync.llm.components import connected_components, local_labels
 SHINGLE, SIMILARITY = 5, 0.8
 # A sentence of so many words ends a paragraph; shorter paragraphs are too common to compare.
 MIN_WORDS = 8
+# Neighbouring repeated paragraphs with fewer words in all are left alone.
+MIN_PASSAGE = 15
+# Paragraphs of more words are compared in parts too, which are longer than the reach.
+LONG, CUT_REACH = 40, 7
 BAND_ROWS, RECALL = 2, 0.995
 BITMAP_BITS = 1 << 26
 BUCKET_ROWS = 500
 TEXT_BLOCK = 200
 
 SENTENCE_END = re.compile(rb"[.!?]+(?=\s)|\n")
+WORD = re.compile(rb"\S+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,8 +50,27 @@ def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL)
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
+def parts(low: bytes, begin: int, end: int, words: list[bytes]
+          ) -> Iterator[tuple[int, int, list[bytes]]]:
+    """A long paragraph cut after words whose hash is the largest nearby; never within a run of one word."""
+    key = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    edge = np.full(CUT_REACH, -1)
+    around = np.lib.stride_tricks.sliding_window_view(np.r_[edge, key, edge], CUT_REACH)
+    before, after = around[:len(key)].max(axis=1), around[CUT_REACH + 1:].max(axis=1)
+    cuts = (np.flatnonzero((key > before) & (key >= after)) + 1).tolist()
+    if cuts:
+        word_ends = [begin + m.end() for m in WORD.finditer(low[begin:end])]
+        places = [begin, *(word_ends[cut - 1] for cut in cuts), end]
+        for i, (first, last) in enumerate(zip([0, *cuts], [*cuts, len(words)])):
+            if last - first >= MIN_WORDS:
+                yield places[i], places[i + 1], words[first:last]
+
+
 def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
-    """``start, end, words`` of each paragraph long enough to compare; places count bytes."""
+    """``start, end, words`` of each paragraph long enough to compare; places count bytes.
+
+    The parts of a long paragraph follow it.
+    """
     low = text.lower()
     begin = at = 0
     words: list[bytes] = []
@@ -57,6 +82,8 @@ def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
         if forced or len(own) >= MIN_WORDS:
             if len(words) >= MIN_WORDS:
                 yield begin, end, words
+            if len(words) > LONG:
+                yield from parts(low, begin, end, words)
             begin, words = end, []
 
 
@@ -159,23 +186,24 @@ def marked_paragraphs(keyed: DataFrame, bitmap: np.ndarray) -> DataFrame:
         for batch in batches:
             rows = []
             for row_key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, end, words in paragraphs(text):
+                for nth, (start, end, words) in enumerate(paragraphs(text)):
                     unit = unit_hash(words)
                     if marked[unit % BITMAP_BITS]:
                         place += 1
                         signed = unit - (1 << 64) if unit >> 63 else unit
                         values = np.unique(shingles([words])[0]).view(np.int64)
-                        rows.append((row_key, doc_id, start, end, place, signed, values))
+                        rows.append((row_key, doc_id, start, end, nth, len(words), place, signed, values))
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in columns[:-1]),
                      pa.array(columns[-1], pa.list_(pa.int64()))],
-                    names=["row_key", "doc_id", "start", "end", "place", "unit", "shingles"])
+                    names=["row_key", "doc_id", "start", "end", "nth", "n_words", "place", "unit",
+                           "shingles"])
 
     return keyed.select("row_key", F.col("doc_id").cast("long"), text_bytes().alias("bytes")
                         ).mapInArrow(run, "row_key long, doc_id long, start long, end long, "
-                                          "place long, unit long, shingles array<long>")
+                                          "nth long, n_words long, place long, unit long, shingles array<long>")
 
 
 def similar(members: DataFrame, similarity: float) -> DataFrame:
@@ -217,11 +245,11 @@ def set_links(sets: pa.ListArray, similarity: float) -> tuple[np.ndarray, np.nda
 
 
 def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Every paragraph that occurs more than once, alike or nearly so.
+    """Every passage that occurs more than once, alike or nearly so, by its paragraphs.
 
     ``keyed`` has ``row_key``, ``doc_id`` and ``text``. Returns ``row_key, doc_id, start, end,
     first_doc_id, n_copies, removed``: places in UTF-8 bytes, the document that keeps the passage,
-    and whether this copy goes. Null and empty texts have no paragraphs.
+    and whether this copy goes. A long paragraph may be listed along with parts of it. Null and empty texts have no paragraphs.
     """
     met = stage(meeting(keyed, band_count(similarity)), "meeting")
     found = stage(marked_paragraphs(keyed, unit_bitmap(met)), "paragraphs")
@@ -233,7 +261,11 @@ def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY) -> Dat
     kept = placed.groupBy("component").agg(
         F.min("place").alias("first"), F.min_by("doc_id", "place").alias("first_doc_id"),
         F.count("*").alias("n_copies")).where("n_copies > 1")
-    return placed.join(kept, "component").select(
+    # Neighbouring paragraphs of a text differ in ``nth`` as they do in their rank.
+    run = F.col("nth") - F.row_number().over(Window.partitionBy("row_key").orderBy("nth"))
+    passage = F.sum("n_words").over(Window.partitionBy("row_key", "run"))
+    return placed.join(kept, "component").withColumn("run", run).withColumn(
+        "passage", passage).where(F.col("passage") >= MIN_PASSAGE).select(
         "row_key", "doc_id", "start", "end", "first_doc_id", "n_copies",
         (F.col("place") != F.col("first")).alias("removed"))
 
@@ -252,8 +284,12 @@ def without_repeats(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     column, follows the text.
     """
     keyed = with_row_key(docs)
+    # Of a removed paragraph, removed parts say nothing new.
+    before = (Window.partitionBy("row_key").orderBy("start", F.desc("end"))
+              .rowsBetween(Window.unboundedPreceding, -1))
     gone = (repeated_paragraphs(keyed.select("row_key", "row.doc_id", "row.text"), similarity)
-            .where("removed").groupBy("row_key")
+            .where("removed").withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+            .where("end > covered").groupBy("row_key")
             .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone")))
     data, spans = F.col("row.text").cast("binary"), F.col("gone")
     # The text between two cuts: from the end of one to the start of the next.

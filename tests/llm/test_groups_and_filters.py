@@ -91,6 +91,20 @@ def test_repeated_passages(spark):
     assert not paragraphs.without_repeats(docs.limit(0)).count()
 
 
+def test_passages_without_sentence_ends_and_lone_sentences(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
+    passage, lone = text(70), text(10) + "."
+    rows = [(i, f"{text(50)} {passage} {text(60)}") for i in range(4)]
+    rows += [(10 + i, f"{text(30)}. {lone} {text(30)}.") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = {r["doc_id"]: r["text"] for r in paragraphs.without_repeats(docs).collect()}
+    assert all(left[d] == t for d, t in rows if d == 0 or d >= 10)
+    for d, t in rows[1:4]:
+        assert len(passage) / 3 < len(t) - len(left[d]) <= len(passage) + 1
+        assert left[d].startswith(t[:300]) and left[d].endswith(t[-300:])
+
+
 def test_bands_reach_the_recall():
     n = paragraphs.band_count(0.8)
     assert 1 - (1 - 0.8 ** paragraphs.BAND_ROWS) ** n >= paragraphs.RECALL
