@@ -53,10 +53,15 @@ def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL)
 def parts(low: bytes, begin: int, end: int, words: list[bytes]
           ) -> Iterator[tuple[int, int, list[bytes]]]:
     """A long paragraph cut after words whose hash is the largest nearby; never within a run of one word."""
-    key = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    edge = np.full(CUT_REACH, -1)
-    around = np.lib.stride_tricks.sliding_window_view(np.r_[edge, key, edge], CUT_REACH)
-    before, after = around[:len(key)].max(axis=1), around[CUT_REACH + 1:].max(axis=1)
+    around = np.full(len(words) + 2 * CUT_REACH, -1)
+    key = around[CUT_REACH:-CUT_REACH]
+    key[:] = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    width = 1
+    while width < CUT_REACH:  # the largest of ever more neighbours
+        step = min(width, CUT_REACH - width)
+        around = np.maximum(around[:-step], around[step:])
+        width += step
+    before, after = around[:len(key)], around[CUT_REACH + 1:]
     cuts = (np.flatnonzero((key > before) & (key >= after)) + 1).tolist()
     if cuts:
         word_ends = [begin + m.end() for m in WORD.finditer(low[begin:end])]
