@@ -170,30 +170,34 @@ def meeting(docs: DataFrame, n_bands: int) -> DataFrame:
             .mapInArrow(collide, "bucket long, unit long, near boolean"))
 
 
-def unit_bitmap(units: DataFrame) -> np.ndarray:
-    """Bits set for the hashes in ``units``: at most BITMAP_BITS / 64 rows reach the driver."""
+def unit_bitmap(units: DataFrame) -> bytes:
+    """Bits set for the hashes in ``units``: at most BITMAP_BITS / 64 rows reach the driver.
+
+    They arrive as Arrow columns, 16 bytes a row.
+    """
     bit = F.pmod("unit", F.lit(BITMAP_BITS))
     rows = units.groupBy(F.shiftright(bit, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(unit, {BITMAP_BITS}) % 64 as int))")).alias("bits")
-    ).toPandas()
-    bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
-    bitmap[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+    ).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, dtype="<i8")
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return bitmap.tobytes()
 
 
-def marked_paragraphs(keyed: DataFrame, bitmap: np.ndarray) -> DataFrame:
+def marked_paragraphs(keyed: DataFrame, bitmap: bytes) -> DataFrame:
     """Paragraphs whose hash is in the bitmap, with their place, stored order and shingles."""
-    shared = keyed.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+    shared = keyed.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(shared.value).astype(bool)
+        marked = shared.value
         place = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for row_key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for nth, (start, end, words) in enumerate(paragraphs(text)):
                     unit = unit_hash(words)
-                    if marked[unit % BITMAP_BITS]:
+                    bit = unit % BITMAP_BITS
+                    if marked[bit >> 3] >> (bit & 7) & 1:
                         place += 1
                         signed = unit - (1 << 64) if unit >> 63 else unit
                         values = np.unique(shingles([words])[0]).view(np.int64)
