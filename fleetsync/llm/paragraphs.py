@@ -112,6 +112,21 @@ def shingles(units: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return total[inside], np.r_[0, np.cumsum(sizes - SHINGLE + 1)[:-1]]
 
 
+def shingle_sets(units: list[list[bytes]], rows: list[int], n_rows: int) -> pa.ListArray:
+    """``n_rows`` lists: the distinct shingles of each unit at its row, the others empty."""
+    sizes = np.zeros(n_rows, dtype=np.int64)
+    values = np.empty(0, dtype=np.uint64)
+    if units:
+        values, starts = shingles(units)
+        owner = np.repeat(rows, np.diff(np.r_[starts, len(values)]))
+        order = np.lexsort((values, owner))
+        values, owner = values[order], owner[order]
+        first = np.r_[True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])]
+        values, sizes = values[first], np.bincount(owner[first], minlength=n_rows)
+    return pa.ListArray.from_arrays(
+        pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values.view(np.int64)))
+
+
 def bands(values: np.ndarray, starts: np.ndarray, n_bands: int) -> np.ndarray:
     """The bucket of every unit in each band."""
     out = np.empty((n_bands, len(starts)), dtype=np.uint64)
@@ -185,30 +200,38 @@ def unit_bitmap(units: DataFrame) -> bytes:
 
 
 def marked_paragraphs(keyed: DataFrame, bitmap: bytes) -> DataFrame:
-    """Paragraphs whose hash is in the bitmap, with their place, stored order and shingles."""
+    """Paragraphs whose hash is in the bitmap, with their place, stored order and shingles.
+
+    A paragraph seen before in the same batch of texts has no shingles: its first copy has them.
+    """
     shared = keyed.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = shared.value
         place = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for row_key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for nth, (start, end, words) in enumerate(paragraphs(text)):
-                    unit = unit_hash(words)
-                    bit = unit % BITMAP_BITS
-                    if marked[bit >> 3] >> (bit & 7) & 1:
-                        place += 1
-                        signed = unit - (1 << 64) if unit >> 63 else unit
-                        values = np.unique(shingles([words])[0]).view(np.int64)
-                        rows.append((row_key, doc_id, start, end, nth, len(words), place, signed, values))
-            if rows:
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns[:-1]),
-                     pa.array(columns[-1], pa.list_(pa.int64()))],
-                    names=["row_key", "doc_id", "start", "end", "nth", "n_words", "place", "unit",
-                           "shingles"])
+            seen = set()
+            for start in range(0, batch.num_rows, TEXT_BLOCK):
+                rows, new, new_words = [], [], []
+                block = batch.slice(start, TEXT_BLOCK)
+                for row_key, doc_id, text in zip(*(c.to_pylist() for c in block.columns)):
+                    for nth, (begin, end, words) in enumerate(paragraphs(text)):
+                        unit = unit_hash(words)
+                        bit = unit % BITMAP_BITS
+                        if marked[bit >> 3] >> (bit & 7) & 1:
+                            if unit not in seen:
+                                seen.add(unit)
+                                new.append(len(rows))
+                                new_words.append(words)
+                            place += 1
+                            signed = unit - (1 << 64) if unit >> 63 else unit
+                            rows.append((row_key, doc_id, begin, end, nth, len(words), place, signed))
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(c, pa.int64()) for c in zip(*rows)),
+                         shingle_sets(new_words, new, len(rows))],
+                        names=["row_key", "doc_id", "start", "end", "nth", "n_words", "place",
+                               "unit", "shingles"])
 
     return keyed.select("row_key", F.col("doc_id").cast("long"), text_bytes().alias("bytes")
                         ).mapInArrow(run, "row_key long, doc_id long, start long, end long, "
@@ -262,7 +285,8 @@ def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY) -> Dat
     """
     met = stage(meeting(keyed, band_count(similarity)), "meeting")
     found = stage(marked_paragraphs(keyed, unit_bitmap(met)), "paragraphs")
-    sets = found.select("unit", "shingles").dropDuplicates(["unit"])
+    sets = (found.where(F.size("shingles") > 0).select("unit", "shingles")
+            .dropDuplicates(["unit"]))
     members = met.where("near").select("bucket", "unit").join(sets, "unit")
     groups = connected_components(similar(members, similarity)).withColumnRenamed("node", "unit")
     placed = stage(found.drop("shingles").join(groups, "unit", "left").withColumn(
