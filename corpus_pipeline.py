@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: filter, remove copies, redact, pack.
 
 Each stage takes the session, the documents its predecessor kept and the folder of the stored
-tables. All but the last return the columns of the documents; the last returns packed pieces.
+tables. All but the last return the columns of the documents; the last returns packed pieces
+with their token ids.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 2,048 tokens."""
+    """Training sequences of 2,048 tokens, as pieces of documents with their token ids."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.llm.common import kept_by_worker, ship, table
@@ -32,8 +32,8 @@ LONG_SENTENCE = 64
 PLAN_TOKENS = 1 << 20
 KNOWN_PIECES = 800_000
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long")
+PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
+          "ids array<int>")
 
 
 class Encoder:
@@ -152,9 +152,8 @@ def pack_stream(batches: Iterator[tuple[list, list[np.ndarray]]], ends_sentence:
             while offset < size:
                 doc_id, ids, start, total = docs[at]
                 take = min(size - offset, len(ids) - used)
-                piece = ids[used:used + take]
-                rows.append((doc_id, start + used, take, zlib.crc32(piece.tobytes()), total,
-                             sequence, offset))
+                rows.append((doc_id, start + used, take, total, sequence, offset,
+                             ids[used:used + take]))
                 offset += take
                 used += take
                 if used == len(ids):
@@ -187,6 +186,7 @@ def pack_stream(batches: Iterator[tuple[list, list[np.ndarray]]], ends_sentence:
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
     """One row per piece of a document in a sequence; see ``PIECES`` for the columns.
 
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``.
     ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is the file of a byte-level BPE tokenizer,
     on a path that every executor has. Each document is its token ids and the end id; a null or
     empty text is the end id alone. Each stored partition is packed by itself, so nothing is
@@ -206,18 +206,35 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> D
         first = TaskContext.get().partitionId() << 40
         for rows in pack_stream(encoded(), encode.ends_sentence, first, length):
             if rows:
+                *columns, ids = zip(*rows)
+                ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64()) for column in zip(*rows)],
+                    [*(pa.array(column, pa.int64()) for column in columns),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              pa.array(np.concatenate(ids).view("<i4")))],
                     names=[c.split()[0] for c in PIECES.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PIECES)
 
 
+def ids_crc32(ids: str) -> Column:
+    """CRC32 of the token ids in a column, as little-endian numbers of four bytes."""
+    @F.arrow_udf("long")
+    def digest(pieces: pa.Array) -> pa.Array:
+        values = pieces.flatten().to_numpy()
+        ends = np.cumsum(pieces.value_lengths().to_numpy()).tolist()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())
+
+    return digest(ids)
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(table(spark, root, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """All documents packed into sequences of 2,048 tokens, with a digest of each piece's ids."""
+    found = pack_documents(table(spark, root, "documents"),
+                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return found.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"),
+                        "doc_tokens", "sequence_id", "offset")
 
 
 ship(__name__)

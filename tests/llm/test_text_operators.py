@@ -57,13 +57,15 @@ def test_bpe_equals_the_tokenizers_library(spark, texts):
 def test_packing_is_gapless_and_holds_every_token_once(spark, texts):
     file = tokenizer("byte_bpe_50k.json")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = packing.pack_documents(rows_of(spark, texts, False).coalesce(1), path, 256).drop("doc_id").toPandas()
+    found = packing.pack_documents(rows_of(spark, texts, False).coalesce(1), path, 256).withColumn(
+        "ids_crc32", packing.ids_crc32("ids")).drop("doc_id").toPandas()
     docs = iter([file.encode(t or "", add_special_tokens=False).ids + [1] for _, t in texts])
     for _, piece in found.iterrows():  # pieces come in stored order
         if piece["start"] == 0:
             ids = next(docs)
         own = ids[piece["start"]:piece["start"] + piece["length"]]
         assert len(own) == piece["length"] > 0 and piece["doc_tokens"] == len(ids)
+        assert piece["ids"].tolist() == own
         assert piece["ids_crc32"] == zlib.crc32(np.array(own, "<u4").tobytes())
     assert next(docs, None) is None
     ends = found["offset"] + found["length"]
