@@ -1,8 +1,9 @@
 """Passages that repeat across documents: paragraph MinHash banding, exact check, components.
 
 A paragraph ends at a line feed or at the end of a sentence of some length. That depends on nothing
-but the words around it, so a passage pasted into the middle of a text is cut like its source. Long
-paragraphs are also compared in parts, cut after words whose hash is the largest nearby.
+but the words around it, so a passage pasted into the middle of a text is cut like its source.
+Neighbouring lines too short for that, as in verse and lists, form one paragraph. Long paragraphs
+are also compared in parts, cut after words whose hash is the largest nearby.
 Each paragraph's word shingles give MinHash values, grouped into bands; paragraphs that agree in a
 band are compared by exact Jaccard similarity, and similar ones form components of which the
 paragraph stored first stays. A repeated sentence that stands alone is no passage and is left.
@@ -71,25 +72,39 @@ def parts(low: bytes, begin: int, end: int, words: list[bytes]
                 yield places[i], places[i + 1], words[first:last]
 
 
+def whole_and_parts(low: bytes, begin: int, end: int, words: list[bytes]
+                    ) -> Iterator[tuple[int, int, list[bytes]]]:
+    """A paragraph, unless it is too short to compare, and the parts of a long one."""
+    if len(words) >= MIN_WORDS:
+        yield begin, end, words
+        if len(words) > LONG:
+            yield from parts(low, begin, end, words)
+
+
 def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
     """``start, end, words`` of each paragraph long enough to compare; places count bytes.
 
-    The parts of a long paragraph follow it.
+    The parts of a long paragraph follow it. Short lines are joined with each other only: a heading
+    must not tell apart the same paragraph below it.
     """
     low = text.lower()
-    begin = at = 0
+    begin = at = lines_begin = 0
     words: list[bytes] = []
+    lines: list[bytes] = []  # words of the short lines from ``lines_begin`` to ``begin``
     for end, forced in [*((m.end(), m[0] == b"\n") for m in SENTENCE_END.finditer(low)),
                         (len(low), True)]:
         own = low[at:end].split()
         words += own
         at = end
         if forced or len(own) >= MIN_WORDS:
-            if len(words) >= MIN_WORDS:
-                yield begin, end, words
-            if len(words) > LONG:
-                yield from parts(low, begin, end, words)
+            if len(words) < MIN_WORDS:
+                lines += words
+            else:
+                yield from whole_and_parts(low, lines_begin, begin, lines)
+                yield from whole_and_parts(low, begin, end, words)
+                lines_begin, lines = end, []
             begin, words = end, []
+    yield from whole_and_parts(low, lines_begin, len(low), lines)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

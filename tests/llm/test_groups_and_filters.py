@@ -105,6 +105,22 @@ def test_passages_without_sentence_ends_and_lone_sentences(spark):
         assert left[d].startswith(t[:300]) and left[d].endswith(t[-300:])
 
 
+def test_passages_in_short_lines(spark):
+    rng = random.Random(9)
+    word = lambda: rng.choice(WORDS) + rng.choice(WORDS)
+    lines = lambda n: "".join(" ".join(word() for _ in range(5)) + "\n" for _ in range(n))
+    passage, below = lines(12), " ".join(word() for _ in range(16)) + ".\n"
+    rows = [(i, f"{lines(4 * (i % 2))}{' '.join(word() for _ in range(30))}.\n{lines(3 * (i // 2))}"
+                f"{passage}{lines(5 * (i % 2))}") for i in range(4)]
+    rows += [(10 + i, lines(1) + below) for i in range(3)]  # one paragraph below unlike headings
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = {r["doc_id"]: r["text"] for r in paragraphs.without_repeats(docs).collect()}
+    assert left[0] == rows[0][1] and left[10] == rows[4][1]
+    for d, t in rows[1:4]:
+        assert len(passage) / 2 < len(t) - len(left[d]) <= len(passage)
+    assert all(left[d] == t.replace(below[:-1], "") for d, t in rows[5:])
+
+
 def test_bands_reach_the_recall():
     n = paragraphs.band_count(0.8)
     assert 1 - (1 - 0.8 ** paragraphs.BAND_ROWS) ** n >= paragraphs.RECALL
