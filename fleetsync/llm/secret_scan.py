@@ -2,8 +2,8 @@
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal strings. Their values
 are labelled samples of random strings, and all other text of ordinary ones. From both, character
-pair counts give two Markov models; a string of letters and digits that the random model explains
-far better is a secret too, whatever stands around it.
+pair counts give two Markov models; a string of letters, or letters and digits, that the random
+model explains far better is a secret too, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -55,15 +55,27 @@ def base_spans(text: str, data: np.ndarray) -> tuple[list[Span], list[str]]:
     return [span for span, _ in found], [value for _, value in found]
 
 
-def candidates(text: str, spans: list[Span], data: np.ndarray) -> list[tuple[int, int]]:
-    """Strings of letters and digits outside ``spans`` that may be random."""
-    if not ((data >= 48) & (data < 58)).any():
-        return []
+def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Strings with letters outside ``spans`` that may be random."""
     return [(m.start(), m.end()) for m in CANDIDATE.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+            if re.search("[A-Za-z]", m[0])
             and not any(s < m.end() and m.start() < e for s, _, e in spans)]
 
 
+def is_random(value: str, ratio: np.ndarray) -> bool:
+    """Whether the random model explains a candidate far better.
+
+    Without digits, only neighbouring letters count, whatever their case: else capitals and signs
+    would make names and paths of ordinary words look random.
+    """
+    plain = not re.search("[0-9]", value)
+    codes = CODE[np.frombuffer((value.lower() if plain else value).encode(), np.uint8)] - 1
+    scores = ratio[codes[:-1], codes[1:]]
+    if plain:
+        scores = scores[(codes[:-1] < 26) & (codes[1:] < 26)]
+    return scores.sum() + np.log(ODDS) > 0
+
+
 def pair_counts(data: np.ndarray) -> np.ndarray:
     codes = CODE[data]
     return np.bincount(codes[:-1] * SIZE + codes[1:], minlength=SIZE * SIZE)
@@ -107,11 +119,8 @@ def find_spans(text: str, ratio: np.ndarray) -> list[Span]:
     """All spans of a text, by start and kind; random strings never overlap base spans."""
     data = np.frombuffer(text.encode(), np.uint8)
     spans = base_spans(text, data)[0] if text else []
-    extra = []
-    for start, end in candidates(text, spans, data):
-        codes = CODE[np.frombuffer(text[start:end].encode(), np.uint8)] - 1
-        if ratio[codes[:-1], codes[1:]].sum() + np.log(ODDS) > 0:
-            extra.append((start, KINDS.index("random"), end))
+    extra = [(start, KINDS.index("random"), end) for start, end in candidates(text, spans)
+             if is_random(text[start:end], ratio)]
     return sorted(spans + extra)
 
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from itertools import product
 from math import log10
+from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
@@ -177,6 +178,18 @@ def test_secrets(spark):
     assert not any(plain_spans(t or "") for t in clean.values())
 
 
+def test_random_strings_of_letters_alone(spark):
+    rng = random.Random(7)
+    key = lambda n, of=ascii_letters: "".join(rng.choices(of, k=n))
+    # All credentials here are made up for the test.
+    rows = [(i, f"{prose(rng, 60)} password={key(24, ascii_letters + digits)}") for i in range(200)]
+    keys = [key(n) for n in (20, 24, 32, 40)]
+    names = ["StoneRiverCloudMaple", "/winter/harbor/lantern/copper", "MEADOW_SIGNAL_GARDEN", "-" * 30 + "x"]
+    rows += [(300 + i, f"see {text} here") for i, text in enumerate(keys + names)]
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(rows_of(spark, rows)).collect()}
+    assert [clean[300 + i] for i in range(8)] == ["see [secret] here"] * 4 + [f"see {n} here" for n in names]
+
+
 def labelled(spark, n=600):
     rng = random.Random(6)
     good = [(i, prose(rng, rng.randint(60, 200))) for i in range(n)]
