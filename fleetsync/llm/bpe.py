@@ -102,7 +102,7 @@ class TrieEncoder:
 
 
 class TextEncoder:
-    """Ids and tokens of whole texts, as space-joined strings, for a tokenizer file.
+    """Ids of whole texts, as space-joined strings, for a tokenizer file.
 
     White space separates words in these files and is dropped, so every distinct piece between
     spaces is encoded once.
@@ -125,10 +125,9 @@ class TextEncoder:
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.trie = TrieEncoder([tuple(m) for m in model["merges"]], self.ids,
                                 model["end_of_word_suffix"])
-        # Ids and tokens, each after a space, so that joined strings need no separator.
-        self.known_words: dict[str, tuple[str, str]] = {}
+        # Ids of words and of pieces, each after a space, so that joined strings need no separator.
+        self.known_words: dict[str, str] = {}
         self.known_ids: dict[str, str] = {}
-        self.known_tokens: dict[str, str] = {}
 
     def as_letters(self, word: str) -> str:
         if word.isascii() and word.isprintable():
@@ -152,59 +151,76 @@ class TextEncoder:
                   if w not in self.known_words}
         encoded = self.trie.encode(unseen.values())
         for word, letters in unseen.items():
-            tokens = encoded[letters]
-            self.known_words[word] = ("".join([f" {self.ids[t]}" for t in tokens]),
-                                      "".join([f" {t}" for t in tokens]))
+            self.known_words[word] = "".join([f" {self.ids[t]}" for t in encoded[letters]])
         for piece, words in zip(new, split):
-            if len(words) == 1:
-                ids, tokens = self.known_words[words[0]]
-            else:
-                found = [self.known_words[w] for w in words]
-                ids, tokens = "".join([i for i, _ in found]), "".join([t for _, t in found])
-            self.known_ids[piece] = ids
-            self.known_tokens[piece] = tokens
-
-    def __call__(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+            self.known_ids[piece] = "".join([self.known_words[w] for w in words])
+
+    def __call__(self, texts: list[str]) -> Iterator[str]:
         if len(self.known_ids) > KNOWN_PIECES:
             self.known_ids.clear()
-            self.known_tokens.clear()
         if len(self.known_words) > KNOWN_PIECES:
             self.known_words.clear()
         for token, i in self.special.items():
-            self.known_words[token] = (f" {i}", f" {token}")
+            self.known_words[token] = f" {i}"
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = {p for pieces in split for p in pieces if p not in self.known_ids}
         self.learn(list(new))
         for pieces in split:
-            yield ("".join(map(self.known_ids.__getitem__, pieces))[1:],
-                   "".join(map(self.known_tokens.__getitem__, pieces))[1:])
+            yield "".join(map(self.known_ids.__getitem__, pieces))[1:]
+
+
+def token_names(path: str) -> dict[str, str]:
+    """The token of each id, written as text, in a tokenizer file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return {str(i): token for token, i in spec["model"]["vocab"].items()} | {
+        str(t["id"]): t["content"] for t in spec["added_tokens"]}
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, ids, decoded``: token ids joined by a space, and the text decoded from them.
+    """``doc_id, ids``: token ids joined by a space.
 
-    ``tokenizer`` is a file on a path that every executor has. Null and empty texts give two empty
-    strings. Rows stay as they are, repeated or not; nothing is shuffled.
+    ``tokenizer`` is a file on a path that every executor has. Null and empty texts give an empty
+    string. Rows stay as they are, repeated or not; nothing is shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept_by_worker(("TextEncoder", tokenizer), lambda: TextEncoder(tokenizer))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids, decoded = zip(*encode(part.column("text").to_pylist()))
+                ids = list(encode(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids), pa.array(decoded)],
-                    names=["doc_id", "ids", "decoded"])
+                    [part.column("doc_id"), pa.array(ids, pa.string())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text")
-                       ).mapInArrow(run, "doc_id long, ids string, decoded string")
+                       ).mapInArrow(run, "doc_id long, ids string")
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id, ids, decoded``: the text of token ids, which are joined by a space.
+
+    ``tokenizer`` is the file that the ids come from. Tokens are joined by a space, as these files
+    have no decoder of their own. Null and empty ids give an empty text; an unknown id is an error.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = kept_by_worker(("token_names", tokenizer), lambda: token_names(tokenizer))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                decoded = [" ".join(map(names.__getitem__, ids.split(" "))) if ids else ""
+                           for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
+
+    return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(
+        run, "doc_id long, ids string, decoded string")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    found = encode_documents(table(spark, root, "documents"), path)
+    found = decode_documents(encode_documents(table(spark, root, "documents"), path), path)
     return found.select(
         "doc_id", F.when(F.col("ids") == "", F.lit(0)).otherwise(F.size(F.split("ids", " ")))
         .cast("long").alias("n_tokens"),

@@ -48,11 +48,15 @@ def texts():
 def test_bpe_equals_the_tokenizers_library(spark, texts):
     file = tokenizer("word_bpe_49k.json")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    got = Counter(map(tuple, bpe.encode_documents(rows_of(spark, texts), path).collect()))
+    encoded = bpe.encode_documents(rows_of(spark, texts), path)
+    got = Counter(map(tuple, bpe.decode_documents(encoded, path).collect()))
     ids = [file.encode(t or "", add_special_tokens=False).ids for _, t in texts]
     assert got == Counter(
         (d, " ".join(map(str, i)), file.decode(i, skip_special_tokens=False))
         for (d, _), i in zip(texts, ids))
+    stored = spark.createDataFrame([(1, "0 700 41"), (2, ""), (3, None)], "doc_id long, ids string")
+    assert [r["decoded"] for r in bpe.decode_documents(stored, path).orderBy("doc_id").collect()] == [
+        file.decode([0, 700, 41], skip_special_tokens=False), "", ""]
 
 
 def test_packing_is_gapless_and_holds_every_token_once(spark, texts):
@@ -82,7 +86,7 @@ def test_full_tables_of_known_pieces_start_anew(texts, monkeypatch):
     pack, encode = packing.Encoder(f"{folder}/byte_bpe_50k.json"), bpe.TextEncoder(f"{folder}/word_bpe_49k.json")
     for start in [*range(0, len(whole), 7), *range(0, len(whole), 5)]:
         part = whole[start:start + 10]
-        for text, ids, (words, _) in zip(part, pack(part), encode(part)):
+        for text, ids, words in zip(part, pack(part), encode(part)):
             assert ids.tolist() == pack.tokenizer.encode(text, add_special_tokens=False).ids
             assert words == " ".join(map(str, file.encode(
                 text, add_special_tokens=False).ids))
