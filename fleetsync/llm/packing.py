@@ -8,16 +8,17 @@ one, go into windows whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
-from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsync.llm.common import kept_by_worker, ship, table
@@ -28,64 +29,52 @@ END_ID = 1
 CUT_DOCUMENT, CUT_SENTENCE = 8, 32
 # Sentences of more tokens than this may also be cut after every so many.
 LONG_SENTENCE = 64
-# Tokens planned at once, and distinct text pieces kept encoded per worker: memory bounds.
+# Tokens planned at once: bounds a worker's memory.
 PLAN_TOKENS = 1 << 20
-KNOWN_PIECES = 800_000
+
+# How byte-level BPE of this vocabulary splits a text before it merges bytes.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+END_OF_TEXT = "<|endoftext|>"
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
 
 
 class Encoder:
-    """Token ids of whole texts, encoding each distinct piece between single spaces once.
+    """Token ids of whole texts under a byte-level BPE vocabulary; equal to those of ``tokenizers``.
 
-    The byte-level split pattern never joins characters across a space or line feed that stands
-    between two other characters: a space begins the next token, a line feed is one by itself. Texts
-    with more white space in one place are encoded in one go.
+    ``tiktoken`` needs less than half the time and keeps nothing between texts. It gives up on a
+    million white-space characters in a row; such a text goes to ``tokenizers``.
     """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, vocabulary: str):
+        import tiktoken
+
+        self.vocabulary = vocabulary
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.specials = {END_OF_TEXT: len(ranks)}
+        self.bpe = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks,
+                                     special_tokens=self.specials)
+        self.ends_sentence = np.zeros(len(ranks) + 1, dtype=bool)
+        self.ends_sentence[[rank for token, rank in ranks.items()
+                            if token.endswith((b".", b"!", b"?", b"\n"))]] = True
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.bpe.encode_to_numpy(text, allowed_special=set(self.specials))
+        except ValueError:
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    @cached_property
+    def patient(self):
+        """The tokenizer that takes any text."""
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes | None] = {}  # None: only a whole text can be encoded
-        ends = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            ends[i] = token.endswith((".", "!", "?", "Ċ"))  # the last stands for a line feed
-        self.ends_sentence = ends
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        alone = [p for p in pieces if p and not p[-1].isspace()
-                 and not p[p[0] == "\n"].isspace()]
-        self.known.update(dict.fromkeys(pieces))
-        self.known.update(zip(alone, self._encode([p if p[0] == "\n" else " " + p for p in alone])))
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        split = [text.replace("\n", " \n").split(" ") for text in texts]
-        heads = self._encode([pieces[0] for pieces in split])
-        out: list[bytes | None] = [None] * len(texts)
-        for last_try in (False, True):
-            left = set()
-            for i, pieces in enumerate(split):
-                if out[i] is None:
-                    try:
-                        out[i] = heads[i] + b"".join(map(self.known.__getitem__, pieces[1:]))
-                    except KeyError:
-                        left.update(pieces[1:])
-                    except TypeError:
-                        out[i] = self._encode([texts[i]])[0]
-            if left and not last_try:
-                self._learn(left.difference(self.known))
-        return [np.frombuffer(ids, dtype="<u4") for ids in out]
+        tokenizer = Tokenizer.from_file(f"{self.vocabulary}.json")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def plan_windows(ends: np.ndarray, cost: np.ndarray, length: int) -> list[int]:
@@ -183,25 +172,18 @@ def pack_stream(batches: Iterator[tuple[list, list[np.ndarray]]], ends_sentence:
         yield emit(sizes[:-1] + powers_of_two(sizes[-1]))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
-    """One row per piece of a document in a sequence; see ``PIECES`` for the columns.
-
-    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``.
-    ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is the file of a byte-level BPE tokenizer,
-    on a path that every executor has. Each document is its token ids and the end id; a null or
-    empty text is the end id alone. Each stored partition is packed by itself, so nothing is
-    shuffled; repeated rows are packed as often as they occur.
-    """
+def packer(vocabulary: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that turns a partition's (doc_id, text) into batches of ``PIECES``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_by_worker(("Encoder", tokenizer), lambda: Encoder(tokenizer))
+        encode = kept_by_worker(("Encoder", vocabulary), lambda: Encoder(vocabulary))
         end = np.array([END_ID], dtype="<u4")
 
         def encoded():
             for batch in batches:
                 for start in range(0, batch.num_rows, 500):
                     part = batch.slice(start, 500)
-                    ids = encode(part.column("text").to_pylist())
-                    yield part.column("doc_id").to_pylist(), [np.concatenate([x, end]) for x in ids]
+                    yield (part.column("doc_id").to_pylist(),
+                           [np.concatenate([encode(text.as_py()), end]) for text in part.column("text")])
 
         first = TaskContext.get().partitionId() << 40
         for rows in pack_stream(encoded(), encode.ends_sentence, first, length):
@@ -214,27 +196,42 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> D
                                               pa.array(np.concatenate(ids).view("<i4")))],
                     names=[c.split()[0] for c in PIECES.split(", ")])
 
+    return run
+
+
+def whole_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PIECES)
+                       F.coalesce("text", F.lit("")).alias("text"))
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataFrame:
+    """One row per piece of a document in a sequence; see ``PIECES`` for the columns.
 
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``.
+    ``docs`` has ``doc_id`` and ``text``. ``vocabulary`` is the path of a byte-level BPE vocabulary
+    without its ending, on every executor: ``.tiktoken`` holds its ranks, ``.json`` the tokenizer.
+    Each document is its token ids and the end id; a null or empty text is the end id alone. Each
+    stored partition is packed by itself, so nothing is shuffled; repeated rows are packed as often
+    as they occur.
+    """
+    return whole_texts(docs).mapInArrow(packer(vocabulary, length), PIECES)
 
-def ids_crc32(ids: str) -> Column:
-    """CRC32 of the token ids in a column, as little-endian numbers of four bytes."""
-    @F.arrow_udf("long")
-    def digest(pieces: pa.Array) -> pa.Array:
-        values = pieces.flatten().to_numpy()
-        ends = np.cumsum(pieces.value_lengths().to_numpy()).tolist()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())
 
-    return digest(ids)
+def checksums(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``PIECES`` with the CRC32 of the ids, as numbers of four bytes, in their place."""
+    for batch in pieces:
+        ids = batch.column("ids")
+        values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+        crc = pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", crc)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, with a digest of each piece's ids."""
-    found = pack_documents(table(spark, root, "documents"),
-                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return found.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"),
-                        "doc_tokens", "sequence_id", "offset")
+    """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    pack = packer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"), SEQUENCE)
+    found = whole_texts(table(spark, root, "documents")).mapInArrow(
+        lambda batches: checksums(pack(batches)), PIECES.replace("ids array<int>", "ids_crc32 long"))
+    return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 ship(__name__)

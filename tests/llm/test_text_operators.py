@@ -61,9 +61,11 @@ def test_bpe_equals_the_tokenizers_library(spark, texts):
 
 def test_packing_is_gapless_and_holds_every_token_once(spark, texts):
     file = tokenizer("byte_bpe_50k.json")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = packing.pack_documents(rows_of(spark, texts, False).coalesce(1), path, 256).withColumn(
-        "ids_crc32", packing.ids_crc32("ids")).drop("doc_id").toPandas()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.pack_documents(rows_of(spark, texts, False).coalesce(1), path, 256)
+    sums = pieces.mapInArrow(packing.checksums, packing.PIECES.replace("ids array<int>", "ids_crc32 long"))
+    found = pieces.toPandas()
+    found["ids_crc32"] = sums.toPandas()["ids_crc32"]
     docs = iter([file.encode(t or "", add_special_tokens=False).ids + [1] for _, t in texts])
     for _, piece in found.iterrows():  # pieces come in stored order
         if piece["start"] == 0:
@@ -79,17 +81,22 @@ def test_packing_is_gapless_and_holds_every_token_once(spark, texts):
 
 
 def test_full_tables_of_known_pieces_start_anew(texts, monkeypatch):
-    folder = os.environ["TOKENIZER_DIR"]
-    for module in (packing, bpe):
-        monkeypatch.setattr(module, "KNOWN_PIECES", 20)
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 20)
     whole, file = [t or "" for _, t in texts], tokenizer("word_bpe_49k.json")
-    pack, encode = packing.Encoder(f"{folder}/byte_bpe_50k.json"), bpe.TextEncoder(f"{folder}/word_bpe_49k.json")
+    encode = bpe.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for start in [*range(0, len(whole), 7), *range(0, len(whole), 5)]:
         part = whole[start:start + 10]
-        for text, ids, words in zip(part, pack(part), encode(part)):
-            assert ids.tolist() == pack.tokenizer.encode(text, add_special_tokens=False).ids
-            assert words == " ".join(map(str, file.encode(
-                text, add_special_tokens=False).ids))
+        for text, words in zip(part, encode(part)):
+            assert words == " ".join(map(str, file.encode(text, add_special_tokens=False).ids))
+
+
+def test_packed_ids_equal_the_tokenizers_library(texts):
+    file = tokenizer("byte_bpe_50k.json")
+    encode = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
+    rng = random.Random(8)
+    odd = ["".join(rng.choice(" \n\t\r\u00a0\u2003'sdt.<|>aé9日\u0301\u200d😀") for _ in range(60)) for _ in range(300)]
+    for text in [t or "" for _, t in texts] + odd + ["x" + " " * 1_200_000 + "y", " <|endoftext|> \n"]:
+        assert encode(text).tolist() == file.encode(text, add_special_tokens=False).ids
 
 
 def test_window_plan_is_optimal():
@@ -304,7 +311,7 @@ def test_likelihood_beats_word_counts_where_texts_keep_to_a_language(spark, monk
 def test_empty_tables(spark):
     docs = rows_of(spark, [])
     tokens = os.environ["TOKENIZER_DIR"]
-    assert not packing.pack_documents(docs, f"{tokens}/byte_bpe_50k.json").count()
+    assert not packing.pack_documents(docs, f"{tokens}/byte_bpe_50k").count()
     assert not bpe.encode_documents(docs, f"{tokens}/word_bpe_49k.json").count()
     assert not secret_scan.redact(docs).count()
     assert not simhash.keep_one_per_group(docs).count()
