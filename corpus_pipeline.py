@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetsync.llm.common import stage, table
 from fleetsync.llm.packing import pack_documents
@@ -41,7 +42,8 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens, as pieces of documents with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    kept = docs.where(F.length("text") > 0)  # earlier stages may have cut a whole text away
+    return pack_documents(kept, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
 
 
 STAGES = [("quality", quality), ("near_duplicates", near_duplicates),
