@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from fleetsync.session import fresh_dir
 
 
+# Groups that may be broadcast because each holds more than this share of all rows.
+LARGE_GROUPS = 10_000
+# Largest bitmap that every task gets: 128 MB.
+MOST_BITS = 1 << 30
+
+
 def ship(module_name: str) -> None:
     """Send a module's functions to Python workers by value, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
@@ -90,6 +96,43 @@ def run_bounds(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str = "group_size") -> DataFrame:
+    """``rows`` with the columns of their group, though one group may hold much of the table.
+
+    ``groups`` has one row per ``key`` and the number of its rows as ``size``. Fewer than
+    ``LARGE_GROUPS`` groups can hold more than that share of all rows; these are broadcast, so that
+    their rows stay where they are. Both tables are read more than once and should be stored.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > total // LARGE_GROUPS
+    few = groups.where(large)
+    rest = rows.join(F.broadcast(few.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(few), key).unionByName(rest.join(groups.where(~large), key))
+
+
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """Bits set for the values of ``hashes``, a table of one column of 64-bit hashes.
+
+    There are 64 bits or more for each value, up to MOST_BITS in all: beyond that a bit says less, but
+    none is missing. At most one row per 64 bits reaches the driver. Ask it with ``in_bitmap``.
+    """
+    column = hashes.columns[0]
+    size = 1 << min(max(hashes.count() * 64, 1 << 16).bit_length(), MOST_BITS.bit_length() - 1)
+    bit = F.col(column).bitwiseAND(size - 1)
+    rows = (hashes.select(F.shiftright(bit, 6).alias("word"),
+                          F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(size // 64, dtype=np.uint64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash may be among those that made the bitmap."""
+    bit = hashes & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def split_hot(rows: DataFrame, member: str, most: int) -> DataFrame:
     """``rows`` with buckets of over ``most`` rows split, so that every pair still meets.
 
