@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsync.llm import common, recipes
+from fleetsync.llm import audit, common, recipes
 
 # Rows that any table may hold: null and empty texts, repeated rows and ids, no id, odd characters.
 ODD = [(1, None), (2, ""), (2, ""), (None, "no id here"), (None, "No ID here"), (3, " \t\n "), (4, "É a"),
@@ -87,3 +88,60 @@ def test_copies_in_stored_documents(spark, root_sf001):
         newest[lower(text)] = max(doc_id, newest.get(lower(text), doc_id))
     assert {i: r["keep_id"] for i, r in rows.items()} == {d: newest[lower(t)] for d, t in stored}
     assert all(r["kept"] == (i == r["keep_id"]) for i, r in rows.items())
+
+
+def plain_failures(text, earlier):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return {"A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text),
+            "D": re.search(r"[#$%&*|]", text) is not None, "E": earlier}
+
+
+def plain_audit(docs, labels):
+    """Every order applied one filter after another to each part's documents."""
+    parts = defaultdict(list)
+    for doc_id, source, text in docs:
+        earlier = doc_id is not None and any(
+            i is not None and i < doc_id and (t or "") == (text or "") for i, _, t in docs)
+        parts[source or ""].append((doc_id, plain_failures(text or "", earlier)))
+    out, share = {}, Counter()
+    for part, own in parts.items():
+        for order in map("".join, permutations("ABCDE")):
+            left = own
+            for step, name in enumerate(order, 1):
+                gone = [d for d, fails in left if fails[name]]
+                left = [(d, fails) for d, fails in left if not fails[name]]
+                failing = [fails for _, fails in own if fails[name]]
+                share[part, name] += len(gone)
+                out[part, order, step] = [
+                    len(left), len(gone), len(failing) - len(gone), sum(sum(f.values()) == 1 for f in failing),
+                    sum(labels.get(d, (0, 0))[0] == 1 for d in gone), sum(labels.get(d, (0, 0))[1] == 1 for d in gone)]
+    return {key: tuple(v) + (share[key[0], key[1][key[2] - 1]],) for key, v in out.items()}
+
+
+def test_audit_equals_filtering_in_every_order(spark):
+    rng = random.Random(6)
+    plain = [" ".join(rng.choice(["Ab", "cd", "ef", f"w{rng.randrange(400)}", f"x{i}"]) for i in range(n))
+             for n in [20, 49, 50, 51, 80, 120] * 4]
+    texts = [None, "", "", *plain, *(t + " #1" for t in plain[:9]), *(t.upper() for t in plain[3:9]), *plain[:12]]
+    ids = [None, *range(40, 40 + len(texts) - 2), 41]
+    docs = [(i, rng.choice(["s1", "s2", "", None]), t) for i, t in zip(ids, texts)]
+    docs += docs[5:8]  # rows that are stored twice
+    labels = {i: (rng.randrange(2), rng.randrange(2)) for i in range(40, 80)}
+    frame = spark.createDataFrame(docs, "doc_id long, source string, text string").withColumns(
+        {"failed": F.lit("x"), "quality": F.lit(7), "part": F.lit(1)})
+    marks = spark.createDataFrame([(i, *m) for i, m in labels.items()], "doc_id long, quality int, toxic int")
+    got = audit.audit_filters(frame, marks)
+    rows = {(r["part"], r["filter_order"], r["step"]): tuple(r)[3:] for r in got.collect()}
+    assert rows == plain_audit(docs, labels)
+    assert not audit.audit_filters(frame.limit(0), marks).count()
+
+
+def test_audit_of_stored_documents(spark, root_sf001):
+    got = audit.audited_filters(spark, root_sf001).toPandas()
+    sources = spark.read.parquet(f"{root_sf001}/documents.parquet").groupBy("source").count().collect()
+    assert len(got) == len(sources) * 600
+    last = got[got["step"] == 5].groupby("part")["kept"].nunique()
+    assert (last == 1).all()  # the order changes nothing in the end
+    one_order = got[got["filter_order"] == "ABCDE"]
+    assert (got.groupby("part")["removed"].sum() == one_order.groupby("part")["shapley"].sum()).all()
