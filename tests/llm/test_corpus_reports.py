@@ -10,7 +10,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsync.llm import audit, common, recipes
+from fleetsync.llm import audit, common, phrases, recipes
 
 # Rows that any table may hold: null and empty texts, repeated rows and ids, no id, odd characters.
 ODD = [(1, None), (2, ""), (2, ""), (None, "no id here"), (None, "No ID here"), (3, " \t\n "), (4, "É a"),
@@ -145,3 +145,56 @@ def test_audit_of_stored_documents(spark, root_sf001):
     assert (last == 1).all()  # the order changes nothing in the end
     one_order = got[got["filter_order"] == "ABCDE"]
     assert (got.groupby("part")["removed"].sum() == one_order.groupby("part")["shapley"].sum()).all()
+
+
+def plain_collocations(docs, least, top):
+    f, total = Counter(), Counter()
+    for lang, text in docs:
+        low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        for piece in re.split("[.,;:!?\x0A-\x0D]", low):
+            words = re.findall("[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            for n in range(1, 5):
+                f.update((lang or "und", *words[i:i + n]) for i in range(len(words) - n + 1))
+    often = {p: a for p, a in f.items() if len(p) > 2 and a >= least}
+    out = []
+    for (lang, *words), a in often.items():
+        inside = any(p[0] == lang and len(p) > len(words) + 1 and 100 * b >= 80 * a and any(
+            list(p[i:i + len(words)]) == words for i in range(1, len(p))) for p, b in often.items())
+        cuts = [(f[(lang, *words[:k])], f[(lang, *words[k:])]) for k in range(1, len(words))]
+        score, _, left, right = min((2_000_000 * a // (x + y), k, x, y) for k, (x, y) in enumerate(cuts))
+        if not inside:
+            out.append((lang, -score, -a, " ".join(words).encode(), left, right))
+    rank, found = Counter(), []
+    for lang, score, a, phrase, left, right in sorted(out):
+        rank[lang] += 1
+        if rank[lang] <= top:
+            found.append((lang, rank[lang], phrase.decode(), -a, left, right, total[lang], -score))
+    return found
+
+
+@pytest.mark.parametrize("id_bits, top, block", [(64, 2000, 1 << 20), (64, 7, 50), (9, 2000, 300)])
+def test_collocations_equal_brute_force(spark, monkeypatch, id_bits, top, block):
+    """Short ids make words share one until a seed tells them apart; small blocks make many filters."""
+    monkeypatch.setattr(phrases, "ID_BITS", id_bits)
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", block)
+    monkeypatch.setattr(phrases, "PART_BYTES", block)
+    rng = random.Random(7)
+    words = ["New", "york", "city", "the", "é", "日本", "a\u00a0b", "x\x1f", "of", "it", "Ähm"]
+    some = ["new york city hall", "of the city", "É é the", "a\tb  c", "it;it,it!it"]
+    text = lambda: "".join(rng.choice(words + some * 2) + rng.choice([" ", " ", " ", " ", ". ", "\n", "\t", "\r\n", ", "])
+                           for _ in range(60))
+    docs = [(rng.choice(["en", "en", "fr", None]), text()) for _ in range(40)]
+    docs += [(None, None), ("en", ""), ("xx", "once only"), ("en", " . ")] + docs[:3]
+    frame = spark.createDataFrame(docs, "lang string, text string").withColumns(
+        {"id": F.lit("x"), "f": F.lit(1), "rank": F.lit(0)}).repartition(3)
+    got = [tuple(r) for r in phrases.collocations(frame, 12, top).orderBy("lang", "rank").collect()]
+    want = plain_collocations(docs, 12, top)
+    assert got == want and len(want) > 15
+
+
+def test_empty_tables_have_no_phrases(spark):
+    docs = spark.createDataFrame([], "lang string, text string")
+    assert not phrases.collocations(docs).count()
+    assert phrases.collocations(spark.createDataFrame([("en", "a b")], docs.schema)).columns == [
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"]
