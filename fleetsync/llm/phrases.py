@@ -59,7 +59,8 @@ def word_blocks(batches: Iterator[pa.RecordBatch], seed: int
         distinct = coded.dictionary.to_pylist()
         hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in distinct], np.uint64)
         names = list(dict.fromkeys(langs))
-        own = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names], np.uint64)
+        # No word holds a full stop, so a language named like a word still has a hash of its own.
+        own = np.array([xxhash.xxh3_64_intdigest(f"{name}.", seed) for name in names], np.uint64)
         lang = np.repeat([names.index(name) for name in langs], sizes)
         word = coded.indices.to_numpy()
         ids = spread(hashes[word] + own[lang]) >> np.uint64(64 - ID_BITS)

@@ -180,7 +180,7 @@ def test_collocations_equal_brute_force(spark, monkeypatch, id_bits, top, block)
     monkeypatch.setattr(phrases, "BLOCK_WORDS", block)
     monkeypatch.setattr(phrases, "PART_BYTES", block)
     rng = random.Random(7)
-    words = ["New", "york", "city", "the", "é", "日本", "a\u00a0b", "x\x1f", "of", "it", "Ähm"]
+    words = ["New", "york", "city", "the", "é", "日本", "a\u00a0b", "x\x1f", "of", "it", "Ähm", "en", "fr"]  # some are named like languages
     some = ["new york city hall", "of the city", "É é the", "a\tb  c", "it;it,it!it"]
     text = lambda: "".join(rng.choice(words + some * 2) + rng.choice([" ", " ", " ", " ", ". ", "\n", "\t", "\r\n", ", "])
                            for _ in range(60))
