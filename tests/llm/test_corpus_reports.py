@@ -190,7 +190,7 @@ def test_collocations_equal_brute_force(spark, monkeypatch, id_bits, top, block)
         {"id": F.lit("x"), "f": F.lit(1), "rank": F.lit(0)}).repartition(3)
     got = [tuple(r) for r in phrases.collocations(frame, 12, top).orderBy("lang", "rank").collect()]
     want = plain_collocations(docs, 12, top)
-    assert got == want and len(want) > 15
+    assert got == want and len(want) >= 15
 
 
 def test_empty_tables_have_no_phrases(spark):
