@@ -137,3 +137,28 @@ def carry_forward(df: DataFrame, key: str, order: Sequence[str], marker: str,
     take = F.col(out).isNull() & F.col("_before._lk").eqNullSafe(F.col(key))
     return (patched.withColumn(out, F.when(take, F.col("_before._through")).otherwise(F.col(out)))
             .drop(pid, "_before"))
+
+
+def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and all before it, within the same ``key``.
+
+    Equivalent to ``sum(value)`` over ``Window.partitionBy(key).orderBy(*order)`` for a total order, with
+    the layout of :func:`previous_in_sequence`. Only the last key of a partition can go on in the next
+    one, so a table of one row per partition holds what earlier partitions add.
+    """
+    pid = "_sum_pid"
+    sort_cols = [key, *order]
+    ranged = _ranged(df, sort_cols, pid)
+    upto = (Window.partitionBy(pid, key).orderBy(*sort_cols)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    last_keys = ranged.groupBy(pid).agg(F.max_by(F.col(key), F.struct(*sort_cols)).alias("_lk"))
+    totals = (ranged.join(F.broadcast(last_keys), pid).where(F.col(key).eqNullSafe(F.col("_lk")))
+              .groupBy(pid, "_lk").agg(F.sum(value).alias("_total")))
+    through = F.sum("_total").over(Window.partitionBy("_lk").orderBy(pid)
+                                   .rowsBetween(Window.unboundedPreceding, 0))
+    before = totals.withColumn("_through", through).select(
+        pid, F.lag(F.struct("_lk", "_through")).over(Window.orderBy(pid)).alias("_before"))
+    carried = F.when(F.col("_before._lk").eqNullSafe(F.col(key)), F.col("_before._through"))
+    return (ranged.withColumn(out, F.sum(value).over(upto)).join(F.broadcast(before), pid, "left")
+            .withColumn(out, F.col(out) + F.coalesce(carried, F.lit(0)))
+            .drop(pid, "_before"))

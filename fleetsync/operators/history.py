@@ -81,6 +81,23 @@ def _sequence_without_copies(rows: DataFrame, values: list[str],
     return seq if "id" in values else seq.drop("prev_id")
 
 
+def history_retention(history: DataFrame, keep_days: int = 30) -> DataFrame:
+    """The de-duplicated history with ``kept``: whether a row stays or goes to the archive.
+
+    Rows of the last ``keep_days`` times 24 hours stay. Of older ones those stay that changed their
+    service's status text, its first one included, so the newest status at any moment stays the same.
+    Copies are dropped after the sequence sort, as they sit side by side there; only rows without a
+    status or time, which belong to no sequence, are de-duplicated by id.
+    """
+    cutoff = history.agg((F.max("date_created") - F.make_dt_interval(days=F.lit(keep_days))).alias("cutoff"))
+    recent = F.coalesce(F.col("date_created") >= F.col("cutoff"), F.lit(False))
+    changed = ~F.col("status").eqNullSafe(F.col("prev_status"))
+    timed = _sequence_without_copies(_timed(history, dedup=False), ["status"]).crossJoin(F.broadcast(cutoff))
+    others = history_dedup(history.where(F.col("status").isNull() | F.col("date_created").isNull()))
+    return timed.select(*HISTORY_COLUMNS, (recent | changed).alias("kept")).unionByName(
+        others.crossJoin(F.broadcast(cutoff)).select(*HISTORY_COLUMNS, recent.alias("kept")))
+
+
 def status_history_explode(history: DataFrame) -> DataFrame:
     """One row per record and key, in key order; a repeated key gives one row per occurrence."""
     dedup = history_dedup(history)

@@ -10,8 +10,8 @@ from fleetsync.functions.json_text import strict_json_valid
 RESPONSE_COLUMNS = ["request_key", "status_code", "body", "fetched_at"]
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Per request key, the response with the latest ``fetched_at``.
+def latest_responses(responses: DataFrame, keys: tuple[str, ...] = ("request_key",)) -> DataFrame:
+    """Per request key, or other ``keys``, the response with the latest ``fetched_at``.
 
     Ties go to the lower status code, then the lower body (a NULL body last). The choice is
     a ``min`` over a struct, so it aggregates partially before the shuffle: a key fetched a
@@ -24,8 +24,8 @@ def latest_responses(responses: DataFrame) -> DataFrame:
         F.col("body").alias("body"),
         F.col("fetched_at").alias("fetched_at"),
     )
-    return (responses.groupBy("request_key").agg(F.min(pick).alias("_p"))
-            .select("request_key", "_p.status_code", "_p.body", "_p.fetched_at"))
+    return (responses.groupBy(*keys).agg(F.min(pick).alias("_p"))
+            .select(*keys, "_p.status_code", "_p.body", "_p.fetched_at"))
 
 
 def response_routing(chosen: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.health import UNKNOWN, health_class, health_raw
@@ -81,36 +81,35 @@ def check_environments(environments: DataFrame) -> None:
         raise ValueError("no environment with a name: a status run needs at least one environment")
 
 
-def _fold(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
-          carry: list[str]) -> DataFrame:
-    """Per catalog service: its status document, ``observed_at``, and the ``carry`` columns.
+def fold_documents(probes: DataFrame, environments: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys``: the status document, ``observed_at`` and the number of ``answers``.
 
-    Each service's group holds one row per environment, a bounded number, so collecting
-    it is safe; the order inside the document comes from sorting on the position. The
-    carried catalog columns depend on the service id alone, so grouping on them too keeps
-    the groups and spares a join back to the catalog.
+    ``probes`` has one row per key and environment with ``env_pos``, ``environment``, ``health`` and
+    ``response_fetched_at`` (NULL without a response). Each group holds one row per environment, a
+    bounded number, so collecting it is safe; the order inside the document comes from sorting on the
+    position.
     """
     check_environments(environments)
-    keys = _environment_keys(environments)
+    names = _environment_keys(environments)
     top_pos = environment_list(environments).agg(F.max("env_pos").alias("top_pos"))
-    probes = probe_health(catalog, environments, health_responses)
-    parts = (probes.join(keys, "environment")
+    parts = (probes.join(names, "environment")
              .join(F.broadcast(top_pos), F.lit(True))
-             .select("service_id", *carry, "env_pos", "doc_pos", "last_pos",
+             .select(*keys, "env_pos", "doc_pos", "last_pos", "response_fetched_at",
                      F.concat(F.col("key_text"), F.lit(':"'), F.col("health"), F.lit('"'))
                      .alias("fragment"),
                      F.when(F.col("env_pos") == F.col("top_pos"),
                             F.col("response_fetched_at")).alias("top_fetched_at")))
-    folded = parts.groupBy("service_id", *carry).agg(
+    folded = parts.groupBy(*keys).agg(
         F.max("top_fetched_at").alias("observed_at"),
+        F.count("response_fetched_at").alias("answers"),
         F.array_sort(F.collect_list(
             F.when(F.col("env_pos") == F.col("last_pos"),
                    F.struct("doc_pos", "fragment")))).alias("_parts"))
     return folded.select(
-        "service_id", *carry,
+        *keys,
         F.concat(F.lit("{"), F.array_join(F.transform("_parts", lambda p: p["fragment"]), ","),
                  F.lit("}")).alias("status"),
-        "observed_at")
+        "observed_at", "answers")
 
 
 def status_documents(catalog: DataFrame, environments: DataFrame,
@@ -120,14 +119,20 @@ def status_documents(catalog: DataFrame, environments: DataFrame,
     Environments with exactly equal names appear once, at the first position, with the
     health of the last.
     """
-    return _fold(catalog, environments, health_responses, [])
+    return fold_documents(probe_health(catalog, environments, health_responses), environments,
+                          ["service_id"]).drop("answers")
 
 
 def status_records(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
                    run_id: str, run_time: dt.datetime) -> DataFrame:
-    """One status record per catalog service for the run ``run_id`` at ``run_time``."""
-    carry = ["application_id", "service_name", "service_type", "service_type_id"]
-    docs = _fold(catalog, environments, health_responses, carry)
+    """One status record per catalog service for the run ``run_id`` at ``run_time``.
+
+    The catalog columns depend on the service id alone, so grouping on them too keeps the groups and
+    spares a join back to the catalog.
+    """
+    docs = fold_documents(
+        probe_health(catalog, environments, health_responses), environments,
+        ["service_id", "application_id", "service_name", "service_type", "service_type_id"])
     return (docs
             .select(record_id(run_id, "service_id").alias("id"), "application_id", "service_id",
                     "service_name", "service_type", "service_type_id", "status",
@@ -135,6 +140,48 @@ def status_records(catalog: DataFrame, environments: DataFrame, health_responses
                     .alias("date_created")))
 
 
+def daily_health(health_responses: DataFrame, hour: int) -> DataFrame:
+    """Per request key, its health as known at ``hour`` o'clock of each day on which it changed.
+
+    ``first_day`` to ``last_day`` (exclusive, NULL if open) are the days whose run would have used the
+    response ``response_fetched_at``. A response that came after the hour counts from the next day.
+    """
+    run_day = F.to_date(F.col("fetched_at") + F.make_dt_interval(
+        hours=F.lit(24 - hour), secs=F.lit(-0.000001)))
+    chosen = latest_responses(health_responses.withColumn("day", run_day), ("request_key", "day")).select(
+        "request_key", "day", F.col("fetched_at").alias("response_fetched_at"),
+        health_class(health_raw("status_code", "body")).alias("health"))
+    later = F.lead("day").over(Window.partitionBy("request_key").orderBy("day"))  # a row per day
+    return chosen.select("request_key", F.col("day").alias("first_day"), later.alias("last_day"),
+                         "response_fetched_at", "health")
+
+
+def status_backfill(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
+                    history: DataFrame, hour: int = 23) -> DataFrame:
+    """Records for the days on which a catalog service has none, from responses known at the time.
+
+    Each day from the first to the last response has a run at ``hour``. A service without a status on
+    a day gets the document that the run would have written, provided that one of its keys had been
+    answered by then. Health is chosen once per key and day and holds until the next answer, so the
+    responses are not read again for every day.
+    """
+    days = health_responses.agg(F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at")))
+                                .alias("days")).select(F.explode("days").alias("day"))
+    recorded = (history.where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+                .select("service_id", F.to_date("date_created").alias("day")).distinct())
+    missed = (catalog.select("service_id", "service_type", "service_name").crossJoin(days)
+              .join(recorded, ["service_id", "day"], "left_anti"))
+    known = daily_health(health_responses, hour)
+    probes = environment_fanout(missed, environments)
+    in_force = ((probes["request_key"] == known["request_key"]) & (F.col("day") >= F.col("first_day"))
+                & (F.col("last_day").isNull() | (F.col("day") < F.col("last_day"))))
+    probes = probes.join(known, in_force, "left").withColumn("health", F.coalesce("health", F.lit(UNKNOWN)))
+    docs = fold_documents(probes, environments, ["service_id", "day"]).where(F.col("answers") > 0)
+    moment = F.col("day").cast("timestamp") + F.make_dt_interval(hours=F.lit(hour))
+    return docs.select(record_id("backfill", F.concat_ws("/", "service_id", "day")).alias("id"),
+                       "service_id", "status", moment.alias("date_created"))
+
+
 def run_health_summary(records: DataFrame) -> DataFrame:
     """Per environment key and health class, the services one run's records put there.
 

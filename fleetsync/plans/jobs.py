@@ -19,15 +19,19 @@ from fleetsync.operators import chunks as CH
 from fleetsync.operators import history as HI
 from fleetsync.operators import languages as LA
 from fleetsync.operators import models as MO
+from fleetsync.operators import outages as OU
+from fleetsync.operators import renames as RN
 from fleetsync.operators import responses as RE
 from fleetsync.operators import status as ST
 from fleetsync.plans import reports as RP
 from fleetsync.plans.language_sync import language_run, run_language_sync, synced_services
+from fleetsync.plans.live_sync import recorded_api, run_live_sync, table_set
 from fleetsync.plans.status_sync import apply_status, run_status_sync, stage_records
 from fleetsync.session import fresh_dir
 from fleetsync.sources.snapshots import (
     HistoryTable, write_counted_snapshot, write_snapshot, write_version,
 )
+from fleetsync.sources.table_set import TableSet
 from fleetsync.sources.tables import Tables, load
 from fleetsync.streaming import streams as SS
 
@@ -178,6 +182,10 @@ def orphan_responses(spark: SparkSession, root: str) -> DataFrame:
                                t.health_responses)
 
 
+def degraded_resources(spark: SparkSession, root: str) -> DataFrame:
+    return OU.degraded_resources(load(spark, root).health_responses)
+
+
 # --- health and status -------------------------------------------------------------------------
 
 def service_health_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +271,25 @@ def keyed_update(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_version(updated, fresh_dir(spark, "keyed_update")))
 
 
+def live_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Services after one run that asked both APIs, here their recorded answers, about everything."""
+    t = load(spark, root)
+    target = table_set(t, fresh_dir(spark, "live_sync"))
+    run_live_sync(t, target, RUN_ID, RUN_TIME, recorded_api(t.language_responses, RUN_TIME),
+                  recorded_api(t.health_responses, RUN_TIME))
+    return target.read("services")
+
+
+def status_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Records for days that a service missed, appended to the history once and read back."""
+    t = load(spark, root)
+    out = fresh_dir(spark, "status_backfill")
+    filled = write_snapshot(ST.status_backfill(_catalog(t), t.environments, t.health_responses,
+                                               t.status_history), f"{out}/records")
+    HistoryTable(spark, f"{out}/history", t.status_history).append(filled, "backfill")
+    return filled
+
+
 # --- history ------------------------------------------------------------------------------------
 
 def history_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +298,25 @@ def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     return write_snapshot(dedup, f"{fresh_dir(spark, 'history_dedup')}/history")
 
 
+def history_retention(spark: SparkSession, root: str, keep_days: int = 30) -> DataFrame:
+    """The history cut down to recent rows and changes; the rest is moved to an archive.
+
+    Both tables are written in one pass and become visible in one commit.
+    """
+    history = load(spark, root).status_history
+    target = TableSet(spark, fresh_dir(spark, "history_retention"),
+                      {"status_history": history, "archive": history.limit(0)})
+    seen, parts = target.manifest(), f"{target.root}/parts"
+    HI.history_retention(history, keep_days).write.partitionBy("kept").parquet(parts)
+    target.commit("retention", seen, {"status_history": f"{parts}/kept=true"}, {"archive": f"{parts}/kept=false"})
+    return target.read("status_history")
+
+
+def shared_outages(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    return OU.shared_outages(_catalog(t), HI.degraded_episodes(t.status_history))
+
+
 def status_history_explode(spark, root):
     return HI.status_history_explode(load(spark, root).status_history)
 
@@ -397,6 +443,19 @@ def language_coverage(spark, root):
     return RP.language_coverage(_catalog(t), synced_services(t))
 
 
+def key_renames(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    periods = RN.catalog_periods(_catalog(t), t.application_renames, t.service_renames)
+    return RN.key_renames(_catalog(t), periods, t.environments, t.language_responses, t.health_responses)
+
+
+def service_language_history(spark: SparkSession, root: str) -> DataFrame:
+    """Language breakdowns of every service over time, under the names it had."""
+    t = load(spark, root)
+    periods = RN.catalog_periods(_catalog(t), t.application_renames, t.service_renames)
+    return RN.service_language_history(periods, LA.compact_languages(t.language_responses))
+
+
 def language_drift(spark, root):
     return RP.language_drift(load(spark, root).language_responses)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.keys import iso_timestamp
@@ -56,16 +56,20 @@ def apply_status(services: DataFrame, records: DataFrame) -> DataFrame:
     return keyed_update(services, winners, NATURAL_KEY, RECORD_KEY, "status")
 
 
-def run_status_sync(tables: Tables, out_root: str, run_id: str, run_time: dt.datetime,
-                    history: HistoryTable | None = None, catalog: DataFrame | None = None,
-                    responses: DataFrame | None = None) -> StatusSyncResult:
-    """Run one status sync into ``out_root`` and return what it wrote.
+@dataclass
+class StatusRun:
+    records: DataFrame
+    failures: DataFrame
+
+
+def status_run(tables: Tables, out_root: str, run_id: str, run_time: dt.datetime,
+               catalog: DataFrame | None = None, responses: DataFrame | None = None) -> StatusRun:
+    """The records of one run and its failure report, written under ``out_root``; no sink yet.
 
     ``catalog`` and ``responses`` replace the stored catalog and health responses, for instance by
     those read from a database and fetched live. The responses that count are chosen and written
     once; documents and the failure report both start from them.
     """
-    spark: SparkSession = tables.spark
     if catalog is None:
         catalog = service_catalog(tables.services, tables.applications, tables.service_types)
     run = f"{run_label_of(run_time)}-{run_label(run_id)}"
@@ -74,12 +78,17 @@ def run_status_sync(tables: Tables, out_root: str, run_id: str, run_time: dt.dat
     used = write_snapshot(latest_responses(log).join(probed, "request_key", "left_semi"),
                           f"{out_root}/responses/{run}")
     records = status_records(catalog, tables.environments, used, run_id, run_time)
-    snapshot = stage_records(records, out_root, run_id, run_time)
-    failures = write_snapshot(failure_report(used), f"{out_root}/failures/{run}")
+    return StatusRun(stage_records(records, out_root, run_id, run_time),
+                     write_snapshot(failure_report(used), f"{out_root}/failures/{run}"))
+
 
-    services_path = write_version(apply_status(tables.services, snapshot),
-                                  f"{out_root}/services")
+def run_status_sync(tables: Tables, out_root: str, run_id: str, run_time: dt.datetime,
+                    history: HistoryTable | None = None, catalog: DataFrame | None = None,
+                    responses: DataFrame | None = None) -> StatusSyncResult:
+    """Run one status sync into ``out_root`` and return what it wrote; see :func:`status_run`."""
+    run = status_run(tables, out_root, run_id, run_time, catalog, responses)
+    services_path = write_version(apply_status(tables.services, run.records), f"{out_root}/services")
     if history is None:
-        history = HistoryTable(spark, f"{out_root}/history", tables.status_history)
-    history.append(snapshot, run_id)
-    return StatusSyncResult(snapshot, services_path, history, failures)
+        history = HistoryTable(tables.spark, f"{out_root}/history", tables.status_history)
+    history.append(run.records, run_id)
+    return StatusSyncResult(run.records, services_path, history, run.failures)

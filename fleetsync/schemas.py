@@ -25,6 +25,14 @@ STATUS_HISTORY = _schema(
     ("id", StringType()), ("service_id", LongType()), ("status", StringType()),
     ("date_created", TimestampType()),
 )
+APPLICATION_RENAMES = _schema(
+    ("id", LongType()), ("application_id", LongType()), ("old_name", StringType()),
+    ("changed_at", TimestampType()),
+)
+SERVICE_RENAMES = _schema(
+    ("id", LongType()), ("service_id", LongType()), ("old_name", StringType()),
+    ("changed_at", TimestampType()),
+)
 
 TABLE_SCHEMAS = {
     "applications": APPLICATIONS,
@@ -34,6 +42,8 @@ TABLE_SCHEMAS = {
     "language_responses": RESPONSES,
     "health_responses": RESPONSES,
     "status_history": STATUS_HISTORY,
+    "application_renames": APPLICATION_RENAMES,
+    "service_renames": SERVICE_RENAMES,
 }
 
 CATALOG = _schema(

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["applications", "service_types", "environments", "services", "language_responses",
-          "health_responses", "status_history"]
+          "health_responses", "status_history", "application_renames", "service_renames"]
 
 
 def duckdb_rows(root: str, sql: str):
