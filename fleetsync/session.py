@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC days and hours, JSON documents with repeated keys
-# accepted as valid (last value wins), and map columns that keep the last value.
+# accepted as valid (last value wins), map columns that keep the last value, and stream state
+# on executors' disks, so that it may outgrow their memory.
 REQUIRED_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from fleetsync.functions.json_text import last_occurrences, object_entries, strict_json_object
-from fleetsync.operators.history import (
-    HISTORY_COLUMNS, healthy_to_degraded_alerts, newest_status, with_prod,
-)
+from fleetsync.operators.history import HISTORY_COLUMNS, newest_status, with_prod
 from fleetsync.operators.languages import normalised, qualifies
 from fleetsync.operators.catalog import with_language_key
 from fleetsync.operators.responses import RESPONSE_COLUMNS, latest_responses, response_validation
@@ -106,101 +104,116 @@ def streaming_history_dedup(spark: SparkSession, source: StreamSource, work: str
     return spark.read.schema(STATUS_HISTORY).parquet(out).select(*HISTORY_COLUMNS)
 
 
+def _changed_counts(counts: DataFrame, work: str, value: str) -> DataFrame:
+    """Run a windowed count in update mode and return its present rows.
+
+    Window state lives in the checkpoint. Each batch writes the counts it changed; of each key the
+    newest batch's count is in force, so a replayed batch changes nothing.
+    """
+    spark, out = counts.sparkSession, f"{work}/counts"
+    keys = [c for c in counts.columns if c != value]
+    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, lambda b, _id: b)),
+         f"{work}/checkpoint")
+    return (_read_batches(spark, out, counts.schema).groupBy(*keys)
+            .agg(F.max_by(value, "batch").alias(value)))
+
+
 def streaming_hourly_health(spark: SparkSession, source: StreamSource, work: str) -> DataFrame:
     """Hourly counts of health values per environment from the history stream.
 
     Replayed ids are dropped within a 72-hour event-time watermark, so state stays bounded
-    and rows up to 72 hours behind the newest seen still count; each kept record's entries
-    are appended, tagged with their hour, and counted.
+    and rows up to 72 hours behind the newest seen still count.
     """
-    out = f"{work}/entries"
-    stream = (source.read(spark, STATUS_HISTORY)
-              .where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
-              .withWatermark("date_created", LATE_TOLERANCE)
-              .dropDuplicatesWithinWatermark(["id"])
-              .where(strict_json_object("status"))
-              .select(F.date_trunc("hour", "date_created").alias("window_start"),
-                      F.explode(last_occurrences(object_entries("status"))).alias("e"))
-              .select("window_start", F.col("e.key").alias("environment"),
-                      F.col("e.value").alias("health")))
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"),
-         f"{work}/checkpoint")
-    entries = spark.read.parquet(out)
-    return (entries.groupBy("window_start", "environment", "health")
-            .agg(F.count(F.lit(1)).alias("records")))
+    entries = (source.read(spark, STATUS_HISTORY)
+               .where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+               .withWatermark("date_created", LATE_TOLERANCE)
+               .dropDuplicatesWithinWatermark(["id"])
+               .where(strict_json_object("status"))
+               .select("date_created", F.explode(last_occurrences(object_entries("status"))).alias("e")))
+    counts = (entries.groupBy(F.window("date_created", "1 hour").alias("hour"),
+                              F.col("e.key").alias("environment"), F.col("e.value").alias("health"))
+              .agg(F.count(F.lit(1)).alias("records"))
+              .select(F.col("hour.start").alias("window_start"), "environment", "health", "records"))
+    return _changed_counts(counts, work, "records")
 
 
 def streaming_failure_counts(spark: SparkSession, source: StreamSource, work: str) -> DataFrame:
-    """Failing deployment lookups per quarter hour, repeats counted once, 72 hours late allowed."""
-    out = f"{work}/failures"
-    stream = (source.read(spark, RESPONSES)
-              .where(F.col("status_code") != 200)
-              .withWatermark("fetched_at", LATE_TOLERANCE)
-              .dropDuplicatesWithinWatermark(RESPONSE_COLUMNS)
-              .select(F.window("fetched_at", "15 minutes").start.alias("window_start"),
-                      "status_code", "request_key"))
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"),
-         f"{work}/checkpoint")
-    rows = spark.read.parquet(out)
-    return (rows.groupBy("window_start", "status_code")
-            .agg(F.count(F.lit(1)).alias("responses"),
-                 F.countDistinct("request_key").alias("keys")))
+    """Failing deployment lookups per quarter hour, repeats counted once, 72 hours late allowed.
+
+    State and stored counts are per request key, since a stream cannot count distinct keys.
+    """
+    failures = (source.read(spark, RESPONSES)
+                .where(F.col("status_code") != 200)
+                .withWatermark("fetched_at", LATE_TOLERANCE)
+                .dropDuplicatesWithinWatermark(RESPONSE_COLUMNS))
+    counts = (failures.groupBy(F.window("fetched_at", "15 minutes").alias("quarter"), "status_code",
+                               "request_key")
+              .agg(F.count(F.lit(1)).alias("responses"))
+              .select(F.col("quarter.start").alias("window_start"), "status_code", "request_key",
+                      "responses"))
+    return (_changed_counts(counts, work, "responses").groupBy("window_start", "status_code")
+            .agg(F.sum("responses").alias("responses"), F.count("request_key").alias("keys")))
 
 
 # --- alerts --------------------------------------------------------------------------------
 
-def _affected_records(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """The stored records whose alert status a batch of new records can change.
+def _day_summary(records: DataFrame) -> DataFrame:
+    """Per service and day: its first and last record, and the alerts between its own records."""
+    ordered = records.withColumn("records", F.array_sort("records"))
+    turned = F.filter("records", lambda r, i: (r["prod"] == "degraded") & (i > 0) & (
+        F.get("records", F.greatest(i - 1, F.lit(0)))["prod"] == "healthy"))
+    return ordered.select("service_id", "day", F.struct(
+        F.get("records", F.lit(0)).alias("first"), F.element_at("records", -1).alias("last"),
+        turned.alias("alerts")).alias("summary"))
+
 
-    Per service the batch touched, that is every record from its earliest new record on,
-    plus the last record with a production value before it, which is the predecessor of
-    the first of them. Older records cannot change, so the sequence work of a batch is
-    bounded by the span the batch reaches back to, not by the service's whole history.
+def _alerts_of_days(days: DataFrame) -> DataFrame:
+    """Alerts within days, and between the last record of a day and the first of the next one.
+
+    ``days`` may hold several summaries of a service's day; that of the newest batch counts. A service
+    has one row per day on which it was recorded, so its window is bounded by time.
     """
-    order = F.struct("date_created", "id")
-    starts = written.groupBy("service_id").agg(F.min(order).alias("_start"))
-    mine = stored.join(starts, stored["service_id"].eqNullSafe(starts["service_id"])).select(
-        stored["id"], stored["service_id"], stored["status"], stored["date_created"], "_start")
-    after = mine.where(order >= F.col("_start")).select(*HISTORY_COLUMNS)
-    before = with_prod(mine.where(order < F.col("_start"))
-                       .where(F.col("status").isNotNull() & F.col("date_created").isNotNull()))
-    last_ids = (before.groupBy("service_id").agg(F.max(order).alias("_last"))
-                .select(F.col("_last.id").alias("id")))
-    predecessors = mine.join(last_ids, "id", "left_semi").select(*HISTORY_COLUMNS)
-    return after.unionByName(predecessors)
+    current = days.groupBy("service_id", "day").agg(F.max_by("summary", "batch").alias("s"))
+    before = F.lag("s.last.prod").over(Window.partitionBy("service_id").orderBy("day"))
+    across = F.when((before == "healthy") & (F.col("s.first.prod") == "degraded"), F.array("s.first"))
+    return (current.select("service_id", "s", across.alias("across"))
+            .select("service_id", F.inline(F.concat("s.alerts", F.coalesce("across", F.array()))))
+            .select("service_id", "id", "date_created"))
 
 
 def streaming_status_alerts(spark: SparkSession, source: StreamSource, work: str) -> DataFrame:
     """Healthy-to-degraded turns of production health, from the history stream.
 
-    Each batch stores its new records (replayed ids dropped against what is stored) and
-    appends to an alert log the alerts, not logged before, among the records it can have
-    changed (see :func:`_affected_records`), so each alert is emitted once. Late rows are
-    placed by time; the returned set is the alerts of the whole stored sequence, equal to
-    the batch result.
+    The state holds each service's production records by day, since a late row may fall between
+    any two of them; a service with much of the history has its days spread over many tasks. A batch
+    reads the state of the days it touches and writes their summaries. Alerts not logged before are
+    added to ``<work>/alerts``, so each is emitted once; one that a late row undoes stays in that log,
+    but not in the result, which equals that of the whole sequence.
     """
-    store = f"{work}/records"
-    log = f"{work}/alerts"
+    summaries, log = f"{work}/days", f"{work}/alerts"
+    record = "struct<date_created: timestamp, id: string, prod: string>"
+    day_schema = StructType([
+        StructField("service_id", LongType()), StructField("day", DateType()),
+        StructField("summary", StructType.fromDDL(
+            f"first {record}, last {record}, alerts array<{record}>"))])
     alert_schema = StructType([f for f in STATUS_HISTORY.fields
                                if f.name in ("service_id", "id", "date_created")])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = _read_batches(spark, store, STATUS_HISTORY).where(F.col("batch") < batch_id)
-        fresh = batch.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti")
-        path = f"{store}/batch={batch_id}"
-        fresh.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
-        written = spark.read.schema(STATUS_HISTORY).parquet(path)
-        everything = (_read_batches(spark, store, STATUS_HISTORY)
-                      .where(F.col("batch") <= batch_id).select(*HISTORY_COLUMNS))
+        _day_summary(batch).write.mode("overwrite").parquet(f"{summaries}/batch={batch_id}")
+        known = _read_batches(spark, summaries, day_schema).where(F.col("batch") <= batch_id)
+        touched = known.where(F.col("batch") == batch_id).select("service_id").distinct()
+        own = known.join(touched, known["service_id"].eqNullSafe(touched["service_id"]), "left_semi")
         logged = _read_batches(spark, log, alert_schema).where(F.col("batch") < batch_id)
-        new_alerts = (healthy_to_degraded_alerts(_affected_records(everything, written))
-                      .join(logged.select("id"), "id", "left_anti"))
-        new_alerts.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-
-    _run(source.read(spark, STATUS_HISTORY).writeStream.foreachBatch(write),
-         f"{work}/checkpoint")
-    return healthy_to_degraded_alerts(
-        _read_batches(spark, store, STATUS_HISTORY).select(*HISTORY_COLUMNS))
+        (_alerts_of_days(own).join(logged.select("id"), "id", "left_anti")
+         .select("service_id", "id", "date_created").write.mode("overwrite").parquet(f"{log}/batch={batch_id}"))
+
+    timed = source.read(spark, STATUS_HISTORY).where(
+        F.col("status").isNotNull() & F.col("date_created").isNotNull())
+    by_day = (with_prod(timed).groupBy("service_id", F.to_date("date_created").alias("day"))
+              .agg(F.collect_set(F.struct("date_created", "id", "prod")).alias("records")))
+    _run(by_day.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
+    return _alerts_of_days(_read_batches(spark, summaries, day_schema))
 
 
 # --- language breakdowns ---------------------------------------------------------------------
