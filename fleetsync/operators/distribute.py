@@ -7,7 +7,7 @@ service that holds a tenth of the history to a single task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,16 +42,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _ranged(df: DataFrame, order: Sequence, pid: str,
-            prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Range-partition on ``order``, apply ``prepare``, and pin each row's partition on disk.
-
-    Sampling the range bounds reads only the order columns; ``prepare`` (a row-wise step such
-    as parsing and filtering documents) runs after the shuffle, in every partition, once.
-    """
+def _ranged(df: DataFrame, order: Sequence, pid: str) -> DataFrame:
+    """Range-partition on ``order`` and pin each row's partition on disk."""
     ranged = df.repartitionByRange(*_order_columns(order))
-    if prepare is not None:
-        ranged = prepare(ranged)
     return materialize(ranged.withColumn(pid, F.spark_partition_id()), "ranged")
 
 
@@ -73,37 +66,29 @@ def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank") ->
             .drop(pid, "_local", "_offset"))
 
 
-def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str],
-                         values: Sequence[str], prefix: str = "prev_",
-                         prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                         prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<v>`` for each value: the value of the row before, within the same ``key``.
 
-    Equivalent to ``lag(v).over(Window.partitionBy(key).orderBy(*order))`` for a total
-    order, but a hot key is split across many tasks: rows are range-partitioned on
-    ``(key, *order)``, ``lag`` runs per (partition, key), and the first row of each partition
-    takes its predecessor from the last row of the nearest earlier non-empty partition,
-    found in a table of one row per partition. ``prepare`` is a row-wise step (filtering,
-    deriving the values) applied after the range shuffle, see :func:`_ranged`.
+    Equivalent to ``lag(v).over(Window.partitionBy(key).orderBy(*order))`` for a total order that
+    begins with a timestamp, but a hot key is split across many tasks: rows are shuffled once, by
+    key and day. Only the first row of a key's day lacks its predecessor there; it finds it in a
+    second window over the first and last rows of every day, whose size is bounded by time. Both
+    windows read the same shuffle.
     """
-    pid = "_seq_pid"
-    sort_cols = [key, *order]
-    ranged = _ranged(df, sort_cols, pid, prepare)
-    window = Window.partitionBy(pid, key).orderBy(*sort_cols)
-    lagged = ranged.withColumn("_first", F.row_number().over(window) == 1)
+    day = "_seq_day"
+    in_day = Window.partitionBy(key, day).orderBy(*order)
+    dealt = (df.withColumn(day, F.to_date(order[0])).repartition(key, day)
+             .withColumn("_nth", F.row_number().over(in_day)))
     for v in values:
-        lagged = lagged.withColumn(prefix + v, F.lag(v).over(window))
-
-    # The last row of every partition, then that of the nearest earlier non-empty one.
-    tail = ranged.groupBy(pid).agg(
-        F.max_by(F.struct(key, *values), F.struct(*sort_cols)).alias("_last"))
-    earlier = Window.orderBy(pid)
-    tails = tail.select(pid, F.lag("_last").over(earlier).alias("_before"))
-    patched = lagged.join(F.broadcast(tails), pid, "left")
-    carry = F.col("_first") & F.col("_before")[key].eqNullSafe(F.col(key))
+        dealt = dealt.withColumn(prefix + v, F.lag(v).over(in_day))
+    edges = (dealt.withColumn("_last", F.lead(F.lit(False), 1, True).over(in_day))
+             .where((F.col("_nth") == 1) | F.col("_last")))
+    across = Window.partitionBy(key).orderBy(*order)
     for v in values:
-        patched = patched.withColumn(
-            prefix + v, F.when(carry, F.col("_before")[v]).otherwise(F.col(prefix + v)))
-    return patched.drop(pid, "_first", "_before")
+        edges = edges.withColumn(prefix + v, F.lag(v).over(across))
+    firsts = edges.where(F.col("_nth") == 1).drop("_last")
+    return dealt.where(F.col("_nth") > 1).unionByName(firsts).drop(day, "_nth")
 
 
 def carry_forward(df: DataFrame, key: str, order: Sequence[str], marker: str,
@@ -111,8 +96,8 @@ def carry_forward(df: DataFrame, key: str, order: Sequence[str], marker: str,
     """Add ``out``: the last non-NULL ``marker`` at or before each row, within the same ``key``.
 
     Equivalent to ``last(marker, ignorenulls=True)`` over ``Window.partitionBy(key)
-    .orderBy(*order)`` up to the current row, with the same range-partitioned layout as
-    :func:`previous_in_sequence`. The value carried into a partition comes from a table of
+    .orderBy(*order)`` up to the current row, but a hot key is split across many tasks: rows are
+    range-partitioned on ``(key, *order)``. The value carried into a partition comes from a table of
     one row per partition: its last key and the last marker seen for that key so far.
     """
     pid = "_cf_pid"
@@ -143,7 +128,7 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, out
     """Add ``out``: the sum of ``value`` over this row and all before it, within the same ``key``.
 
     Equivalent to ``sum(value)`` over ``Window.partitionBy(key).orderBy(*order)`` for a total order, with
-    the layout of :func:`previous_in_sequence`. Only the last key of a partition can go on in the next
+    the layout of :func:`carry_forward`. Only the last key of a partition can go on in the next
     one, so a table of one row per partition holds what earlier partitions add.
     """
     pid = "_sum_pid"

@@ -64,19 +64,15 @@ def _with_health(rows: DataFrame) -> DataFrame:
             .where(F.col("health").isNotNull()))
 
 
-def _sequence_without_copies(rows: DataFrame, values: list[str],
-                             prepare=None) -> DataFrame:
+def _sequence_without_copies(rows: DataFrame, values: list[str]) -> DataFrame:
     """``previous_in_sequence`` over records that may hold replayed copies, then without them.
 
-    Copies share service, time and id, so they sort next to each other inside one range
-    partition: a row whose predecessor has its id is a copy and is dropped, and the row
-    after a pair sees the copy's values, which are the original's. This spares the history
-    a separate shuffle by id. ``prepare`` turns raw rows into records after the range
-    shuffle, so documents are parsed once, in parallel.
+    Copies share service, time and id, so they sort next to each other: a row whose predecessor has
+    its id is a copy and is dropped, and the row after a pair sees the copy's values, which are the
+    original's. This spares the history a separate shuffle by id.
     """
     wanted = values if "id" in values else [*values, "id"]
-    seq = previous_in_sequence(rows, "service_id", ["date_created", "id"], wanted,
-                               prepare=prepare)
+    seq = previous_in_sequence(rows, "service_id", ["date_created", "id"], wanted)
     seq = seq.where(~F.col("prev_id").eqNullSafe(F.col("id")))
     return seq if "id" in values else seq.drop("prev_id")
 
@@ -130,10 +126,8 @@ def newest_status(history: DataFrame) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Every record whose status text differs from the service's previous record."""
-    rows = _timed(history, dedup=False)
-    seq = _sequence_without_copies(
-        rows, ["status"],
-        lambda d: _with_health(d).select("id", "service_id", "date_created", "status"))
+    rows = records(history, dedup=False).select("id", "service_id", "date_created", "status")
+    seq = _sequence_without_copies(rows, ["status"])
     return (seq.where(F.col("prev_status").isNotNull()
                       & (F.col("prev_status") != F.col("status")))
             .select("service_id", "id", "date_created",
@@ -141,8 +135,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 
 def _prod_sequence(history: DataFrame) -> DataFrame:
-    return _sequence_without_copies(_timed(history, dedup=False), ["prod", "id", "date_created"],
-                                    with_prod)
+    return _sequence_without_copies(prod_records(history, dedup=False), ["prod", "id", "date_created"])
 
 
 def health_markov_transitions(history: DataFrame) -> DataFrame:
@@ -225,9 +218,8 @@ def hourly_health_counts(history: DataFrame) -> DataFrame:
 
 def history_gaps(history: DataFrame, hours: float = 6.0) -> DataFrame:
     """Consecutive records of a service more than ``hours`` apart."""
-    seq = _sequence_without_copies(
-        _timed(history, dedup=False), ["date_created"],
-        lambda d: _with_health(d).select("id", "service_id", "date_created"))
+    rows = records(history, dedup=False).select("id", "service_id", "date_created")
+    seq = _sequence_without_copies(rows, ["date_created"])
     diff = (F.unix_micros("date_created") - F.unix_micros("prev_date_created")) / 3.6e9
     return (seq.where(F.col("prev_date_created").isNotNull())
             .withColumn("hours", diff)

@@ -560,8 +560,11 @@ def degradation_risk_model(spark, root, model_path: str | None = None):
     """Fit on records before the cut-off, keep the model, and score the records after it.
 
     The model is saved under ``model_path``; ``models.load_risk_model`` reads it for later scoring.
+    Without records to learn from there is no model and no row.
     """
     feats = MO.labelled_features(load(spark, root).status_history)
+    if feats.where(F.col("date_created") < F.lit(MO.DEFAULT_TRAIN_END)).isEmpty():
+        return feats.select("id", F.lit(0.0).alias("p_degraded")).limit(0)
     path = model_path or fresh_dir(spark, "degradation_risk_model")
     model, rates, fleet = MO.fit_risk_model(feats, model_path=path)
     return MO.score_risk(feats, model, rates, fleet)

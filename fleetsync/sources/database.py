@@ -5,9 +5,9 @@ partition column and its bounds, the query is wrapped as a derived table and rea
 ``num_partitions`` ranges in parallel (Spark rejects partitioning options together with
 ``query``).
 
-Writes go through DB-API connections opened on the executors by a caller's factory, one
-connection per partition. ``apply_statement`` runs one statement per row and commits once
-per partition: at least once under task retries, so the statement should be idempotent.
+Writes go through DB-API connections opened on the executors by a caller's factory.
+``apply_statement`` runs one statement per row in one transaction. A retried task rolls back what
+it did before, unless its connection was lost during the commit itself.
 ``keyed_update`` is all or nothing: partitions load a staging table, then a single
 set-based ``UPDATE ... FROM`` applies it in one transaction on the driver, and drops it.
 """
@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsync.operators.distribute import materialize
 from fleetsync.operators.merge import last_write_wins
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,17 +132,27 @@ def _executemany_partition(factory: ConnectionFactory, statement: str, columns:
     return run
 
 
+def load_rows(df: DataFrame, statement: str, connection_factory: ConnectionFactory,
+              batch_size: int = 1_000) -> None:
+    """Run ``statement`` per row of ``df`` on one connection per partition, each with its own commit.
+
+    For tables that nobody reads yet, such as a staging table: a failed run may leave rows behind.
+    """
+    df.foreachPartition(_executemany_partition(connection_factory, statement, df.columns, batch_size))
+
+
 def apply_statement(df: DataFrame, statement: str, connection_factory: ConnectionFactory,
                     batch_size: int = 1_000) -> None:
     """Run ``statement`` once per row of ``df``, with the row's columns as named parameters.
 
     Parameters use the placeholder style of the connection's driver (``:name`` for sqlite3,
-    ``%(name)s`` for psycopg); columns the statement does not name are ignored. Each
-    partition sends its rows in batches of ``batch_size`` on one connection and commits once.
+    ``%(name)s`` for psycopg); columns the statement does not name are ignored. All rows change the
+    database in one transaction, or none does: it commits once, after the last row. A transaction
+    belongs to one connection, so ``df`` is computed in parallel first and then streamed through one
+    task in batches of ``batch_size``.
     """
-    columns = df.columns
-    df.foreachPartition(_executemany_partition(connection_factory, statement, columns,
-                                               batch_size))
+    rows = materialize(df, "statement_rows")
+    load_rows(rows.coalesce(1), statement, connection_factory, batch_size)
 
 
 def _placeholder(style: str, name: str) -> str:
@@ -189,7 +200,7 @@ def keyed_update(records: DataFrame, connection_factory: ConnectionFactory, tabl
     insert = (f"INSERT INTO {staging} ({', '.join([*keys, column])}) VALUES "
               f"({', '.join(_placeholder(param_style, c) for c in [*keys, column])})")
     try:
-        apply_statement(rows, insert, connection_factory)
+        load_rows(rows, insert, connection_factory)
         match = " AND ".join(f"{table}.{k} = s.{k}" for k in keys)
         update = (f"UPDATE {table} SET {column} = s.{column} "
                   f"FROM (SELECT DISTINCT {', '.join([*keys, column])} FROM {staging}) s "

@@ -91,6 +91,17 @@ def test_statement_sink_applies_each_row_and_ignores_other_columns(spark):
     assert con.execute("SELECT count(*), count(DISTINCT id) FROM history").fetchone() == (40, 40)
 
 
+def test_a_failing_row_leaves_the_database_unchanged(spark):
+    path = _services_db()
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE history (id TEXT PRIMARY KEY)")
+    con.commit()
+    rows = spark.createDataFrame([(f"h{i % 39}",) for i in range(40)], "id string")  # one id twice
+    with pytest.raises(Exception, match="UNIQUE"):
+        apply_statement(rows.repartition(4), "INSERT INTO history VALUES (:id)", _sqlite(path), batch_size=3)
+    assert con.execute("SELECT count(*) FROM history").fetchone() == (0,)
+
+
 def test_database_keyed_update_matches_natural_keys_only(spark):
     path = _services_db()
     records = spark.createDataFrame([

@@ -141,3 +141,9 @@ def test_a_saved_risk_model_scores_again(spark, folders, tmp_path):
     feats = models.labelled_features(load(spark, folders[0]).status_history)
     again = models.score_risk(feats, *models.load_risk_model(spark, path)).collect()
     assert first and first == {tuple(r) for r in again}
+
+
+def test_an_empty_history_has_no_risks(spark, tmp_path):
+    spark.createDataFrame([], STATUS_HISTORY).write.parquet(f"{tmp_path}/status_history.parquet")
+    got = jobs.degradation_risk_model(spark, str(tmp_path))
+    assert got.columns == ["id", "p_degraded"] and not got.count()
