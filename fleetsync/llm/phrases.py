@@ -29,7 +29,7 @@ SCALE = 2_000_000
 BREAKS = b",;:!?\n\x0b\x0c\r"
 LETTERS = bytes.maketrans(bytes(range(65, 91)) + BREAKS, bytes(range(97, 123)) + b"." * len(BREAKS))
 # Words counted at once, and bytes of text split at once: memory bounds.
-BLOCK_WORDS, PART_BYTES = 1 << 20, 1 << 22
+BLOCK_WORDS, PART_BYTES = 1 << 19, 1 << 22
 # Distinct phrases that may share a quotient, in expectation: bounds what a merge holds.
 PER_QUOTIENT = 1 << 20
 ID_BITS = 64

@@ -4,11 +4,14 @@ The block list is held as a cascade of Bloom filters. The first holds the listed
 one the hosts of the corpus that the first lets through by mistake; the next the listed hosts that
 this one wrongly matches, and so on until no mistake is left. The hosts of the whole corpus are
 known when the cascade is built, so its answer for each of them is exact, and pages are judged by
-bit tests, without a join. Everything here is Spark SQL functions.
+bit tests, without a join. The list itself comes from what the hosts' pages contain. Everything here
+is Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,13 @@ from fleetsync.llm.common import stage, table
 # (host, path, verdict); a rule's text is host + path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-# Words in a host name that put it on the block list.
-BLOCKED_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+# A host is listed if more than this percentage of its pages' characters are such symbols.
+JUNK_SYMBOLS, MOST_JUNK = "#$%*", 1.5
 
 BITS_PER_KEY, HASHES = 10, 7
-# Every executor holds the filters: at 10 bits a key this many listed hosts take 125 MB.
-MAX_LISTED = 100_000_000
+# Every executor holds the filters: at 10 bits a key this many listed hosts take 125 MB. Longer lists
+# are dealt into parts by hash, and pages are judged part by part.
+PART_KEYS = 100_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -65,8 +69,6 @@ class FilterCascade:
             count = held.count()
             if not count:
                 break
-            if count > MAX_LISTED:
-                raise ValueError(f"a filter of {count} keys is too large for every executor")
             size = -(-count * BITS_PER_KEY // 64) * 64
             level = len(self.filters)
             self.filters.append((self._filter(held, level, size), size))
@@ -103,23 +105,34 @@ class FilterCascade:
         return F.coalesce(answer, F.lit(False))
 
 
-def blocked_hosts(hosts: DataFrame, words: list[str] = BLOCKED_WORDS) -> DataFrame:
-    """``hosts(key)`` with ``listed``: whether a part between dots and hyphens is a blocked word."""
-    return hosts.withColumn("listed", F.arrays_overlap(
-        F.split("key", "[.-]"), F.array(*map(F.lit, words))))
+def with_membership(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: whether their ``key`` is listed in ``keys``, which holds every one."""
+    keys = stage(keys, "url_list")
+    n_parts = keys.where("listed").count() // PART_KEYS + 1
+    part = F.pmod(F.xxhash64(F.lit("part"), "key"), F.lit(n_parts))
+    found = [rows.where(part == i).withColumn(
+        "listed", FilterCascade(keys.where(part == i)).contains(F.col("key"))) for i in range(n_parts)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def junk_hosts(pages: DataFrame) -> DataFrame:
+    """``key, listed`` of every host: whether junk symbols make up too much of all its pages."""
+    size = F.length("html")
+    junk = size - F.length(F.translate("html", JUNK_SYMBOLS, ""))
+    return pages.groupBy(F.col("host").alias("key")).agg(
+        F.coalesce(100 * F.sum(junk) > MOST_JUNK * F.sum(size), F.lit(False)).alias("listed"))
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page.
 
-    A url that is null or has no ``://`` has an empty host and path; no rule fits it and it is
-    allowed. Repeated pages stay, each with the same verdict.
+    Where no rule fits, pages of listed hosts are blocked. A url that is null or has no ``://`` has an
+    empty host and path; such pages count as one host. Repeated pages stay, each with the same
+    verdict; a null page has no characters.
     """
-    pages = table(spark, root, "pages").select(
-        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    listed = FilterCascade(blocked_hosts(pages.select(F.col("host").alias("key")).distinct()))
-    rule = longest_rule(F.col("host"), F.col("path"))
-    by_list = F.when(listed.contains(F.col("host")), "block").otherwise("allow")
-    return pages.withColumn("found", rule).select(
-        "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.verdict", by_list).alias("verdict"))
+    stored = table(spark, root, "pages").withColumn("host", url_host(F.col("url")))
+    pages = stored.select("page_id", F.col("host").alias("key"), url_path(F.col("url")).alias("path"))
+    judged = with_membership(pages, junk_hosts(stored))
+    return judged.withColumn("found", longest_rule(F.col("key"), F.col("path"))).select(
+        "page_id", F.col("key").alias("host"), "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))

@@ -137,6 +137,13 @@ def test_cascade_is_exact_for_every_key(spark, monkeypatch):
     assert not keys.where(empty.contains(F.col("key"))).count()
 
 
+def test_long_lists_are_judged_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(urls, "PART_KEYS", 150)
+    keys = spark.range(3000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
+    got = urls.with_membership(keys.select("key").union(keys.select("key").limit(5)), keys)
+    assert got.count() == 3005 and not got.where("listed <> (cast(key as int) % 7 = 0)").count()
+
+
 def test_url_verdicts(spark, tmp_path):
     rows = {
         "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -145,11 +152,14 @@ def test_url_verdicts(spark, tmp_path):
             "notexample.com", "/de/", None, "allow"),
         "x://y.org/fr/ a\n://b": ("y.org", "/fr/ a\n://b", "org/fr/", "allow"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"),
-        "http://free-bets.example.org/": ("free-bets.example.org", "/", None, "block"),
+        "http://junk.example.org/": ("junk.example.org", "/", None, "block"),
+        "http://junk.example.org/fr/": ("junk.example.org", "/fr/", "org/fr/", "allow"),
+        "http://casino-ads.example.org/": ("casino-ads.example.org", "/", None, "allow"),
         "http://É.com/de/": ("É.com", "/de/", None, "allow"),
     }
-    frame = spark.createDataFrame([(i, u, "") for i, u in enumerate(rows)],
+    text = lambda url: "<p>### buy*** now$$$</p>" if "junk" in (url or "") else "<p>#1 of a few: " + "plain words " * 20
+    frame = spark.createDataFrame([(i, u, text(u)) for i, u in enumerate(rows)] + [(99, "http://none.org", None)],
                                   "page_id long, url string, html string")
     frame.write.parquet(f"{tmp_path}/pages.parquet")
     got = urls.judged_pages(spark, str(tmp_path)).orderBy("page_id").collect()
-    assert [tuple(r)[1:] for r in got] == list(rows.values())
+    assert [tuple(r)[1:] for r in got] == [*rows.values(), ("none.org", "", None, "allow")]
