@@ -128,3 +128,34 @@ def shared_health_keys(catalog: DataFrame) -> DataFrame:
             .agg(F.countDistinct("application_id").alias("applications"),
                  F.count(F.lit(1)).alias("services"))
             .where(F.col("applications") >= 2))
+
+
+def duplicate_services(services: DataFrame) -> DataFrame:
+    """``id, stays_id`` of every row whose natural key others share; the lowest id stays."""
+    keyed = services.where(F.col("application").isNotNull() & F.col("service_name").isNotNull()
+                           & F.col("service_type").isNotNull())
+    groups = (keyed.groupBy(*NATURAL_KEY).agg(F.min("id").alias("stays_id"), F.count("*").alias("n"))
+              .where("n > 1"))
+    return keyed.join(groups, NATURAL_KEY).select("id", "stays_id")
+
+
+def merge_duplicate_services(services: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Services with one row per natural key, and the history with the ids of removed rows replaced.
+
+    A row that had duplicates gets the newest status in the history of any of them, or else their first
+    stored one, and their first stored languages. All other rows stay as they are.
+    """
+    moved = duplicate_services(services)
+    renamed = history.join(moved.withColumnRenamed("id", "service_id"), "service_id", "left").withColumn(
+        "service_id", F.coalesce("stays_id", "service_id")).drop("stays_id").select(*history.columns)
+    newest = (history.where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
+              .join(moved.withColumnRenamed("id", "service_id"), "service_id").groupBy("stays_id")
+              .agg(F.max_by("status", F.struct("date_created", "id")).alias("newest")))
+    first = lambda name: F.min_by(name, F.when(F.col(name).isNotNull(), F.col("id"))).alias(f"first_{name}")
+    stored = (services.select("id", "languages", "status").join(moved, "id").groupBy("stays_id")
+              .agg(first("languages"), first("status")))
+    values = stored.join(newest, "stays_id", "left").withColumnRenamed("stays_id", "id")
+    rows = (services.join(moved.where("id <> stays_id").select("id"), "id", "left_anti").join(values, "id", "left")
+            .withColumn("languages", F.coalesce("first_languages", "languages"))
+            .withColumn("status", F.coalesce("newest", "first_status", "status")))
+    return rows.select(*services.columns), renamed

@@ -134,8 +134,9 @@ def status_transitions(history: DataFrame) -> DataFrame:
                     F.col("prev_status").alias("previous"), "status"))
 
 
-def _prod_sequence(history: DataFrame) -> DataFrame:
-    return _sequence_without_copies(prod_records(history, dedup=False), ["prod", "id", "date_created"])
+def _prod_sequence(history: DataFrame, environment: str = PROD) -> DataFrame:
+    return _sequence_without_copies(prod_records(history, environment, dedup=False),
+                                    ["prod", "id", "date_created"])
 
 
 def health_markov_transitions(history: DataFrame) -> DataFrame:
@@ -158,14 +159,14 @@ def flapping_services(history: DataFrame, top: int = 20) -> DataFrame:
     return ranked.withColumn("rank", rank.cast("int"))
 
 
-def degraded_episodes(history: DataFrame) -> DataFrame:
-    """Maximal runs of degraded production records, with start, end and length.
+def degraded_episodes(history: DataFrame, environment: str = PROD) -> DataFrame:
+    """Maximal runs of degraded records of an environment, with start, end and length.
 
     A run starts at a degraded record whose predecessor is not degraded; the start is carried
     forward along the sequence, so every degraded record and the record that ends the run
     (the first non-degraded one after it) know which run they belong to.
     """
-    seq = _prod_sequence(history)
+    seq = _prod_sequence(history, environment)
     degraded = F.col("prod") == "degraded"
     prev_degraded = F.coalesce(F.col("prev_prod") == "degraded", F.lit(False))
     marked = seq.select(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.health import DEGRADED, health_class, health_raw
 from fleetsync.operators.distribute import running_total
+from fleetsync.operators.history import PROD, degraded_episodes
 from fleetsync.operators.responses import latest_responses
 
 
@@ -33,6 +36,33 @@ def shared_outages(catalog: DataFrame, episodes: DataFrame) -> DataFrame:
                     F.col("top.moment").alias("peak_at")))
 
 
+def outage_early_warnings(history: DataFrame, environments: DataFrame) -> DataFrame:
+    """Production outages that began while an earlier environment of the service was degraded.
+
+    Such an outage could have been stopped before it reached production. Environments come before
+    production by their position; there are a handful, so their names are read on the driver and each
+    has its episodes computed. A service is degraded at most once at a time in an environment, so an
+    outage meets at most one episode there.
+    """
+    named = environments.where(F.col("environment").isNotNull()).groupBy(
+        F.lower("environment").alias("name")).agg(F.min("env_pos").alias("pos"))
+    place = {r["name"]: r["pos"] for r in named.collect()}
+    earlier = [name for name, pos in place.items() if PROD in place and pos < place[PROD]]
+    outages = degraded_episodes(history).where(F.col("service_id").isNotNull()).select("service_id", "started_at")
+    degraded = [degraded_episodes(history, name).select(
+        "service_id", F.lit(name).alias("environment"), F.col("started_at").alias("degraded_since"),
+        F.col("ended_at").alias("recovered_at")) for name in earlier]
+    if not degraded:
+        degraded = [outages.select("service_id", F.lit("").alias("environment"), F.col("started_at").alias(
+            "degraded_since"), F.col("started_at").alias("recovered_at")).limit(0)]
+    hours = (F.unix_micros("started_at") - F.unix_micros("degraded_since")) / 3.6e9
+    return (outages.join(reduce(DataFrame.unionByName, degraded), "service_id")
+            .where((F.col("degraded_since") < F.col("started_at"))
+                   & (F.col("recovered_at").isNull() | (F.col("recovered_at") > F.col("started_at"))))
+            .select("service_id", "started_at", "environment", "degraded_since", hours.alias("hours_ahead"))
+            .distinct())
+
+
 def _text_at(value: str, path: str):
     """The string at ``path`` of a variant; NULL if there is none or it is not a string."""
     found = F.try_variant_get(value, path, "variant")

@@ -101,6 +101,16 @@ def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
     return CA.duplicate_natural_keys(load(spark, root).services)
 
 
+def merge_duplicate_services(spark: SparkSession, root: str) -> DataFrame:
+    """Services without duplicates; the history moves to the rows that stay in the same commit."""
+    t = load(spark, root)
+    target = table_set(t, fresh_dir(spark, "merge_duplicate_services"))
+    seen = target.manifest()
+    services, history = CA.merge_duplicate_services(t.services, t.status_history)
+    target.commit("merge", seen, {"services": services, "status_history": history})
+    return target.read("services")
+
+
 def shared_health_keys(spark: SparkSession, root: str) -> DataFrame:
     return CA.shared_health_keys(_catalog(load(spark, root)))
 
@@ -312,6 +322,11 @@ def history_retention(spark: SparkSession, root: str, keep_days: int = 30) -> Da
     return target.read("status_history")
 
 
+def outage_early_warnings(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    return OU.outage_early_warnings(t.status_history, t.environments)
+
+
 def shared_outages(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return OU.shared_outages(_catalog(t), HI.degraded_episodes(t.status_history))
