@@ -133,19 +133,18 @@ def scan(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
 
     Places count code points and ends are exclusive. Null and empty texts have no spans.
     """
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            spans = [find_spans(text, ratio) for text in frame["text"]]
-            out = pd.DataFrame({"doc_id": frame["doc_id"]})
-            for kind, name in enumerate(KINDS):
-                out[f"n_{name}"] = [sum(s[1] == kind for s in own) for own in spans]
-            out["base"] = [joined([s for s in own if s[1] < 3]) for own in spans]
-            out["spans"] = [joined(own) for own in spans]
-            yield out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [find_spans(text, ratio) for text in batch.column("text").to_pylist()]
+            found = {f"n_{name}": pa.array([sum(s[1] == kind for s in own) for own in spans], pa.int64())
+                     for kind, name in enumerate(KINDS)}
+            found["base"] = pa.array([joined([s for s in own if s[1] < 3]) for own in spans], pa.string())
+            found["spans"] = pa.array(map(joined, spans), pa.string())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **found})
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-                       ).mapInPandas(run, "doc_id long, n_assign long, n_access long, n_hex long, "
-                                          "n_random long, base string, spans string")
+                       ).mapInArrow(run, "doc_id long, n_assign long, n_access long, n_hex long, "
+                                         "n_random long, base string, spans string")
 
 
 def scanned_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -308,6 +308,12 @@ def test_likelihood_beats_word_counts_where_texts_keep_to_a_language(spark, monk
     assert not got.where("not learn and score < base_score + 10").count()
 
 
+def test_large_ids_next_to_none_stay_exact(spark):
+    rows = rows_of(spark, [(2 ** 53 + 1, "plain"), (None, "words")]).coalesce(1)
+    got = secret_scan.scan(rows, secret_scan.train(rows)).collect()
+    assert {r["doc_id"] for r in got} == {2 ** 53 + 1, None}
+
+
 def test_empty_tables(spark):
     docs = rows_of(spark, [])
     tokens = os.environ["TOKENIZER_DIR"]
