@@ -3,12 +3,13 @@
 A paragraph ends at a line feed or at the end of a sentence of some length. That depends on nothing
 but the words around it, so a passage pasted into the middle of a text is cut like its source.
 Neighbouring lines too short for that, as in verse and lists, form one paragraph. Long paragraphs
-are also compared in parts, cut after words whose hash is the largest nearby.
+are also compared in parts, cut after words whose hash is the largest nearby, so that a passage is
+found wherever sentences end around it.
 Each paragraph's word shingles give MinHash values, grouped into bands; paragraphs that agree in a
 band are compared by exact Jaccard similarity, and similar ones form components of which the
 paragraph stored first stays. A repeated sentence that stands alone is no passage and is left.
 
-Only paragraphs that meet another one in some band can repeat. A bitmap of fixed size remembers
+Only paragraphs that meet another one in some band can repeat. A bitmap sized by their number remembers
 them, so a second reading of the texts keeps just those and everything after it is small.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +28,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsync.llm.common import (
-    run_bounds, ship, split_hot, stage, table, text_bytes, whole_runs, with_row_key)
+    bitmap_of, in_bitmap, join_groups, run_bounds, ship, split_hot, stage, table, text_bytes, whole_runs,
+    with_row_key)
 from fleetsync.llm.components import connected_components, local_labels
 
 SHINGLE, SIMILARITY = 5, 0.8
 # A sentence of so many words ends a paragraph; shorter paragraphs are too common to compare.
 MIN_WORDS = 8
-# Neighbouring repeated paragraphs with fewer words in all are left alone.
+# By default, neighbouring repeated paragraphs with fewer words in all are left alone.
 MIN_PASSAGE = 15
 # Paragraphs of more words are compared in parts too, which are longer than the reach.
-LONG, CUT_REACH = 40, 7
+LONG, CUT_REACH = 24, 7
 BAND_ROWS, RECALL = 2, 0.995
-BITMAP_BITS = 1 << 26
 BUCKET_ROWS = 500
 TEXT_BLOCK = 200
+# Paragraphs that a task remembers having sent.
+REMEMBERED = 1 << 19
 
 SENTENCE_END = re.compile(rb"[.!?]+(?=\s)|\n")
-WORD = re.compile(rb"\S+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,9 +54,11 @@ def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL)
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
-def parts(low: bytes, begin: int, end: int, words: list[bytes]
-          ) -> Iterator[tuple[int, int, list[bytes]]]:
-    """A long paragraph cut after words whose hash is the largest nearby; never within a run of one word."""
+def text_cuts(low: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the words that parts begin with, and where each word of the text ends.
+
+    A part ends after a word whose hash is the largest nearby; never within a run of one word.
+    """
     around = np.full(len(words) + 2 * CUT_REACH, -1)
     key = around[CUT_REACH:-CUT_REACH]
     key[:] = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
@@ -63,25 +68,12 @@ def parts(low: bytes, begin: int, end: int, words: list[bytes]
         around = np.maximum(around[:-step], around[step:])
         width += step
     before, after = around[:len(key)], around[CUT_REACH + 1:]
-    cuts = (np.flatnonzero((key > before) & (key >= after)) + 1).tolist()
-    if cuts:
-        word_ends = [begin + m.end() for m in WORD.finditer(low[begin:end])]
-        places = [begin, *(word_ends[cut - 1] for cut in cuts), end]
-        for i, (first, last) in enumerate(zip([0, *cuts], [*cuts, len(words)])):
-            if last - first >= MIN_WORDS:
-                yield places[i], places[i + 1], words[first:last]
-
+    data = np.frombuffer(low, np.uint8)
+    space = np.r_[(data == 32) | (data - np.uint8(9) < 5), True]
+    return np.flatnonzero((key > before) & (key >= after)) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
 
-def whole_and_parts(low: bytes, begin: int, end: int, words: list[bytes]
-                    ) -> Iterator[tuple[int, int, list[bytes]]]:
-    """A paragraph, unless it is too short to compare, and the parts of a long one."""
-    if len(words) >= MIN_WORDS:
-        yield begin, end, words
-        if len(words) > LONG:
-            yield from parts(low, begin, end, words)
 
-
-def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
+def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes]]]:
     """``start, end, words`` of each paragraph long enough to compare; places count bytes.
 
     The parts of a long paragraph follow it. Short lines are joined with each other only: a heading
@@ -89,22 +81,35 @@ def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
     """
     low = text.lower()
     begin = at = lines_begin = 0
-    words: list[bytes] = []
-    lines: list[bytes] = []  # words of the short lines from ``lines_begin`` to ``begin``
+    every: list[bytes] = []
+    first = lines_first = 0  # numbers of the words at ``begin`` and ``lines_begin``
+    found = []  # start, end, first and last word of each paragraph
     for end, forced in [*((m.end(), m[0] == b"\n") for m in SENTENCE_END.finditer(low)),
                         (len(low), True)]:
         own = low[at:end].split()
-        words += own
+        every += own
         at = end
         if forced or len(own) >= MIN_WORDS:
-            if len(words) < MIN_WORDS:
-                lines += words
-            else:
-                yield from whole_and_parts(low, lines_begin, begin, lines)
-                yield from whole_and_parts(low, begin, end, words)
-                lines_begin, lines = end, []
-            begin, words = end, []
-    yield from whole_and_parts(low, lines_begin, len(low), lines)
+            if len(every) - first >= MIN_WORDS:
+                found += [(lines_begin, begin, lines_first, first), (begin, end, first, len(every))]
+                lines_begin, lines_first = end, len(every)
+            begin, first = end, len(every)
+    found.append((lines_begin, len(low), lines_first, len(every)))
+    found = [unit for unit in found if unit[3] - unit[2] >= MIN_WORDS]
+    units = []
+    cuts = None
+    for begin, end, first, last in found:
+        units.append((begin, end, every[first:last]))
+        if last - first > LONG:
+            if cuts is None:
+                cuts, word_ends = text_cuts(low, every)
+            inside = cuts[np.searchsorted(cuts, first, "right"):np.searchsorted(cuts, last)]
+            numbers = [first, *inside.tolist(), last]
+            places = [begin, *word_ends[inside - 1].tolist(), end]
+            if len(inside):
+                units += [(places[i], places[i + 1], every[a:b])
+                          for i, (a, b) in enumerate(zip(numbers, numbers[1:])) if b - a >= MIN_WORDS]
+    return units
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -161,60 +166,71 @@ def unit_hash(words: list[bytes]) -> int:
 def meeting(docs: DataFrame, n_bands: int) -> DataFrame:
     """``bucket, unit, near`` of paragraphs that share a bucket; ``near``: with different ones.
 
-    ``unit`` is the hash of a paragraph's words. Copies within a block of texts travel as two rows,
-    so a paragraph in very many documents does not fill one task.
+    ``unit`` is the hash of a paragraph's words. A task sends a paragraph twice, which tells that it
+    repeats, and further copies only once it has forgotten the paragraph. So one that stands in very
+    many documents does not fill a bucket.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros((2, REMEMBERED), dtype=np.uint64)  # once or more, and twice
         for batch in batches:
             for start in range(0, batch.num_rows, TEXT_BLOCK):
                 units = [words for text in batch.column("bytes").slice(start, TEXT_BLOCK)
                          for _, _, words in paragraphs(text.as_py())]
-                if units:
-                    buckets = bands(*shingles(units), n_bands)
-                    unit, first, count = np.unique(
-                        np.fromiter(map(unit_hash, units), np.uint64, len(units)),
-                        return_index=True, return_counts=True)
-                    again = np.repeat(np.arange(len(unit)), np.minimum(count, 2))
+                if not units:
+                    continue
+                unit, first, count = np.unique(
+                    np.fromiter(map(unit_hash, units), np.uint64, len(units)),
+                    return_index=True, return_counts=True)
+                slot = unit % np.uint64(REMEMBERED)
+                before = (sent[:, slot] == unit).sum(axis=0)
+                new = np.minimum(count, 2 - before)
+                sent[0, slot] = unit
+                twice = before + new == 2
+                sent[1, slot[twice]] = unit[twice]
+                unit, first, new = unit[new > 0], first[new > 0], new[new > 0]
+                if len(unit):
+                    buckets = bands(*shingles([units[i] for i in first]), n_bands)
+                    again = np.repeat(np.arange(len(unit)), new)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(buckets[:, first[again]].ravel().view(np.int64)),
+                        [pa.array(buckets[:, again].ravel().view(np.int64)),
                          pa.array(np.tile(unit[again], n_bands).view(np.int64))],
                         names=["bucket", "unit"])
 
-    def collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_runs(batches):
-            bucket, unit = (column.to_numpy() for column in batch.columns)
-            shared = np.repeat(np.diff(run_bounds(bucket)) > 1, np.diff(run_bounds(bucket)))
-            bucket, unit = bucket[shared], unit[shared]
-            order = np.lexsort((unit, bucket))
-            bucket, unit = bucket[order], unit[order]
-            new = np.r_[True, (bucket[1:] != bucket[:-1]) | (unit[1:] != unit[:-1])][:len(bucket)]
-            bucket, unit = bucket[new], unit[new]
-            if len(bucket):
-                sizes = np.diff(run_bounds(bucket))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket), pa.array(unit), pa.array(np.repeat(sizes > 1, sizes))],
-                    names=["bucket", "unit", "near"])
-
     return (docs.select(text_bytes().alias("bytes")).mapInArrow(sketch, "bucket long, unit long")
-            .repartition("bucket").sortWithinPartitions("bucket")
+            .repartition("bucket").sortWithinPartitions("bucket", "unit")
             .mapInArrow(collide, "bucket long, unit long, near boolean"))
 
 
-def unit_bitmap(units: DataFrame) -> bytes:
-    """Bits set for the hashes in ``units``: at most BITMAP_BITS / 64 rows reach the driver.
+def collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct rows ``bucket, unit`` that are not alone in their bucket, from sorted ones.
 
-    They arrive as Arrow columns, 16 bytes a row.
+    Only neighbours matter, so a bucket of any size passes through without being held.
     """
-    bit = F.pmod("unit", F.lit(BITMAP_BITS))
-    rows = units.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(unit, {BITMAP_BITS}) % 64 as int))")).alias("bits")
-    ).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, dtype="<i8")
-    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return bitmap.tobytes()
-
-
-def marked_paragraphs(keyed: DataFrame, bitmap: bytes) -> DataFrame:
+    rows = np.empty((2, 0), dtype=np.int64)
+    told = 0  # whether the first pair of ``rows`` has been judged already
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.hstack([rows, [column.to_numpy() for column in batch.columns]])
+        if not rows.shape[1]:
+            continue
+        starts = np.flatnonzero(np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)])
+        counts = np.diff(np.r_[starts, rows.shape[1]])
+        pairs = rows[:, starts]
+        same = pairs[0, 1:] == pairs[0, :-1]
+        near = np.r_[False, same] | np.r_[same, False]
+        shared = near | (counts > 1)
+        shared[:told] = False
+        if batch is not None:
+            shared[-1] = False  # what follows it is not known yet
+        if shared.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[0, shared]), pa.array(pairs[1, shared]), pa.array(near[shared])],
+                names=["bucket", "unit", "near"])
+        told = min(len(starts) - 1, 1)
+        rows = np.repeat(pairs[:, -2:], np.minimum(counts[-2:], 2), axis=1)
+
+
+def marked_paragraphs(keyed: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """Paragraphs whose hash is in the bitmap, with their place, stored order and shingles.
 
     A paragraph seen before in the same batch of texts has no shingles: its first copy has them.
@@ -222,25 +238,25 @@ def marked_paragraphs(keyed: DataFrame, bitmap: bytes) -> DataFrame:
     shared = keyed.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = shared.value
         place = TaskContext.get().partitionId() << 40
         for batch in batches:
             seen = set()
             for start in range(0, batch.num_rows, TEXT_BLOCK):
-                rows, new, new_words = [], [], []
                 block = batch.slice(start, TEXT_BLOCK)
-                for row_key, doc_id, text in zip(*(c.to_pylist() for c in block.columns)):
-                    for nth, (begin, end, words) in enumerate(paragraphs(text)):
-                        unit = unit_hash(words)
-                        bit = unit % BITMAP_BITS
-                        if marked[bit >> 3] >> (bit & 7) & 1:
-                            if unit not in seen:
-                                seen.add(unit)
-                                new.append(len(rows))
-                                new_words.append(words)
-                            place += 1
-                            signed = unit - (1 << 64) if unit >> 63 else unit
-                            rows.append((row_key, doc_id, begin, end, nth, len(words), place, signed))
+                units = [(row_key, doc_id, begin, end, nth, words)
+                         for row_key, doc_id, text in zip(*(c.to_pylist() for c in block.columns))
+                         for nth, (begin, end, words) in enumerate(paragraphs(text))]
+                hashes = np.fromiter((unit_hash(u[-1]) for u in units), np.uint64, len(units))
+                rows, new, new_words = [], [], []
+                for i in np.flatnonzero(in_bitmap(shared.value, hashes)).tolist():
+                    *where, words = units[i]
+                    unit = int(hashes[i].view(np.int64))
+                    if unit not in seen:
+                        seen.add(unit)
+                        new.append(len(rows))
+                        new_words.append(words)
+                    place += 1
+                    rows.append((*where, len(words), place, unit))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [*(pa.array(c, pa.int64()) for c in zip(*rows)),
@@ -291,29 +307,32 @@ def set_links(sets: pa.ListArray, similarity: float) -> tuple[np.ndarray, np.nda
     return member, label[member]
 
 
-def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY,
+                        min_passage: int = MIN_PASSAGE) -> DataFrame:
     """Every passage that occurs more than once, alike or nearly so, by its paragraphs.
 
     ``keyed`` has ``row_key``, ``doc_id`` and ``text``. Returns ``row_key, doc_id, start, end,
     first_doc_id, n_copies, removed``: places in UTF-8 bytes, the document that keeps the passage,
-    and whether this copy goes. A long paragraph may be listed along with parts of it. Null and empty texts have no paragraphs.
+    and whether this copy goes. A long paragraph may be listed along with parts of it. Neighbouring
+    repeated paragraphs of fewer than ``min_passage`` words in all are left out; 0 lists every one.
+    Null and empty texts have no paragraphs.
     """
     met = stage(meeting(keyed, band_count(similarity)), "meeting")
-    found = stage(marked_paragraphs(keyed, unit_bitmap(met)), "paragraphs")
+    found = stage(marked_paragraphs(keyed, bitmap_of(met.select("unit").distinct())), "paragraphs")
     sets = (found.where(F.size("shingles") > 0).select("unit", "shingles")
             .dropDuplicates(["unit"]))
     members = met.where("near").select("bucket", "unit").join(sets, "unit")
     groups = connected_components(similar(members, similarity)).withColumnRenamed("node", "unit")
     placed = stage(found.drop("shingles").join(groups, "unit", "left").withColumn(
         "component", F.coalesce("component", "unit")), "placed")
-    kept = placed.groupBy("component").agg(
+    kept = stage(placed.groupBy("component").agg(
         F.min("place").alias("first"), F.min_by("doc_id", "place").alias("first_doc_id"),
-        F.count("*").alias("n_copies")).where("n_copies > 1")
+        F.count("*").alias("n_copies")).where("n_copies > 1"), "repeated")
     # Neighbouring paragraphs of a text differ in ``nth`` as they do in their rank.
     run = F.col("nth") - F.row_number().over(Window.partitionBy("row_key").orderBy("nth"))
     passage = F.sum("n_words").over(Window.partitionBy("row_key", "run"))
-    return placed.join(kept, "component").withColumn("run", run).withColumn(
-        "passage", passage).where(F.col("passage") >= MIN_PASSAGE).select(
+    return join_groups(placed, kept, "component", "n_copies").withColumn("run", run).withColumn(
+        "passage", passage).where(F.col("passage") >= min_passage).select(
         "row_key", "doc_id", "start", "end", "first_doc_id", "n_copies",
         (F.col("place") != F.col("first")).alias("removed"))
 

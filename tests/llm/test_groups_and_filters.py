@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetsync.llm import common, paragraphs, urls, vectors
@@ -91,6 +92,60 @@ def test_repeated_passages(spark):
     assert not paragraphs.without_repeats(docs.limit(0)).count()
 
 
+def test_passages_are_found_wherever_sentences_end():
+    for ends in (None, 9, 18, 25, 38):
+        rng, found = random.Random(4), 0
+        text = lambda n: [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)]
+        for _ in range(200):
+            passage, at = text(55), rng.randrange(ends or 1)
+            texts = [" ".join(w + "." * bool(ends and (i + at) % ends == 0) for i, w in enumerate(words))
+                     for words in (text(60) + passage + text(50), text(60 + (ends or 0)) + passage + text(70))]
+            one, two = ({" ".join(map(bytes.decode, words)) for _, _, words in paragraphs.paragraphs(t.encode())}
+                        for t in texts)
+            found += any(len(unit.split()) >= 8 for unit in one & two)
+        assert found >= 180, ends
+
+
+def test_collisions_equal_plain_grouping_however_batches_are_cut():
+    rng = random.Random(2)
+    rows = sorted((rng.randrange(40), rng.randrange(4)) for _ in range(90)) + [(50, 1)] * 30 + [(60, 1), (60, 2)]
+    units = {}
+    for bucket, unit in rows:
+        units.setdefault(bucket, []).append(unit)
+    want = sorted((b, u, len(set(own)) > 1) for b, own in units.items() if len(own) > 1 for u in set(own))
+    for size in (1, 2, 7, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[i:i + size])],
+                                              names=["bucket", "unit"]) for i in range(0, len(rows), size)]
+        got = [tuple(r.values()) for b in paragraphs.collide(iter(batches)) for r in b.to_pylist()]
+        assert sorted(got) == want
+    assert list(paragraphs.collide(iter([]))) == []
+
+
+def test_repeated_paragraphs_equal_all_pairs(spark):
+    rng = random.Random(12)
+    base = [[rng.choice(WORDS) + rng.choice(WORDS) for _ in range(rng.choice([9, 14, 20]))] for _ in range(12)]
+    rows = []
+    for i in range(60):
+        lines = []
+        for _ in range(3):
+            words = list(rng.choice(base)) if rng.random() < 0.5 else [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(12)]
+            if rng.random() < 0.3:
+                words[-1] = rng.choice(WORDS)  # one of 16 shingles or fewer
+            lines.append(" ".join(words))
+        rows.append((i, i, "\n".join(lines)))
+    units = [(i, " ".join(w.split()), {tuple(w.split()[k:k + 5]) for k in range(len(w.split()) - 4)})
+             for i, _, text in rows for w in text.split("\n")]
+    label = list(range(len(units)))
+    for i, (_, _, a) in enumerate(units):
+        for j, (_, _, b) in enumerate(units[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    want = sorted((units[i][0], units[x][0], label.count(x), x != i) for i, x in enumerate(label) if label.count(x) > 1)
+    keyed = spark.createDataFrame(rows, "row_key long, doc_id long, text string").coalesce(1)
+    got = paragraphs.repeated_paragraphs(keyed, min_passage=0).collect()
+    assert want and sorted((r["doc_id"], r["first_doc_id"], r["n_copies"], r["removed"]) for r in got) == want
+
+
 def test_passages_without_sentence_ends_and_lone_sentences(spark):
     rng = random.Random(4)
     text = lambda n: " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
