@@ -38,7 +38,7 @@ MIN_WORDS = 8
 # By default, neighbouring repeated paragraphs with fewer words in all are left alone.
 MIN_PASSAGE = 15
 # Paragraphs of more words are compared in parts too, which are longer than the reach.
-LONG, CUT_REACH = 24, 7
+LONG, CUT_REACH = 30, 7
 BAND_ROWS, RECALL = 2, 0.995
 BUCKET_ROWS = 500
 TEXT_BLOCK = 200
@@ -73,8 +73,8 @@ def text_cuts(low: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero((key > before) & (key >= after)) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
 
 
-def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes]]]:
-    """``start, end, words`` of each paragraph long enough to compare; places count bytes.
+def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes], bool]]:
+    """``start, end, words, is_part`` of each paragraph long enough to compare; places count bytes.
 
     The parts of a long paragraph follow it. Short lines are joined with each other only: a heading
     must not tell apart the same paragraph below it.
@@ -99,7 +99,7 @@ def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes]]]:
     units = []
     cuts = None
     for begin, end, first, last in found:
-        units.append((begin, end, every[first:last]))
+        units.append((begin, end, every[first:last], False))
         if last - first > LONG:
             if cuts is None:
                 cuts, word_ends = text_cuts(low, every)
@@ -107,7 +107,7 @@ def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes]]]:
             numbers = [first, *inside.tolist(), last]
             places = [begin, *word_ends[inside - 1].tolist(), end]
             if len(inside):
-                units += [(places[i], places[i + 1], every[a:b])
+                units += [(places[i], places[i + 1], every[a:b], True)
                           for i, (a, b) in enumerate(zip(numbers, numbers[1:])) if b - a >= MIN_WORDS]
     return units
 
@@ -163,34 +163,48 @@ def unit_hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words))
 
 
-def meeting(docs: DataFrame, n_bands: int) -> DataFrame:
+def compared_as(n_words: int, is_part: bool, similarity: float) -> tuple[int, ...]:
+    """The kinds that a paragraph is compared with: 0 for parts and short ones, 1 for long ones.
+
+    Kept apart, a long paragraph doesn't meet its own parts. Both kinds hold the lengths at which a
+    short and a long paragraph can still be similar enough.
+    """
+    if is_part or n_words - SHINGLE + 1 < similarity * (LONG - SHINGLE + 2):
+        return (0,)
+    return (0, 1) if n_words <= LONG else (1,)
+
+
+def meeting(docs: DataFrame, similarity: float) -> DataFrame:
     """``bucket, unit, near`` of paragraphs that share a bucket; ``near``: with different ones.
 
     ``unit`` is the hash of a paragraph's words. A task sends a paragraph twice, which tells that it
     repeats, and further copies only once it has forgotten the paragraph. So one that stands in very
     many documents does not fill a bucket.
     """
+    n_bands = band_count(similarity)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros((2, REMEMBERED), dtype=np.uint64)  # once or more, and twice
         for batch in batches:
             for start in range(0, batch.num_rows, TEXT_BLOCK):
-                units = [words for text in batch.column("bytes").slice(start, TEXT_BLOCK)
-                         for _, _, words in paragraphs(text.as_py())]
+                units = [(words, kind) for text in batch.column("bytes").slice(start, TEXT_BLOCK)
+                         for _, _, words, is_part in paragraphs(text.as_py())
+                         for kind in compared_as(len(words), is_part, similarity)]
                 if not units:
                     continue
-                unit, first, count = np.unique(
-                    np.fromiter(map(unit_hash, units), np.uint64, len(units)),
-                    return_index=True, return_counts=True)
-                slot = unit % np.uint64(REMEMBERED)
-                before = (sent[:, slot] == unit).sum(axis=0)
+                kinds = np.fromiter((kind for _, kind in units), np.uint64, len(units)) * ODD
+                hashes = np.fromiter((unit_hash(words) for words, _ in units), np.uint64, len(units))
+                key, first, count = np.unique(hashes ^ kinds, return_index=True, return_counts=True)
+                slot = key % np.uint64(REMEMBERED)
+                before = (sent[:, slot] == key).sum(axis=0)
                 new = np.minimum(count, 2 - before)
-                sent[0, slot] = unit
+                sent[0, slot] = key
                 twice = before + new == 2
-                sent[1, slot[twice]] = unit[twice]
-                unit, first, new = unit[new > 0], first[new > 0], new[new > 0]
-                if len(unit):
-                    buckets = bands(*shingles([units[i] for i in first]), n_bands)
-                    again = np.repeat(np.arange(len(unit)), new)
+                sent[1, slot[twice]] = key[twice]
+                first, new = first[new > 0], new[new > 0]
+                if len(first):
+                    buckets = bands(*shingles([units[i][0] for i in first]), n_bands) ^ kinds[first]
+                    unit, again = hashes[first], np.repeat(np.arange(len(first)), new)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(buckets[:, again].ravel().view(np.int64)),
                          pa.array(np.tile(unit[again], n_bands).view(np.int64))],
@@ -245,7 +259,7 @@ def marked_paragraphs(keyed: DataFrame, bitmap: np.ndarray) -> DataFrame:
                 block = batch.slice(start, TEXT_BLOCK)
                 units = [(row_key, doc_id, begin, end, nth, words)
                          for row_key, doc_id, text in zip(*(c.to_pylist() for c in block.columns))
-                         for nth, (begin, end, words) in enumerate(paragraphs(text))]
+                         for nth, (begin, end, words, _) in enumerate(paragraphs(text))]
                 hashes = np.fromiter((unit_hash(u[-1]) for u in units), np.uint64, len(units))
                 rows, new, new_words = [], [], []
                 for i in np.flatnonzero(in_bitmap(shared.value, hashes)).tolist():
@@ -317,7 +331,7 @@ def repeated_paragraphs(keyed: DataFrame, similarity: float = SIMILARITY,
     repeated paragraphs of fewer than ``min_passage`` words in all are left out; 0 lists every one.
     Null and empty texts have no paragraphs.
     """
-    met = stage(meeting(keyed, band_count(similarity)), "meeting")
+    met = stage(meeting(keyed, similarity), "meeting")
     found = stage(marked_paragraphs(keyed, bitmap_of(met.select("unit").distinct())), "paragraphs")
     sets = (found.where(F.size("shingles") > 0).select("unit", "shingles")
             .dropDuplicates(["unit"]))

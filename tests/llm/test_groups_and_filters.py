@@ -100,7 +100,7 @@ def test_passages_are_found_wherever_sentences_end():
             passage, at = text(55), rng.randrange(ends or 1)
             texts = [" ".join(w + "." * bool(ends and (i + at) % ends == 0) for i, w in enumerate(words))
                      for words in (text(60) + passage + text(50), text(60 + (ends or 0)) + passage + text(70))]
-            one, two = ({" ".join(map(bytes.decode, words)) for _, _, words in paragraphs.paragraphs(t.encode())}
+            one, two = ({" ".join(map(bytes.decode, words)) for _, _, words, _ in paragraphs.paragraphs(t.encode())}
                         for t in texts)
             found += any(len(unit.split()) >= 8 for unit in one & two)
         assert found >= 180, ends
