@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.json_text import (
-    object_entries, object_last_values, strict_json_object,
+    last_values, object_entries, object_last_values, strict_json_object,
 )
 from fleetsync.operators.distribute import (
     carry_forward, previous_in_sequence, with_columns_once,
@@ -21,6 +21,7 @@ from fleetsync.operators.distribute import (
 
 HISTORY_COLUMNS = ["id", "service_id", "status", "date_created"]
 PROD = "prod"
+UNKNOWN = "unknown"
 
 
 def history_dedup(history: DataFrame) -> DataFrame:
@@ -94,6 +95,43 @@ def history_retention(history: DataFrame, keep_days: int = 30) -> DataFrame:
         others.crossJoin(F.broadcast(cutoff)).select(*HISTORY_COLUMNS, recent.alias("kept")))
 
 
+def last_known_health(history: DataFrame) -> DataFrame:
+    """The de-duplicated history with ``unknown`` replaced by the health last known before it.
+
+    Failed lookups are recorded as unknown. Each such value takes the health that the service's nearest
+    earlier record with another one has under the same key; where there is none it stays. The rest of
+    the text, key order and repeats included, is unchanged, and so are rows that lack a value or whose
+    status is not a JSON object. Documents are flat, their keys written without needless escapes.
+    """
+    rows = history_dedup(history)
+    complete = rows.where(" and ".join(f"{c} is not null" for c in HISTORY_COLUMNS))
+    parsed = (with_columns_once(complete, {"entries": F.when(
+        strict_json_object("status"), object_entries("status"))}).where(F.col("entries").isNotNull()))
+    # A record asks before it tells, so that a key it repeats is not answered by the record itself.
+    asks = F.array_distinct(F.transform(
+        F.filter("entries", lambda e: e["value"] == UNKNOWN),
+        lambda e: F.struct(e["key"].alias("environment"), F.lit(0).alias("turn"),
+                           F.lit(None).cast("string").alias("known"))))
+    tells = F.transform(
+        F.filter(F.map_entries(last_values(F.col("entries"))), lambda e: e["value"] != UNKNOWN),
+        lambda e: F.struct(e["key"].alias("environment"), F.lit(1).alias("turn"), e["value"].alias("known")))
+    moves = (parsed.select("id", "service_id", "date_created", F.inline(F.concat(asks, tells)))
+             .withColumn("place", F.struct("service_id", "environment")))
+    answers = (carry_forward(moves, "place", ["date_created", "id", "turn"], "known", "health")
+               .where((F.col("turn") == 0) & F.col("health").isNotNull())
+               .groupBy("id").agg(F.collect_list(F.struct("environment", "health")).alias("answers")))
+
+    def answered(text, answer):
+        key = F.concat(F.lit(r'("\Q'), F.replace(answer["environment"], F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                       F.lit(r'\E"\s*:\s*)"unknown"'))
+        health = F.regexp_replace(answer["health"], r"([\\$])", r"\\$1")
+        return F.regexp_replace(text, key, F.concat(F.lit('$1"'), health, F.lit('"')))
+
+    status = F.when(F.col("answers").isNull(), F.col("status")).otherwise(
+        F.aggregate("answers", F.col("status"), answered))
+    return rows.join(answers, "id", "left").withColumn("status", status).select(*HISTORY_COLUMNS)
+
+
 def status_history_explode(history: DataFrame) -> DataFrame:
     """One row per record and key, in key order; a repeated key gives one row per occurrence."""
     dedup = history_dedup(history)

@@ -308,6 +308,12 @@ def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     return write_snapshot(dedup, f"{fresh_dir(spark, 'history_dedup')}/history")
 
 
+def last_known_health(spark: SparkSession, root: str) -> DataFrame:
+    """The history with failed lookups repaired, written as a new table and read back."""
+    repaired = HI.last_known_health(load(spark, root).status_history)
+    return write_snapshot(repaired, f"{fresh_dir(spark, 'last_known_health')}/history")
+
+
 def history_retention(spark: SparkSession, root: str, keep_days: int = 30) -> DataFrame:
     """The history cut down to recent rows and changes; the rest is moved to an archive.
 

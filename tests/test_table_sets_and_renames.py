@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.operators import catalog as CA
 from fleetsync.operators.distribute import running_total
-from fleetsync.operators.history import history_retention
+from fleetsync.operators.history import history_retention, last_known_health
 from fleetsync.operators.outages import shared_outages
 from fleetsync.plans import jobs
 from fleetsync.plans.live_sync import http_api, recorded_api, run_live_sync, table_set
@@ -177,3 +178,55 @@ def test_an_end_and_a_start_at_one_moment_do_not_overlap(spark):
         "service_id long, started_at timestamp, ended_at timestamp")
     got = [tuple(r) for r in shared_outages(catalog, episodes).collect()]
     assert [(*r[:4], r[4].astimezone(UTC)) for r in got] == [(7, "shop", 3, 2, at(4))]
+
+
+def repaired(rows):
+    """``last_known_health`` of (id, service_id, status, date_created) rows, record by record."""
+    known, out = {}, {}
+
+    def complete(row):
+        try:
+            return None not in row and isinstance(json.loads(row[2]), dict)
+        except ValueError:
+            return False
+
+    for row in sorted(set(rows), key=lambda r: (complete(r), (r[3], r[0]) if complete(r) else ())):
+        status = row[2]
+        if complete(row):
+            pairs = json.loads(status, object_pairs_hook=list)
+            for key, value in pairs:
+                if value == "unknown" and (row[1], key) in known:
+                    status = re.sub(rf'("{re.escape(key)}"\s*:\s*)"unknown"',
+                                    lambda m: m[1] + json.dumps(known[row[1], key]), status)
+            known |= {(row[1], key): value for key, value in dict(pairs).items() if value not in ("unknown", None)}
+        out[row[0]] = (row[0], row[1], status, row[3])
+    return sorted(out.values(), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_known_health_of_stored_history(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    history = [tuple(r) for r in load(spark, root).status_history.select(
+        "id", "service_id", "status", "date_created").collect()]
+    got = rows_of(jobs.last_known_health(spark, root))
+    assert got == repaired(history)
+    assert set(got) != set(history)
+
+
+def test_last_known_health_keeps_text_and_settles(spark):
+    at = lambda hour: dt.datetime(2026, 12, 1, hour)
+    rows = [("a", 1, '{"dev":"healthy","a.b$":"degraded"}', at(1)),
+            ("b", 1, '{ "dev" : "unknown", "a.b$":"unknown","new":"unknown"}', at(2)),
+            ("c", 1, '{"dev":"unknown","dev":"degraded","note":"dev unknown"}', at(3)),
+            ("d", 1, '{"dev":"unknown"}', at(3)), ("d", 1, '{"dev":"unknown"}', at(3)),
+            ("e", 2, '{"dev":"unknown"}', at(4)), ("f", 1, '{"dev":"unknown"', at(5)),
+            ("g", 1, None, at(5)), ("h", None, '{"dev":"unknown"}', at(5)), ("i", 1, '{"dev":"unknown"}', None)]
+    schema = "id string, service_id long, status string, date_created timestamp"
+    once = last_known_health(spark.createDataFrame(rows[::-1], schema))
+    status = {r["id"]: r["status"] for r in once.collect()}
+    assert status["b"] == '{ "dev" : "healthy", "a.b$":"degraded","new":"unknown"}'
+    assert status["c"] == '{"dev":"healthy","dev":"degraded","note":"dev unknown"}'
+    assert status["d"] == '{"dev":"degraded"}'
+    assert all(status[i] == s for i, _, s, _ in rows if i in "aefghi")
+    assert rows_of(last_known_health(once)) == rows_of(once)
+    assert last_known_health(spark.createDataFrame([], schema)).count() == 0
