@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -45,7 +46,9 @@ TEXT_BLOCK = 200
 # Paragraphs that a task remembers having sent.
 REMEMBERED = 1 << 19
 
-SENTENCE_END = re.compile(rb"[.!?]+(?=\s)|\n")
+# Marks before a space, or a line feed; one leading character class lets the search skip ahead.
+SENTENCE_END = re.compile(rb"[.!?\n](?:(?<=\n)|[.!?]*(?=\s))")
+IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,8 +57,8 @@ def band_count(similarity: float, rows: int = BAND_ROWS, recall: float = RECALL)
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
-def text_cuts(low: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that parts begin with, and where each word of the text ends.
+def text_cuts(low: bytes, words: list[bytes]) -> tuple[list[int], list[int]]:
+    """Numbers of the words that parts begin with, and where the word before each of them ends.
 
     A part ends after a word whose hash is the largest nearby; never within a run of one word.
     """
@@ -68,9 +71,10 @@ def text_cuts(low: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         around = np.maximum(around[:-step], around[step:])
         width += step
     before, after = around[:len(key)], around[CUT_REACH + 1:]
-    data = np.frombuffer(low, np.uint8)
-    space = np.r_[(data == 32) | (data - np.uint8(9) < 5), True]
-    return np.flatnonzero((key > before) & (key >= after)) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
+    cuts = np.flatnonzero((key > before) & (key >= after))
+    space = np.frombuffer((low + b" ").translate(IS_SPACE), bool)
+    word_ends = np.flatnonzero(space[1:] > space[:-1])
+    return (cuts + 1).tolist(), (word_ends[cuts] + 1).tolist()
 
 
 def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes], bool]]:
@@ -102,13 +106,14 @@ def paragraphs(text: bytes) -> list[tuple[int, int, list[bytes], bool]]:
         units.append((begin, end, every[first:last], False))
         if last - first > LONG:
             if cuts is None:
-                cuts, word_ends = text_cuts(low, every)
-            inside = cuts[np.searchsorted(cuts, first, "right"):np.searchsorted(cuts, last)]
-            numbers = [first, *inside.tolist(), last]
-            places = [begin, *word_ends[inside - 1].tolist(), end]
-            if len(inside):
-                units += [(places[i], places[i + 1], every[a:b], True)
-                          for i, (a, b) in enumerate(zip(numbers, numbers[1:])) if b - a >= MIN_WORDS]
+                cuts, cut_places = text_cuts(low, every)
+            own = slice(bisect_right(cuts, first), bisect_left(cuts, last))
+            inside = cuts[own]
+            if inside:
+                for cut, place in zip([*inside, last], [*cut_places[own], end]):
+                    if cut - first >= MIN_WORDS:
+                        units.append((begin, place, every[first:cut], True))
+                    first, begin = cut, place
     return units
 
 
