@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.functions.health import DEGRADED, health_class, health_raw
-from fleetsync.operators.distribute import running_total
-from fleetsync.operators.history import PROD, degraded_episodes
+from fleetsync.operators.distribute import by_length, carry_forward, running_total
+from fleetsync.operators.history import PROD, episodes_of, with_degraded
 from fleetsync.operators.responses import latest_responses
 
 
@@ -40,25 +38,44 @@ def outage_early_warnings(history: DataFrame, environments: DataFrame) -> DataFr
     """Production outages that began while an earlier environment of the service was degraded.
 
     Such an outage could have been stopped before it reached production. Environments come before
-    production by their position; there are a handful, so their names are read on the driver and each
-    has its episodes computed. A service is degraded at most once at a time in an environment, so an
-    outage meets at most one episode there.
+    production by their position; there are a handful, so their names are read on the driver. A service is
+    degraded at most once at a time in an environment, so only the episode that began last before an
+    outage can meet it. It is found in the order of time, without pairing outages with episodes.
     """
     named = environments.where(F.col("environment").isNotNull()).groupBy(
         F.lower("environment").alias("name")).agg(F.min("env_pos").alias("pos"))
     place = {r["name"]: r["pos"] for r in named.collect()}
     earlier = [name for name, pos in place.items() if PROD in place and pos < place[PROD]]
-    outages = degraded_episodes(history).where(F.col("service_id").isNotNull()).select("service_id", "started_at")
-    degraded = [degraded_episodes(history, name).select(
-        "service_id", F.lit(name).alias("environment"), F.col("started_at").alias("degraded_since"),
-        F.col("ended_at").alias("recovered_at")) for name in earlier]
-    if not degraded:
-        degraded = [outages.select("service_id", F.lit("").alias("environment"), F.col("started_at").alias(
-            "degraded_since"), F.col("started_at").alias("recovered_at")).limit(0)]
+    timed = history.where("service_id is not null and status is not null and date_created is not null")
+    if not earlier:
+        timed, earlier = timed.limit(0), [PROD]
+    return by_length(timed, "service_id", lambda rows, long: _early_warnings(rows, earlier, long),
+                     lambda rows: with_degraded(rows, [PROD, *earlier]))
+
+
+def _early_warnings(rows: DataFrame, earlier: list[str], long: bool) -> DataFrame:
+    """:func:`outage_early_warnings` of services that :func:`by_length` dealt out."""
+    lasting = F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at"))
+    began = F.struct(F.col("started_at").alias("degraded_since"), F.col("ended_at").alias("recovered_at"))
+    # An outage looks back before an episode of the same moment begins.
+    outage = F.array(*[F.struct(F.lit(name).alias("environment"), F.lit(0).alias("turn"),
+                                F.lit(None).cast("struct<degraded_since:timestamp,recovered_at:timestamp>")
+                                .alias("began")) for name in earlier])
+    episode = F.array(F.struct("environment", F.lit(1).alias("turn"), began.alias("began")))
+    moves = (episodes_of(rows, [PROD, *earlier], long).where((F.col("environment") == PROD) | lasting)
+             .select("service_id", "started_at",
+                     F.inline(F.when(F.col("environment") == PROD, outage).otherwise(episode))))
+    order = ["started_at", "turn"]
+    if long:
+        known = carry_forward(moves.withColumn("place", F.struct("service_id", "environment")), "place", order,
+                              "began", "last")
+    else:
+        upto = Window.partitionBy("service_id", "environment").orderBy(*order)
+        known = moves.withColumn("last", F.last("began", ignorenulls=True).over(
+            upto.rowsBetween(Window.unboundedPreceding, 0)))
     hours = (F.unix_micros("started_at") - F.unix_micros("degraded_since")) / 3.6e9
-    return (outages.join(reduce(DataFrame.unionByName, degraded), "service_id")
-            .where((F.col("degraded_since") < F.col("started_at"))
-                   & (F.col("recovered_at").isNull() | (F.col("recovered_at") > F.col("started_at"))))
+    return (known.where("turn = 0 and last is not null").select("service_id", "started_at", "environment", "last.*")
+            .where(F.col("recovered_at").isNull() | (F.col("recovered_at") > F.col("started_at")))
             .select("service_id", "started_at", "environment", "degraded_since", hours.alias("hours_ahead"))
             .distinct())
 
