@@ -7,9 +7,10 @@ import os
 import pytest
 
 from fleetsync.operators import distribute
+from fleetsync.operators.history import last_known_health
 from fleetsync.operators.outages import outage_early_warnings
 from fleetsync.sources.tables import load
-from tests.test_table_sets_and_renames import rows_of
+from tests.test_table_sets_and_renames import repaired, rows_of
 
 SCHEMA = "id string, service_id long, status string, date_created timestamp"
 
@@ -76,3 +77,22 @@ def test_early_warnings_at_one_moment(spark, longest):
 def test_early_warnings_shuffle_the_history_once(small):
     plan = plan_of(outage_early_warnings(small.status_history, small.environments))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_last_known_health_for_any_length(small, longest):
+    history = [tuple(r) for r in small.status_history.select("id", "service_id", "status", "date_created").collect()]
+    assert rows_of(last_known_health(small.status_history)) == repaired(history)
+
+
+def test_last_known_health_passes_over_a_record_that_asks_and_tells(spark, longest):
+    at = lambda hour: dt.datetime(2026, 12, 1, hour)
+    rows = [("a", 1, '{"dev":"degraded"}', at(1)), ("b", 1, '{"dev":"unknown","dev":"healthy"}', at(2)),
+            ("c", 1, "no document", at(3)), ("d", 1, '{"dev":"unknown"}', at(4))]
+    got = {r["id"]: r["status"] for r in last_known_health(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {"a": '{"dev":"degraded"}', "b": '{"dev":"degraded","dev":"healthy"}', "c": "no document",
+                   "d": '{"dev":"healthy"}'}
+
+
+def test_last_known_health_shuffles_each_record_once(small):
+    plan = plan_of(last_known_health(small.status_history))
+    assert plan.count("Exchange") == 2 and "Join" not in plan  # complete records, and the others
