@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsync.functions.health import UNKNOWN, health_class, health_raw
@@ -141,19 +141,16 @@ def status_records(catalog: DataFrame, environments: DataFrame, health_responses
 
 
 def daily_health(health_responses: DataFrame, hour: int) -> DataFrame:
-    """Per request key, its health as known at ``hour`` o'clock of each day on which it changed.
+    """Per request key ``changes``: its health as known at ``hour`` o'clock of each ``day`` with an answer.
 
-    ``first_day`` to ``last_day`` (exclusive, NULL if open) are the days whose run would have used the
-    response ``response_fetched_at``. A response that came after the hour counts from the next day.
+    They are in the order of days, at most one a day, and hold until the next. A response that came after the
+    hour counts from the next day.
     """
     run_day = F.to_date(F.col("fetched_at") + F.make_dt_interval(
         hours=F.lit(24 - hour), secs=F.lit(-0.000001)))
     chosen = latest_responses(health_responses.withColumn("day", run_day), ("request_key", "day")).select(
-        "request_key", "day", F.col("fetched_at").alias("response_fetched_at"),
-        health_class(health_raw("status_code", "body")).alias("health"))
-    later = F.lead("day").over(Window.partitionBy("request_key").orderBy("day"))  # a row per day
-    return chosen.select("request_key", F.col("day").alias("first_day"), later.alias("last_day"),
-                         "response_fetched_at", "health")
+        "request_key", "day", health_class(health_raw("status_code", "body")).alias("health"))
+    return chosen.groupBy("request_key").agg(F.sort_array(F.collect_list(F.struct("day", "health"))).alias("changes"))
 
 
 def status_backfill(catalog: DataFrame, environments: DataFrame, health_responses: DataFrame,
@@ -162,24 +159,33 @@ def status_backfill(catalog: DataFrame, environments: DataFrame, health_response
 
     Each day from the first to the last response has a run at ``hour``. A service without a status on
     a day gets the document that the run would have written, provided that one of its keys had been
-    answered by then. Health is chosen once per key and day and holds until the next answer, so the
-    responses are not read again for every day.
+    answered by then. What was known of a service over time is brought together once, in a row whose size
+    is bounded by the days; its missed days are laid out only then, and each is written from that row.
     """
-    days = health_responses.agg(F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at")))
-                                .alias("days")).select(F.explode("days").alias("day"))
+    check_environments(environments)
+    span = health_responses.agg(F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at")))
+                                .alias("days"))
     recorded = (history.where(F.col("status").isNotNull() & F.col("date_created").isNotNull())
-                .select("service_id", F.to_date("date_created").alias("day")).distinct())
-    missed = (catalog.select("service_id", "service_type", "service_name").crossJoin(days)
-              .join(recorded, ["service_id", "day"], "left_anti"))
-    known = daily_health(health_responses, hour)
-    probes = environment_fanout(missed, environments)
-    in_force = ((probes["request_key"] == known["request_key"]) & (F.col("day") >= F.col("first_day"))
-                & (F.col("last_day").isNull() | (F.col("day") < F.col("last_day"))))
-    probes = probes.join(known, in_force, "left").withColumn("health", F.coalesce("health", F.lit(UNKNOWN)))
-    docs = fold_documents(probes, environments, ["service_id", "day"]).where(F.col("answers") > 0)
+                .groupBy("service_id").agg(F.collect_set(F.to_date("date_created")).alias("recorded")))
+    probes = (environment_fanout(catalog.select("service_id", "service_type", "service_name"), environments)
+              .join(daily_health(health_responses, hour), "request_key", "left")
+              .join(F.broadcast(_environment_keys(environments)), "environment"))
+    # A given number of partitions is kept; merged by their present size, they would be too few for all the days.
+    parts = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = probes.repartition(parts, "service_id").groupBy("service_id").agg(F.sort_array(F.collect_list(F.struct(
+        "doc_pos", (F.col("env_pos") == F.col("last_pos")).alias("written"), "key_text", "changes"))).alias("known"))
+    missed = F.array_except("days", F.coalesce("recorded", F.array().cast("array<date>")))
+    each = (known.join(recorded, "service_id", "left").crossJoin(F.broadcast(span))
+            .select("service_id", "known", F.explode(missed).alias("day")))
+    in_force = lambda place: F.try_element_at(
+        F.filter(place["changes"], lambda change: change["day"] <= F.col("day")), F.lit(-1))["health"]
+    fragments = F.transform(F.filter("known", lambda place: place["written"]), lambda place: F.concat(
+        place["key_text"], F.lit(':"'), F.coalesce(in_force(place), F.lit(UNKNOWN)), F.lit('"')))
+    answered = F.exists("known", lambda place: F.coalesce(place["changes"][0]["day"] <= F.col("day"), F.lit(False)))
     moment = F.col("day").cast("timestamp") + F.make_dt_interval(hours=F.lit(hour))
-    return docs.select(record_id("backfill", F.concat_ws("/", "service_id", "day")).alias("id"),
-                       "service_id", "status", moment.alias("date_created"))
+    return each.where(answered).select(
+        record_id("backfill", F.concat_ws("/", "service_id", "day")).alias("id"), "service_id",
+        F.concat(F.lit("{"), F.array_join(fragments, ","), F.lit("}")).alias("status"), moment.alias("date_created"))
 
 
 def run_health_summary(records: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetsync.operators import catalog as CA
 from fleetsync.operators import distribute
 from fleetsync.operators.history import last_known_health
 from fleetsync.operators.outages import outage_early_warnings
+from fleetsync.operators.status import status_backfill
 from fleetsync.sources.tables import load
 from tests.test_table_sets_and_renames import repaired, rows_of
 
@@ -96,3 +99,11 @@ def test_last_known_health_passes_over_a_record_that_asks_and_tells(spark, longe
 def test_last_known_health_shuffles_each_record_once(small):
     plan = plan_of(last_known_health(small.status_history))
     assert plan.count("Exchange") == 2 and "Join" not in plan  # complete records, and the others
+
+
+def test_backfill_lays_out_days_after_all_shuffles(small):
+    catalog = CA.service_catalog(small.services, small.applications, small.service_types)
+    filled = status_backfill(catalog, small.environments, small.health_responses, small.status_history)
+    after_days = plan_of(filled).split("Generate explode")[0]
+    assert "Exchange" not in after_days and "Join" not in after_days
+    assert filled.select(F.count_distinct("id") == F.count("*")).first()[0] and filled.count()
